@@ -83,3 +83,13 @@ def late_log_report(spark: SparkSession, data_dir: str, chunk_size: int = 1 << 2
                  F.count_if(F.col("late") > 10_000).alias("late_10s"),
                  F.count_if(F.col("late") > 172_800_000).alias("late_48h"),
                  F.max("late").cast("bigint").alias("max_lateness_ms")))
+
+
+def archive_logs(spark: SparkSession, data_dir: str, archive_dir: str,
+                 first_day: str | None = None, last_day: str | None = None) -> None:
+    """Write every stamped, routed log as a JSON line below ``archive_dir/log_date=...``."""
+    from shoppulse.sources import sinks
+    routed = (logs.collect_logs(common.raw_logs(spark, data_dir, first_day, last_day))
+              .where(F.col("topic") != logs.REJECTED))
+    sinks.append_json(routed.select("log_id", "topic", "value", "log_date"), archive_dir,
+                      ["log_date"])

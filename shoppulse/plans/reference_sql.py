@@ -609,3 +609,23 @@ BY_QUERY = {
     "daily_kpi_history": DAILY_KPI_HISTORY,
     "province_activity_by_day": PROVINCE_ACTIVITY_BY_DAY,
 }
+
+ROUTE_CHANGE_LOG = _with(_LOGS, _CHANGES) + """
+SELECT seq, pos, topic,
+       to_json(map_from_entries(list_transform(list_filter(after, lambda p: p.name IS NOT NULL),
+                                               lambda p: {'k': p.name, 'v': p.value})))
+           AS value
+FROM crow WHERE NOT repeated
+"""
+
+EXPORT_DAU_DOCUMENTS = _with(_LOGS) + """
+SELECT mid || '_' || log_date AS doc_id,
+       to_json({'mid': mid, 'uid': uid, 'appid': appid, 'area': area, 'os': os, 'ch': ch,
+                'log_type': log_type, 'vs': vs, 'log_date': log_date, 'log_hour': log_hour,
+                'ts': ms}) AS doc
+FROM dau
+"""
+
+BY_QUERY["route_change_log"] = ROUTE_CHANGE_LOG
+BY_QUERY["export_dau_documents"] = EXPORT_DAU_DOCUMENTS
+BY_QUERY["backfill_dau"] = DAILY_ACTIVE_DEVICES

@@ -76,8 +76,22 @@ def latest_log_date(spark: SparkSession, data_dir: str) -> str:
         F.max(F.unix_millis("received_at")).alias("ms")).first()
     if row is None or row["ms"] is None:
         raise ValueError("no app logs to take a report date from")
-    day = dt.datetime.fromtimestamp(row["ms"] / 1000, tz=dt.timezone.utc).date()
-    return day.isoformat()
+    return _day_of(row["ms"])
+
+
+def log_day_range(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """First and last UTC day on which app logs were received."""
+    from shoppulse.sources import tables
+    row = tables.app_logs(spark, data_dir).agg(
+        F.min(F.unix_millis("received_at")).alias("lo"),
+        F.max(F.unix_millis("received_at")).alias("hi")).first()
+    if row is None or row["lo"] is None:
+        raise ValueError("no app logs to take a date range from")
+    return _day_of(row["lo"]), _day_of(row["hi"])
+
+
+def _day_of(ms: int) -> str:
+    return dt.datetime.fromtimestamp(ms / 1000, tz=dt.timezone.utc).date().isoformat()
 
 
 def report_date(spark: SparkSession, data_dir: str, date: str | None) -> str:
