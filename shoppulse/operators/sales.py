@@ -15,12 +15,8 @@ ORDER_MISSING = "order_missing"
 PAGE_SIZES = (10, 20, 50, 100)
 
 
-def latest_users(rows: DataFrame) -> DataFrame:
-    """Current profile per user id: the message with the largest ``(seq, pos)``.
-
-    Inserts and updates compete on log position, not arrival order; deletes
-    are not routed, so a deleted user keeps its last row.
-    """
+def latest_users_with_position(rows: DataFrame) -> DataFrame:
+    """``latest_users`` plus the ``seq, pos`` of each winning message."""
     users = rows.where((F.col("topic") == "user") & ~F.col("repeated")
                        & F.col("m").getItem("id").isNotNull())
     latest = _latest_by_key(users, F.col("m").getItem("id"), schemas.USER_FIELDS)
@@ -28,7 +24,16 @@ def latest_users(rows: DataFrame) -> DataFrame:
         "id", "login_name", "user_gender",
         F.col("user_age").try_cast("int").alias("user_age"),
         F.col("user_level").try_cast("int").alias("user_level"),
-        "create_time", "operate_time")
+        "create_time", "operate_time", "seq", "pos")
+
+
+def latest_users(rows: DataFrame) -> DataFrame:
+    """Current profile per user id: the message with the largest ``(seq, pos)``.
+
+    Inserts and updates compete on log position, not arrival order; deletes
+    are not routed, so a deleted user keeps its last row.
+    """
+    return latest_users_with_position(rows).select(*schemas.USER_FIELDS)
 
 
 def order_details(rows: DataFrame) -> DataFrame:

@@ -35,10 +35,15 @@ def dau_from_archive(spark: SparkSession, archive_dir: str, start_date: str,
         (F.col("log_date") >= start_date) & (F.col("log_date") <= end_date))
 
 
-def merge_dau(rows: DataFrame, table_dir: str) -> None:
-    """Merge DAU rows into the table: per ``(mid, log_date)`` the earliest launch wins."""
-    sinks.merge_partitions(rows.select(*schemas.DAU_COLUMNS, "log_id"), table_dir,
-                           DAU_KEY, DAU_ORDER, "log_date", keep="min")
+def merge_dau(rows: DataFrame, table_dir: str, batch_name: str) -> None:
+    """Merge DAU rows into the keyed DAU table as batch ``batch_name``.
+
+    Readers keep, per ``(log_date, mid)``, the earliest ``(ts, log_id)`` over
+    all batches, so rows outside the range stay and a repeated run (same
+    batch name) changes nothing.
+    """
+    sinks.write_batch(rows.select(*schemas.DAU_COLUMNS, "log_id"), table_dir, batch_name,
+                      ["log_date"])
 
 
 def backfill_dau(spark: SparkSession, data_dir: str, start_date: str | None = None,
@@ -59,7 +64,7 @@ def backfill_dau(spark: SparkSession, data_dir: str, start_date: str | None = No
         collection.archive_logs(spark, data_dir, archive_dir, start_date, end_date)
     rows = dau_from_archive(spark, archive_dir, start_date, end_date)
     if table_dir is not None:
-        merge_dau(rows, table_dir)
+        merge_dau(rows, table_dir, f"backfill-{start_date}-{end_date}")
     return rows.select(*schemas.DAU_COLUMNS)
 
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoppulse.functions import epoch_millis, utc_date
-from shoppulse.operators import changes, logs
+from shoppulse.operators import changes, lateness, logs
 from shoppulse.plans import common
 from shoppulse.sources import tables
 
@@ -55,34 +55,29 @@ def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("repeated", F.col("delivered") - F.col("distinct_keys")))
 
 
-def late_log_report(spark: SparkSession, data_dir: str, chunk_size: int = 1 << 20) -> DataFrame:
+def late_log_report(spark: SparkSession, data_dir: str,
+                    chunk_size: int = lateness.CHUNK_SIZE) -> DataFrame:
     """Per day: how late logs arrive relative to logs delivered before them.
 
     A log's lateness is the largest receive time among smaller log ids minus
-    its own.  That running maximum is computed without a global sort: log ids
-    are cut into ranges of ``chunk_size``; each range's maximum feeds a prefix
-    maximum over the (few) ranges, and a window inside each range finishes it.
+    its own; the counts size stream watermarks.
     """
-    distinct = (tables.app_logs(spark, data_dir)
-                .select("log_id", epoch_millis(F.col("received_at")).alias("ms"))
-                .groupBy("log_id").agg(F.max("ms").alias("ms"))
-                .withColumn("chunk", F.floor(F.col("log_id") / F.lit(chunk_size))))
-    chunk_max = distinct.groupBy("chunk").agg(F.max("ms").alias("cmax"))
-    # One row per range of log ids: small enough for an unpartitioned window.
-    before = chunk_max.select(
-        "chunk", F.max("cmax").over(Window.orderBy("chunk").rowsBetween(
-            Window.unboundedPreceding, -1)).alias("prior_chunks"))
-    inside = Window.partitionBy("chunk").orderBy("log_id").rangeBetween(
-        Window.unboundedPreceding, -1)
-    prior = F.greatest(F.col("prior_chunks"), F.max("ms").over(inside))
-    lateness = F.greatest(F.coalesce(prior - F.col("ms"), F.lit(0)), F.lit(0))
-    per_log = (distinct.join(before, "chunk", "left")
-               .select(utc_date(F.col("ms")).alias("log_date"), lateness.alias("late")))
+    per_log = log_lateness(spark, data_dir, chunk_size)
     return (per_log.groupBy("log_date")
             .agg(F.count("*").alias("logs"),
-                 F.count_if(F.col("late") > 10_000).alias("late_10s"),
-                 F.count_if(F.col("late") > 172_800_000).alias("late_48h"),
-                 F.max("late").cast("bigint").alias("max_lateness_ms")))
+                 F.count_if(F.col("lateness") > 10_000).alias("late_10s"),
+                 F.count_if(F.col("lateness") > 172_800_000).alias("late_48h"),
+                 F.max("lateness").alias("max_lateness_ms")))
+
+
+def log_lateness(spark: SparkSession, data_dir: str,
+                 chunk_size: int = lateness.CHUNK_SIZE) -> DataFrame:
+    """``log_id, ms, log_date, lateness`` for every distinct log."""
+    distinct = (tables.app_logs(spark, data_dir)
+                .select("log_id", epoch_millis(F.col("received_at")).alias("ms"))
+                .groupBy("log_id").agg(F.max("ms").alias("ms")))
+    return (lateness.running_lateness(distinct, "log_id", "ms", chunk_size)
+            .withColumn("log_date", utc_date(F.col("ms"))))
 
 
 def archive_logs(spark: SparkSession, data_dir: str, archive_dir: str,

@@ -13,7 +13,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shoppulse import session
 
 
 def _batch_path(path: str, batch_id: int | str) -> str:
@@ -32,6 +31,12 @@ def write_batch(df: DataFrame, path: str, batch_id: int | str,
     w.parquet(_batch_path(path, batch_id))
 
 
+def write_json_batch(df: DataFrame, path: str, batch_id: int | str,
+                     partition_by: list[str]) -> None:
+    """Write ``df`` as JSON lines, batch ``batch_id``; a replay replaces the batch."""
+    df.write.mode("overwrite").partitionBy(*partition_by).json(_batch_path(path, batch_id))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -43,12 +48,16 @@ def read_keyed(spark: SparkSession, path: str, key: list[str], order: list[str],
                keep: str = "max", schema=None) -> DataFrame:
     """One row per ``key`` from all batches: the row with the max (or min) ``order``.
 
+    ``schema`` names every stored column, partition columns (``batch`` and
+    any others) included, as text where they were written from text.
+
     The reduction is a partial aggregate on the key, so a hot key costs one
     row per map task before the shuffle.
     """
     if schema is not None and not table_exists(spark, path):
         return spark.createDataFrame([], schema)
-    df = spark.read.parquet(path)
+    # An explicit schema keeps partition values as written (no date inference).
+    df = (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
     cols = [c for c in df.columns if c != "batch"]
     rest = [c for c in cols if c not in key and c not in order]
     packed = F.struct(*[F.col(c) for c in order + rest])
@@ -65,33 +74,6 @@ def compact(spark: SparkSession, path: str, out_path: str, key: list[str], order
     write_batch(merged, out_path, 0, partition_by)
 
 
-def merge_partitions(df: DataFrame, path: str, key: list[str], order: list[str],
-                     partition_col: str, keep: str = "min") -> None:
-    """Copy-on-write upsert of ``df`` into the partitioned Parquet table at ``path``.
-
-    Only partitions that ``df`` touches are read, merged (one row per key, the
-    min or max ``order``) and rewritten; a repeated merge changes nothing.
-    The merged rows are materialised in the shared checkpoint folder before
-    the overwrite, since a plan cannot overwrite the files it reads.
-    """
-    spark = df.sparkSession
-    incoming = df
-    if table_exists(spark, path):
-        touched = df.select(partition_col).distinct()
-        existing = spark.read.parquet(path).join(touched, partition_col, "left_semi")
-        incoming = df.unionByName(existing.select(*df.columns))
-    cols = df.columns
-    rest = [c for c in cols if c not in key and c not in order]
-    packed = F.struct(*[F.col(c) for c in order + rest])
-    agg = F.min(packed) if keep == "min" else F.max(packed)
-    merged = (incoming.groupBy(*key).agg(agg.alias("_r"))
-              .select(*key, *[F.col(f"_r.{c}").alias(c) for c in order + rest])
-              .select(*cols))
-    merged = session.cut_lineage(merged)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
-
-
 def append_json(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Append JSON lines partitioned by ``partition_by`` (archives, offline topics)."""
     df.write.mode("append").partitionBy(*partition_by).json(path)
