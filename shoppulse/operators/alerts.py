@@ -13,7 +13,7 @@ alerts carry, is attached afterwards to the few windows that need it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from shoppulse.functions import alert_id
 
@@ -46,12 +46,11 @@ def pane_profiles(events: DataFrame, slide_ms: int = SLIDE_MS) -> DataFrame:
             .withColumn("n", F.size("log_ids")).drop("log_ids"))
 
 
-def device_window_profiles(events: DataFrame, window_ms: int = WINDOW_MS,
-                           slide_ms: int = SLIDE_MS) -> DataFrame:
-    """``window_start, mid, uids, item_ids, event_count, clicked`` for every
-    device window holding at least one event."""
+def windows_from_panes(panes: DataFrame, window_ms: int = WINDOW_MS,
+                       slide_ms: int = SLIDE_MS) -> DataFrame:
+    """Spread pane rows to the windows holding them and merge per device window."""
     n = _panes_per_window(window_ms, slide_ms)
-    spread = (pane_profiles(events, slide_ms)
+    spread = (panes
               .withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
               .withColumn("window_start", (F.col("pane") - F.col("k")) * F.lit(slide_ms)))
     return (spread.groupBy("window_start", "mid")
@@ -64,6 +63,43 @@ def device_window_profiles(events: DataFrame, window_ms: int = WINDOW_MS,
                     "uids", "item_ids", "event_count", "clicked"))
 
 
+def device_window_profiles(events: DataFrame, window_ms: int = WINDOW_MS,
+                           slide_ms: int = SLIDE_MS) -> DataFrame:
+    """``window_start, mid, uids, item_ids, event_count, clicked`` for every
+    device window holding at least one event."""
+    return windows_from_panes(pane_profiles(events, slide_ms), window_ms, slide_ms)
+
+
+def panes_near_enough_accounts(panes: DataFrame, window_ms: int = WINDOW_MS,
+                               slide_ms: int = SLIDE_MS,
+                               min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
+    """Panes that can belong to an alerting window; the others are dropped early.
+
+    Time is cut into fixed buckets of one window length.  A sliding window
+    overlaps at most two neighbouring buckets, so it can reach
+    ``min_accounts`` coupon accounts only if that bucket pair does.  Keeping
+    every pane of such "hot" pairs leaves each possibly-alerting window
+    complete; windows built from the rest cannot alert.  The bucket tables
+    hold one row per device and five minutes.
+    """
+    per_bucket = window_ms // slide_ms
+    bucketed = panes.withColumn("bucket", F.floor(F.col("pane") / F.lit(per_bucket)))
+    buckets = (bucketed.groupBy("mid", "bucket")
+               .agg(F.array_distinct(F.flatten(F.collect_list("uids"))).alias("u")))
+    # Rows per device are bounded by the time span (one per five minutes),
+    # not by the data volume, so a per-device window is safe for a hot device.
+    nxt = Window.partitionBy("mid").orderBy("bucket")
+    following = F.when(F.lead("bucket").over(nxt) == F.col("bucket") + 1, F.lead("u").over(nxt))
+    empty = F.array().cast("array<string>")
+    pair_accounts = F.size(F.array_union(F.col("u"), F.coalesce(following, empty)))
+    wanted = (buckets.withColumn("pair_accounts", pair_accounts)
+              .where(F.col("pair_accounts") >= min_accounts)
+              .select("mid", F.explode(F.array(F.col("bucket"), F.col("bucket") + 1))
+                      .alias("bucket"))
+              .distinct())
+    return bucketed.join(wanted, ["mid", "bucket"], "left_semi").drop("bucket")
+
+
 def candidate_windows(profiles: DataFrame, window_ms: int = WINDOW_MS,
                       min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
     """Windows meeting the rule, with alert ``ts`` (window end - 1) and ``alert_id``."""
@@ -109,11 +145,19 @@ def attach_events(windows: DataFrame, events: DataFrame, window_ms: int = WINDOW
             .withColumn("events", F.coalesce(F.col("events"), empty)))
 
 
+def alert_windows(events: DataFrame, window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
+                  min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
+    """Every window meeting the rule (``candidate_windows`` over pruned panes)."""
+    panes = panes_near_enough_accounts(pane_profiles(events, slide_ms), window_ms, slide_ms,
+                                       min_accounts)
+    return candidate_windows(windows_from_panes(panes, window_ms, slide_ms), window_ms,
+                             min_accounts)
+
+
 def coupon_alerts(events: DataFrame, window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
                   min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
     """Stored alerts: ``alert_id, mid, uids, item_ids, events, ts``."""
-    kept = throttle(candidate_windows(device_window_profiles(events, window_ms, slide_ms),
-                                      window_ms, min_accounts))
+    kept = throttle(alert_windows(events, window_ms, slide_ms, min_accounts))
     return (attach_events(kept, events, window_ms, slide_ms)
             .select("alert_id", "mid", "uids", "item_ids", "events", "ts"))
 
@@ -121,6 +165,5 @@ def coupon_alerts(events: DataFrame, window_ms: int = WINDOW_MS, slide_ms: int =
 def alert_summary(events: DataFrame, window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
                   min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
     """Stored alerts without the event list: ``alert_id, mid, uids, item_ids, ts``."""
-    return (throttle(candidate_windows(device_window_profiles(events, window_ms, slide_ms),
-                                       window_ms, min_accounts))
+    return (throttle(alert_windows(events, window_ms, slide_ms, min_accounts))
             .select("alert_id", "mid", "uids", "item_ids", "ts"))

@@ -61,20 +61,28 @@ def reject_reason() -> Column:
 def stamped_value() -> Column:
     """The body with key ``ts`` set to the receive time in epoch ms.
 
-    Every other key, value and nesting level is kept.  A body whose keys
-    repeat cannot be represented as a map; it keeps its text and gets the
-    receive time as a leading ``ts`` key instead.
+    Every other key, value and nesting level is kept.  A body without a
+    top-level ``ts`` (nearly all) gets ``"ts":<ms>`` appended as text, so its
+    bytes stay as sent; a body with one is rebuilt from its parsed map with
+    the key replaced.  A body whose keys repeat cannot be a map; it keeps its
+    text and gets the receive time as a leading ``ts`` key instead.
     """
+    ms = F.col("ts").cast("string")
+    open_part = F.regexp_replace(F.col("body"), "\\}\\s*$", "")
+    appended = F.concat(open_part, F.when(F.trim(open_part) == "{", F.lit("")).otherwise(F.lit(",")),
+                        F.lit('"ts":'), ms, F.lit("}"))
     as_map = F.try_variant_get(F.try_parse_json("body"), "$", "map<string,variant>")
     rebuilt = F.to_json(F.map_concat(
         F.map_filter(as_map, lambda k, _: k != "ts"),
         F.create_map(F.lit("ts"), F.col("ts").cast("variant"))))
     trimmed = F.trim(F.col("body"))
-    fallback = F.concat(F.lit('{"ts":'), F.col("ts").cast("string"),
-                        F.when(trimmed == "{}", F.lit("")).otherwise(F.lit(",")),
-                        F.substring(trimmed, 2, F.lit(1 << 30)))
-    return F.when(~is_object(), F.lit(None).cast("string")).when(
-        as_map.isNotNull(), rebuilt).otherwise(fallback)
+    leading = F.concat(F.lit('{"ts":'), ms,
+                       F.when(trimmed == "{}", F.lit("")).otherwise(F.lit(",")),
+                       F.substring(trimmed, 2, F.lit(1 << 30)))
+    return (F.when(~is_object(), F.lit(None).cast("string"))
+            .when(F.col("j.ts").isNull(), appended)
+            .when(as_map.isNotNull(), rebuilt)
+            .otherwise(leading))
 
 
 def route_logs(logs: DataFrame, with_value: bool = True) -> DataFrame:
@@ -145,7 +153,7 @@ def parse_routed(messages: DataFrame) -> DataFrame:
                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT})
     return (messages
             .withColumn("j", body)
-            .withColumn("ts", F.col("j.ts"))
+            .withColumn("ts", F.variant_get(F.col("j.ts"), "$", "bigint"))
             .withColumn("log_date", utc_date(F.col("ts")))
             .withColumnRenamed("value", "body"))
 

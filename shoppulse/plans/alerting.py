@@ -16,51 +16,53 @@ def device_window_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_candidate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every device window meeting the abuse rule, with its event names."""
-    ev = common.events(spark, data_dir)
-    cands = alerts.candidate_windows(alerts.device_window_profiles(ev))
-    return (alerts.attach_events(cands, ev)
+    ev = common.event_table(spark, data_dir)
+    return (alerts.attach_events(alerts.alert_windows(ev), ev)
             .select("window_start", "mid", "alert_id", "ts", "uids", "item_ids", "events"))
 
 
 def coupon_abuse_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored alerts: one per device and minute."""
-    return alerts.coupon_alerts(common.events(spark, data_dir))
+    return alerts.coupon_alerts(common.event_table(spark, data_dir))
 
 
 def alert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored alerts without their event lists (enough for summaries)."""
-    return alerts.alert_summary(common.events(spark, data_dir))
+    return alerts.alert_summary(common.event_table(spark, data_dir))
 
 
 def alerts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day: stored alerts, alerting devices and accounts involved."""
-    a = alert_rows(spark, data_dir).withColumn("alert_date", utc_date(F.col("ts")))
-    counts = a.groupBy("alert_date").agg(F.count("*").alias("alerts"),
-                                         F.countDistinct("mid").alias("devices"))
-    accounts = (a.select("alert_date", F.explode("uids").alias("uid"))
-                .groupBy("alert_date").agg(F.countDistinct("uid").alias("accounts")))
-    return (counts.join(accounts, "alert_date", "left")
-            .select("alert_date", "alerts", "devices",
-                    F.coalesce(F.col("accounts"), F.lit(0)).alias("accounts")))
+    """Per day: stored alerts, alerting devices and accounts involved.
+
+    One pass over the alerts exploded by account (every alert names at least
+    three), with three distinct counts.
+    """
+    named = (alert_rows(spark, data_dir)
+             .select(utc_date(F.col("ts")).alias("alert_date"), "alert_id", "mid",
+                     F.explode("uids").alias("uid")))
+    return (named.groupBy("alert_date")
+            .agg(F.countDistinct("alert_id").alias("alerts"),
+                 F.countDistinct("mid").alias("devices"),
+                 F.countDistinct("uid").alias("accounts")))
 
 
 def alert_device_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per alerting device: alerts, first and last alert time, accounts and items."""
-    a = alert_rows(spark, data_dir)
-    counts = a.groupBy("mid").agg(F.count("*").alias("alerts"), F.min("ts").alias("first_ts"),
-                                  F.max("ts").alias("last_ts"))
-    tagged = F.concat(F.transform("uids", lambda u: F.struct(F.lit("u").alias("k"),
-                                                             u.alias("v"))),
-                      F.transform("item_ids", lambda i: F.struct(F.lit("i").alias("k"),
-                                                                 i.alias("v"))))
-    members = (a.select("mid", F.explode(tagged).alias("x"))
-               .select("mid", "x.k", "x.v").distinct()
-               .groupBy("mid").agg(F.count_if(F.col("k") == "u").alias("accounts"),
-                                   F.count_if(F.col("k") == "i").alias("items")))
-    return (counts.join(members, "mid", "left")
-            .select("mid", "alerts", "first_ts", "last_ts",
-                    F.coalesce(F.col("accounts"), F.lit(0)).alias("accounts"),
-                    F.coalesce(F.col("items"), F.lit(0)).alias("items")))
+    """Per alerting device: alerts, first and last alert time, accounts and items.
+
+    The alerts are exploded once into tagged account and item members, so a
+    single aggregate per device gives every figure.
+    """
+    tagged = F.concat(
+        F.transform("uids", lambda u: F.struct(F.lit("u").alias("k"), u.alias("v"))),
+        F.transform("item_ids", lambda i: F.struct(F.lit("i").alias("k"), i.alias("v"))))
+    members = (alert_rows(spark, data_dir)
+               .select("mid", "alert_id", "ts", F.explode(tagged).alias("x"))
+               .select("mid", "alert_id", "ts", "x.k", "x.v"))
+    return (members.groupBy("mid")
+            .agg(F.countDistinct("alert_id").alias("alerts"), F.min("ts").alias("first_ts"),
+                 F.max("ts").alias("last_ts"),
+                 F.countDistinct(F.when(F.col("k") == "u", F.col("v"))).alias("accounts"),
+                 F.countDistinct(F.when(F.col("k") == "i", F.col("v"))).alias("items")))
 
 
 def alerted_account_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,16 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.event_logs(raw_logs(spark, data_dir))
 
 
+def event_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed behaviour logs, parsed once and materialised in the shared folder.
+
+    The alert plans read events in several branches (panes, pruning, event
+    lists); materialising the narrow typed projection keeps the JSON parse
+    to one pass.
+    """
+    return session.cut_lineage(events(spark, data_dir), "events")
+
+
 def change_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.change_rows(tables.change_entries(spark, data_dir))
 

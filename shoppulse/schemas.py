@@ -34,7 +34,8 @@ PROVINCES = T.StructType([
 CORRUPT = "_corrupt_record"
 
 # Fields the jobs read from a log body.  ``mid`` stays a variant so that a
-# device id sent as a JSON number or object can be told apart from text.
+# device id sent as a JSON number or object can be told apart from text;
+# ``ts`` stays a variant so that a present key (even a JSON null) is seen.
 # Other fields are read as text: JSON numbers keep their decimal digits.
 LOG_BODY = T.StructType([
     T.StructField("type", T.StringType()),
@@ -49,7 +50,7 @@ LOG_BODY = T.StructType([
     T.StructField("pgid", T.StringType()),
     T.StructField("npgid", T.StringType()),
     T.StructField("itemid", T.StringType()),
-    T.StructField("ts", T.LongType()),
+    T.StructField("ts", T.VariantType()),
     T.StructField(CORRUPT, T.StringType()),
 ])
 

@@ -32,10 +32,16 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return shared_dir(spark, *parts, uuid.uuid4().hex)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and forget its lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Write ``df`` once as Parquet below the shared folder and read it back.
+
+    The result has no lineage to recompute: a lost executor re-reads files
+    instead of re-running the plan, and later branches scan a columnar table.
+    (An uncached ``checkpoint()`` would run the plan twice.)
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:

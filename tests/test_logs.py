@@ -53,3 +53,33 @@ def test_text_fields_kept_as_sent(spark):
                                       itemid=17, area="NORSI "))])
     ev = L.event_logs(df).first()
     assert (ev.uid, ev.itemid) == ("", "17")
+
+
+def test_stamped_value_against_json_merge(spark, data_root):
+    """Stamped values equal the body merged with the receive time, as JSON."""
+    import os
+    from tests.compare import duck, json_rows
+    from shoppulse.plans import collection
+    path = os.path.join(data_root, "odd")
+    got = json_rows([tuple(r) for r in collection.collect_app_logs(spark, path).collect()], 3)
+    sql = """
+        SELECT DISTINCT log_id,
+               CASE WHEN NOT json_valid(body) OR json_type(body::JSON) <> 'OBJECT' THEN 'rejected'
+                    WHEN body::JSON->>'$.type' = 'startup' THEN 'startup' ELSE 'event' END,
+               strftime(epoch_ms(epoch_ms(received_at)), '%Y-%m-%d'),
+               CASE WHEN json_valid(body) AND json_type(body::JSON) = 'OBJECT' THEN
+                    json_merge_patch(body, json_object('ts', epoch_ms(received_at)))::VARCHAR END
+        FROM app_logs"""
+    want = json_rows(duck(path).execute(sql).fetchall(), 3)
+    assert got == want
+
+
+def test_stamp_keeps_bytes_and_replaces_client_time(spark):
+    df = logs(spark, [(1, at(0), '{"a": 1.50, "b":[1,{"c":null}]} '),
+                      (2, at(0), '{}'),
+                      (3, at(0), '{"ts": "x", "z": {"ts": 1}}')])
+    got = {r.log_id: r.value for r in L.collect_logs(df).collect()}
+    ms = int(at(0).timestamp() * 1000)
+    assert got[1] == '{"a": 1.50, "b":[1,{"c":null}],"ts":%d}' % ms
+    assert got[2] == '{"ts":%d}' % ms
+    assert json.loads(got[3]) == {"z": {"ts": 1}, "ts": ms}
