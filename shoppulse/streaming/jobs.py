@@ -136,11 +136,14 @@ def dedup_counts(query: StreamingQuery) -> list[dict]:
     """Per finished batch of the DAU job: startup rows read and device rows updated."""
     out = []
     for p in query.recentProgress:
-        metrics = p.get("observedMetrics", {}).get("startup_counts", {})
-        ops = p.get("stateOperators") or [{}]
-        out.append({"batch_id": p["batchId"], "startup_rows": metrics.get("startup_rows", 0),
-                    "updated": ops[0].get("numRowsUpdated", 0),
-                    "dropped_late": ops[0].get("numRowsDroppedByWatermark", 0)})
+        if not p.numInputRows:
+            continue
+        metrics = p.observedMetrics.get("startup_counts")
+        ops = p.stateOperators
+        out.append({"batch_id": p.batchId,
+                    "startup_rows": metrics["startup_rows"] if metrics else 0,
+                    "updated": ops[0].numRowsUpdated if ops else 0,
+                    "dropped_late": ops[0].numRowsDroppedByWatermark if ops else 0})
     return out
 
 
