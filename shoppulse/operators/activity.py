@@ -21,15 +21,12 @@ def first_launches(startups: DataFrame, keep_log_id: bool = False) -> DataFrame:
     """The DAU rows: earliest ``(ts, log_id)`` launch per ``(log_date, mid)``."""
     best = (startups
             .groupBy("log_date", "mid")
-            .agg(F.min(F.struct(*_ROW_FIELDS)).alias("r")))
-    cols = [F.col("mid")] + [F.col(f"r.{c}").alias(c) for c in
-                             ["uid", "appid", "area", "os", "ch", "log_type", "vs"]]
-    cols += [F.col("log_date"),
-             utc_hour(F.col("r.ts")).alias("log_hour"),
-             F.col("r.ts").alias("ts")]
-    if keep_log_id:
-        cols.append(F.col("r.log_id").alias("log_id"))
-    return best.select(*cols)
+            .agg(F.expr(f"min(struct({', '.join(_ROW_FIELDS)}))").alias("r")))
+    cols = ["mid", *[f"r.{c} AS {c}" for c in
+                     ["uid", "appid", "area", "os", "ch", "log_type", "vs"]], "log_date"]
+    out = best.selectExpr(*cols, "r.ts AS ts", *(["r.log_id AS log_id"] if keep_log_id else []))
+    return out.withColumn("log_hour", utc_hour(F.col("ts"))).select(
+        *schemas.DAU_COLUMNS, *(["log_id"] if keep_log_id else []))
 
 
 def first_launch_times(startups: DataFrame) -> DataFrame:

@@ -108,14 +108,15 @@ def log_rejects(logs: DataFrame) -> DataFrame:
             .dropDuplicates(["log_id"]))
 
 
+_STARTUP_TEXT = ["uid", "appid", "area", "os", "ch", "vs"]
+
+
 def _typed_startups(parsed: DataFrame) -> DataFrame:
     return (parsed
             .where(is_object() & (F.col("j.type") == STARTUP))
             .select("log_id", "ts", "log_date", mid_text().alias("mid"),
-                    F.col("j.uid").alias("uid"), F.col("j.appid").alias("appid"),
-                    F.col("j.area").alias("area"), F.col("j.os").alias("os"),
-                    F.col("j.ch").alias("ch"), F.col("j.type").alias("log_type"),
-                    F.col("j.vs").alias("vs"))
+                    *[F.expr(f"j.{c} AS {c}") for c in _STARTUP_TEXT],
+                    F.expr("j.type AS log_type"))
             .where(F.col("mid").isNotNull())
             .withColumn("log_hour", utc_hour(F.col("ts"))))
 
@@ -138,8 +139,7 @@ def event_logs(logs: DataFrame) -> DataFrame:
         is_object() & (F.col("j.type").isNull() | (F.col("j.type") != STARTUP)))
     return (parsed
             .select("log_id", "ts", "log_date", mid_text().alias("mid"),
-                    F.col("j.uid").alias("uid"), F.col("j.evid").alias("evid"),
-                    F.col("j.itemid").alias("itemid"))
+                    F.expr("j.uid AS uid"), F.expr("j.evid AS evid"), F.expr("j.itemid AS itemid"))
             .where(F.col("mid").isNotNull()))
 
 

@@ -33,13 +33,15 @@ def order_rejects(rows: DataFrame) -> DataFrame:
 
 
 def _latest_by_key(df: DataFrame, key: Column, fields: list[str]) -> DataFrame:
-    """Per key, the field values of the message with the largest ``(seq, pos)``."""
-    packed = F.struct(F.col("seq"), F.col("pos"),
-                      *[_field(f).alias(f) for f in fields])
-    return (df.select(key.alias("_k"), packed.alias("r"))
+    """Per key, the field values of the message with the largest ``(seq, pos)``.
+
+    The projections are built as SQL expressions: one call each instead of
+    one per field.
+    """
+    picks = ", ".join(f"m['{f}'] AS `{f}`" for f in fields)
+    return (df.select(key.alias("_k"), F.expr(f"struct(seq, pos, {picks})").alias("r"))
             .groupBy("_k").agg(F.max("r").alias("r"))
-            .select(*[F.col(f"r.{f}").alias(f) for f in fields],
-                    F.col("r.seq").alias("seq"), F.col("r.pos").alias("pos")))
+            .selectExpr(*[f"r.`{f}` AS `{f}`" for f in fields], "r.seq AS seq", "r.pos AS pos"))
 
 
 def accepted_order_fields(rows: DataFrame) -> DataFrame:
@@ -54,21 +56,16 @@ def shape_orders(fields: DataFrame) -> DataFrame:
     ``is_first_order`` is ``yes`` on every row, as the order table stores it;
     ``flag_first_orders`` gives the true flag.
     """
-    cols = []
-    for f in schemas.ORDER_FIELDS:
-        if f == "consignee_tel":
-            cols.append(mask_phone(F.col(f)).alias(f))
-        elif f == "total_amount":
-            amount = F.col(f)
-            if dict(fields.dtypes)[f] == "string":
-                amount = amount.try_cast("decimal(18,2)")
-            cols.append(amount.cast("decimal(18,2)").alias(f))
-        else:
-            cols.append(F.col(f))
-    cols += [create_date_part(F.col("create_time")).alias("create_date"),
-             create_hour_part(F.col("create_time")).alias("create_hour"),
-             F.lit("yes").alias("is_first_order")]
-    return fields.select(*cols)
+    amount = F.col("total_amount")
+    if dict(fields.dtypes)["total_amount"] == "string":
+        amount = amount.try_cast("decimal(18,2)")
+    typed = fields.withColumn("total_amount", amount.cast("decimal(18,2)"))
+    return typed.select(
+        *[mask_phone(F.col(f)).alias(f) if f == "consignee_tel" else F.col(f)
+          for f in schemas.ORDER_FIELDS],
+        create_date_part(F.col("create_time")).alias("create_date"),
+        create_hour_part(F.col("create_time")).alias("create_hour"),
+        F.lit("yes").alias("is_first_order"))
 
 
 def ingest_orders(rows: DataFrame) -> DataFrame:
