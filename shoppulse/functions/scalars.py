@@ -72,6 +72,11 @@ def order_time(create_time: Column) -> Column:
     return parsed.cast("timestamp_ntz")
 
 
+def previous_day(date_text: Column) -> Column:
+    """The calendar day before a ``yyyy-MM-dd`` text; NULL when it does not parse."""
+    return F.date_sub(F.try_to_date(date_text, "yyyy-MM-dd"), 1).cast("string")
+
+
 def alert_id(mid: Column, ts: Column) -> Column:
     """Device id, ``_``, then the alert minute ``floor(ts / 60000)``."""
     return F.concat(mid, F.lit("_"), F.floor(ts / F.lit(MINUTE_MS)).cast("string"))

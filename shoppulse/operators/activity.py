@@ -78,6 +78,32 @@ def launch_activity(startups: DataFrame) -> DataFrame:
                  F.countDistinct("mid").alias("active")))
 
 
+def unseen_devices(startups: DataFrame, seen: DataFrame) -> DataFrame:
+    """Startup logs not already covered by a stored first launch of their day.
+
+    ``seen`` holds ``log_date, mid, ts, log_id`` of stored DAU rows.  A log is
+    skipped when its device already has a launch that day at or before it;
+    an earlier launch passes and later replaces the stored row.  Run before
+    grouping an incremental batch.
+    """
+    s = seen.select("log_date", "mid", F.col("ts").alias("_seen_ts"),
+                    F.col("log_id").alias("_seen_id"))
+    covered = ((F.col("_seen_ts") < F.col("ts"))
+               | ((F.col("_seen_ts") == F.col("ts")) & (F.col("_seen_id") <= F.col("log_id"))))
+    return startups.alias("n").join(
+        s.alias("o"),
+        (F.col("n.log_date") == F.col("o.log_date")) & (F.col("n.mid") == F.col("o.mid"))
+        & covered, "left_anti")
+
+
+def dedup_counts(startups: DataFrame, seen: DataFrame) -> DataFrame:
+    """Per day: startup rows of a batch before and after the seen-device skip."""
+    before = startups.groupBy("log_date").agg(F.count("*").alias("before"))
+    after = unseen_devices(startups, seen).groupBy("log_date").agg(F.count("*").alias("after"))
+    return (before.join(after, "log_date", "left")
+            .select("log_date", "before", F.coalesce("after", F.lit(0)).alias("after")))
+
+
 def dau_table(startups: DataFrame) -> DataFrame:
     """The DAU table in its published column order."""
     return first_launches(startups).select(*schemas.DAU_COLUMNS)

@@ -13,6 +13,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from shoppulse.operators.keyed import first_per_key
+
 
 
 def _batch_path(path: str, batch_id: int | str) -> str:
@@ -58,13 +60,7 @@ def read_keyed(spark: SparkSession, path: str, key: list[str], order: list[str],
         return spark.createDataFrame([], schema)
     # An explicit schema keeps partition values as written (no date inference).
     df = (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
-    cols = [c for c in df.columns if c != "batch"]
-    rest = [c for c in cols if c not in key and c not in order]
-    packed = F.struct(*[F.col(c) for c in order + rest])
-    agg = F.max(packed) if keep == "max" else F.min(packed)
-    return (df.groupBy(*key).agg(agg.alias("_r"))
-            .select(*key, *[F.col(f"_r.{c}").alias(c) for c in order + rest])
-            .select(*cols))
+    return first_per_key(df.drop("batch"), key, order, keep)
 
 
 def compact(spark: SparkSession, path: str, out_path: str, key: list[str], order: list[str],
@@ -74,6 +70,16 @@ def compact(spark: SparkSession, path: str, out_path: str, key: list[str], order
     write_batch(merged, out_path, 0, partition_by)
 
 
+def scan_day(spark: SparkSession, path: str, date_col: str, date: str, key: list[str],
+             order: list[str], keep: str = "max", schema=None) -> DataFrame:
+    """One day of a keyed serving table (the date is a partition column, so only
+    that day's folders are read), one row per key."""
+    if schema is not None and not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    df = (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
+    return first_per_key(df.where(F.col(date_col) == date).drop("batch"), key, order, keep)
+
+
 def append_json(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Append JSON lines partitioned by ``partition_by`` (archives, offline topics)."""
     df.write.mode("append").partitionBy(*partition_by).json(path)

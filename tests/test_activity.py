@@ -81,3 +81,30 @@ def test_approximate_counts_within_five_percent(spark, data_root):
     for k, r in exact_h.items():
         assert hourly[k].launches == r.k
         assert abs(hourly[k].active - r.n) <= 0.05 * r.n
+
+
+def test_unseen_devices_and_counts(spark):
+    from tests.builders import at
+    new = L.startup_logs(logs(spark, [start(5, at(50), "m1"), start(6, at(10), "m2"),
+                                      start(7, at(30), "m3"), start(8, at(30), "m3")]))
+    seen = spark.createDataFrame(
+        [("2025-06-10", "m1", int(at(20).timestamp() * 1000), 1),
+         ("2025-06-10", "m2", int(at(20).timestamp() * 1000), 2)],
+        "log_date string, mid string, ts bigint, log_id bigint")
+    kept = sorted((r.mid, r.log_id) for r in activity.unseen_devices(new, seen).collect())
+    assert kept == [("m2", 6), ("m3", 7), ("m3", 8)]
+    counts = activity.dedup_counts(new, seen).collect()
+    assert [(r.log_date, r.before, r.after) for r in counts] == [("2025-06-10", 4, 3)]
+
+
+def test_first_per_key_and_previous_day(spark):
+    from pyspark.sql import functions as F
+    from shoppulse.functions import previous_day
+    from shoppulse.operators.keyed import first_per_key
+    df = spark.createDataFrame([("a", 2, "x"), ("a", 1, "y"), ("a", 1, "y"), ("b", 5, "z")],
+                               "k string, t int, v string")
+    assert sorted(map(tuple, first_per_key(df, ["k"], ["t"]).collect())) == [("a", 1, "y"), ("b", 5, "z")]
+    assert sorted(map(tuple, first_per_key(df, ["k"], ["t"], "max").collect())) == [("a", 2, "x"), ("b", 5, "z")]
+    days = spark.createDataFrame([("2024-03-01",), ("2024-01-01",), ("bad",)], "d string")
+    assert [r[0] for r in days.select(previous_day(F.col("d"))).collect()] == [
+        "2024-02-29", "2023-12-31", None]

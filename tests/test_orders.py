@@ -103,3 +103,26 @@ def test_lines_sales_and_orphans(spark, scratch_dir):
     pmap = {r.province_id: (r.value, r.band) for r in
             commerce.province_sales_map(spark, path, date="2025-06-10").collect()}
     assert pmap == {1: (3, 1), 2: (0, 1)}
+
+
+def test_order_messages_parse_with_explicit_schema(spark):
+    """Orders parsed from published JSON messages equal orders built from the change rows."""
+    es = [entry(1, "order_info", "INSERT", [order("1", "7", "2025-06-01 07:05:00", amount="12.50"),
+                                            order("2", "8", "2025/06/02 08:00:00", amount=None)])]
+    rows = rows_of(spark, es)
+    msgs = changes.messages(rows).where("topic = 'order'")
+    parsed = O.parse_order_messages(msgs)
+    assert dict(parsed.dtypes)["total_amount"] == "decimal(18,2)"
+    via_json = sorted(map(tuple, O.shape_orders(parsed).collect()))
+    assert via_json == sorted(map(tuple, O.ingest_orders(rows).collect()))
+
+
+def test_scan_day_reads_one_partition(spark, tmp_path):
+    from shoppulse.sources import sinks
+    df = spark.createDataFrame([("a", 1, "2025-06-01"), ("a", 2, "2025-06-01"), ("b", 1, "2025-06-02")],
+                               "k string, v int, d string")
+    sinks.write_batch(df, str(tmp_path / "t"), 0, ["d"])
+    sinks.write_batch(df.where("v = 2").selectExpr("k", "3 AS v", "d"), str(tmp_path / "t"), 1, ["d"])
+    got = sinks.scan_day(spark, str(tmp_path / "t"), "d", "2025-06-01", ["k"], ["v"],
+                         schema="k string, v int, batch string, d string")
+    assert [tuple(r) for r in got.collect()] == [("a", 3, "2025-06-01")]
