@@ -143,11 +143,7 @@ def daily_kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def province_activity_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day and province: active devices beside orders and order amount.
-
-    The days (a calendar-bounded list) reach every province row as one
-    scalar array, so no join of arbitrary pairs is planned.
-    """
+    """Per day and province: active devices beside orders and order amount."""
     s = common.startups(spark, data_dir)
     dau = activity.first_launches(s).select("log_date", "area")
     dau_per = dau.groupBy(F.col("log_date").alias("day"), F.col("area").alias("slug")).agg(
@@ -155,11 +151,15 @@ def province_activity_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     o = common.order_table(spark, data_dir)
     ord_per = (o.groupBy(F.col("create_date").alias("day"), F.col("province_id").alias("pid"))
                .agg(F.count("*").alias("orders"), F.sum("total_amount").alias("amount")))
-    days = (dau_per.select("day").unionByName(ord_per.select("day")).distinct())
-    day_list = days.select(F.array_sort(F.collect_list("day"))).scalar()
-    grid = (common.province_table(spark, data_dir)
-            .select("province_id", "name", "slug", F.explode(day_list).alias("day"))
-            .withColumn("pid", F.col("province_id").cast("string")))
+    days = dau_per.select("day").unionByName(ord_per.select("day")).distinct()
+    # The province dimension is small and its size is checked, so it reaches
+    # every day row as one scalar array; the days stay distributed.
+    province_list = (common.province_table(spark, data_dir)
+                     .select(F.collect_list(F.struct("province_id", "name", "slug")))
+                     .scalar())
+    grid = (days.select("day", F.explode(province_list).alias("p"))
+            .selectExpr("day", "p.province_id AS province_id", "p.name AS name",
+                        "p.slug AS slug", "CAST(p.province_id AS STRING) AS pid"))
     zero = F.lit(0).cast("decimal(38,2)")
     return (grid.join(dau_per, ["day", "slug"], "left")
             .join(ord_per, ["day", "pid"], "left")

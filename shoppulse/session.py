@@ -1,4 +1,4 @@
-"""Session-level helpers: shared folders, bounded broadcasts, report dates."""
+"""Session-level helpers: shared folders, materialised intermediates, report dates."""
 
 from __future__ import annotations
 
@@ -44,15 +44,6 @@ def cut_lineage(df: DataFrame, name: str = "materialized") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
-
-    A larger side is returned unhinted and Spark plans a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def parse_date(text: str) -> dt.date:
     """Validate a ``yyyy-MM-dd`` report date."""
     try:
