@@ -12,18 +12,19 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder below the cluster's shared checkpoint folder.
+    """A folder below the cluster's shared folder.
 
     Jobs write intermediate tables and stream checkpoints there, never to a
-    machine-local temporary folder.  The folder comes from the session setting
-    ``spark.checkpoint.dir``; it is an error when the setting is missing.
+    machine-local temporary folder.  The folder is the session setting
+    ``spark.checkpoint.dir``; failing that, the checkpoint folder set on the
+    SparkContext; failing that, ``shoppulse-shared`` below the SQL warehouse
+    folder (shared storage on a cluster).
     """
-    base = spark.conf.get(CHECKPOINT_CONF, None)
-    if not base:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
+    sc = spark.sparkContext
+    base = (spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+            or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "shoppulse-shared"))
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(base)
     return os.path.join(base, *parts)
 
 
