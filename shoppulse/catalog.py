@@ -49,6 +49,7 @@ BATCH_QUERIES = {
     "alerts_by_day": alerting.alerts_by_day,
     "alert_device_history": alerting.alert_device_history,
     "alerted_account_orders": alerting.alerted_account_orders,
+    "coupon_claims_by_item": alerting.coupon_claims_by_item,
     "realtime_totals": reports.realtime_totals,
     "hourly_dau_comparison": reports.hourly_dau_comparison,
     "hourly_order_amount_comparison": reports.hourly_order_amount_comparison,

@@ -78,3 +78,16 @@ def alerted_account_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return (named.join(bought, "uid", "left")
             .select("uid", "alerts", "devices",
                     F.coalesce(F.col("orders"), F.lit(0)).alias("orders"), "order_amount"))
+
+
+def coupon_claims_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day and item: coupon claims, claiming devices and claiming accounts.
+
+    Shows which items abusive devices target.  Claims are distinct logs;
+    accounts skip NULL uids.  Copies of a log count once.
+    """
+    claims = common.events(spark, data_dir).where(F.col("evid") == alerts.COUPON)
+    return (claims.groupBy("log_date", F.col("itemid").alias("item_id"))
+            .agg(F.countDistinct("log_id").alias("claims"),
+                 F.countDistinct("mid").alias("devices"),
+                 F.countDistinct("uid").alias("accounts")))

@@ -629,3 +629,12 @@ FROM dau
 BY_QUERY["route_change_log"] = ROUTE_CHANGE_LOG
 BY_QUERY["export_dau_documents"] = EXPORT_DAU_DOCUMENTS
 BY_QUERY["backfill_dau"] = DAILY_ACTIVE_DEVICES
+
+COUPON_CLAIMS_BY_ITEM = _with(_LOGS) + """
+SELECT strftime(epoch_ms(ms), '%Y-%m-%d') AS log_date, itemid AS item_id,
+       count(DISTINCT log_id) AS claims, count(DISTINCT mid) AS devices,
+       count(DISTINCT uid) AS accounts
+FROM events WHERE evid = 'coupon' GROUP BY 1, 2
+"""
+
+BY_QUERY["coupon_claims_by_item"] = COUPON_CLAIMS_BY_ITEM
