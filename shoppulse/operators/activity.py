@@ -38,15 +38,28 @@ def first_launch_times(startups: DataFrame) -> DataFrame:
             .withColumn("log_hour", utc_hour(F.col("ts"))))
 
 
+def day_device_pairs(startups: DataFrame) -> DataFrame:
+    """Distinct ``(log_date, mid)``: one row per DAU row, without the row itself.
+
+    Daily counts and first dates both start from this one aggregate, so a
+    plan that needs both shuffles the startup logs once (the exchange is
+    reused).
+    """
+    return startups.select("log_date", "mid").distinct()
+
+
 def dau_counts(startups: DataFrame) -> DataFrame:
     """``log_date, dau``: distinct devices with a startup log per day."""
-    return startups.groupBy("log_date").agg(F.countDistinct("mid").alias("dau"))
+    return day_device_pairs(startups).groupBy("log_date").agg(F.count("*").alias("dau"))
 
 
 def first_dates(startups: DataFrame, key: str) -> DataFrame:
     """``<key>, first_date``: the first UTC day on which each key launched."""
-    return (startups.where(F.col(key).isNotNull())
-            .groupBy(key).agg(F.min("log_date").alias("first_date")))
+    if key == "mid":
+        source = day_device_pairs(startups)
+    else:
+        source = startups.where(F.col(key).isNotNull()).select("log_date", key).distinct()
+    return source.groupBy(key).agg(F.min("log_date").alias("first_date"))
 
 
 def new_per_day(startups: DataFrame, key: str, name: str) -> DataFrame:

@@ -20,18 +20,28 @@ BAD_JSON = "bad_json"
 NO_MID = "no_mid"
 
 
+def _parsed(text_col: str) -> Column:
+    """The body parsed once per row.
+
+    Filters on parsed fields would otherwise be pushed below the projection
+    with the parse inlined, parsing each body again per condition; a
+    one-element generator is a node filters are not pushed through.
+    """
+    body = F.from_json(text_col, schemas.LOG_BODY,
+                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT})
+    return F.explode(F.array(body))
+
+
 def parse_logs(logs: DataFrame) -> DataFrame:
     """Add ``ts`` (receive time in epoch ms), ``log_date`` and the parsed body ``j``.
 
     The receive time is the log's official time; a client ``ts`` inside the
     body is never used.
     """
-    body = F.from_json("body", schemas.LOG_BODY,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT})
     return (logs
             .withColumn("ts", epoch_millis(F.col("received_at")))
             .withColumn("log_date", utc_date(F.col("ts")))
-            .withColumn("j", body))
+            .withColumn("j", _parsed("body")))
 
 
 def is_object() -> Column:
@@ -149,10 +159,8 @@ def parse_routed(messages: DataFrame) -> DataFrame:
     The stamped ``ts`` in the value is the receive time, so the same typed
     startup and event columns come out as from the raw table.
     """
-    body = F.from_json("value", schemas.LOG_BODY,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT})
     return (messages
-            .withColumn("j", body)
+            .withColumn("j", _parsed("value"))
             .withColumn("ts", F.variant_get(F.col("j.ts"), "$", "bigint"))
             .withColumn("log_date", utc_date(F.col("ts")))
             .withColumnRenamed("value", "body"))
