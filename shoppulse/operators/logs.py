@@ -21,15 +21,14 @@ NO_MID = "no_mid"
 
 
 def _parsed(text_col: str) -> Column:
-    """The body parsed once per row.
+    """The body parsed with the explicit log schema (corrupt text kept aside).
 
-    Filters on parsed fields would otherwise be pushed below the projection
-    with the parse inlined, parsing each body again per condition; a
-    one-element generator is a node filters are not pushed through.
+    Filters on parsed fields are pushed next to the parse; whole-stage code
+    generation evaluates the shared parse once per row (measured faster than
+    fencing the parse off behind a generator).
     """
-    body = F.from_json(text_col, schemas.LOG_BODY,
+    return F.from_json(text_col, schemas.LOG_BODY,
                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT})
-    return F.explode(F.array(body))
 
 
 def parse_logs(logs: DataFrame) -> DataFrame:
