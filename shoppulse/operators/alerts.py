@@ -46,21 +46,39 @@ def pane_profiles(events: DataFrame, slide_ms: int = SLIDE_MS) -> DataFrame:
             .withColumn("n", F.size("log_ids")).drop("log_ids"))
 
 
+def _spread(panes: DataFrame, window_ms: int, slide_ms: int) -> DataFrame:
+    """Each pane row once per window that holds it (``window_start`` in ms)."""
+    n = _panes_per_window(window_ms, slide_ms)
+    return (panes.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+            .withColumn("window_start", (F.col("pane") - F.col("k")) * F.lit(slide_ms))
+            .drop("k", "pane"))
+
+
 def windows_from_panes(panes: DataFrame, window_ms: int = WINDOW_MS,
                        slide_ms: int = SLIDE_MS) -> DataFrame:
-    """Spread pane rows to the windows holding them and merge per device window."""
-    n = _panes_per_window(window_ms, slide_ms)
-    spread = (panes
-              .withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-              .withColumn("window_start", (F.col("pane") - F.col("k")) * F.lit(slide_ms)))
-    return (spread.groupBy("window_start", "mid")
+    """Spread pane rows to the windows holding them and merge per device window.
+
+    Counts and the click flag travel as fixed-width numbers (a plain hash
+    aggregate); only panes with coupon members carry the account and item
+    arrays to the windows.  The two results are joined on the window key.
+    """
+    counts = (_spread(panes.select("mid", "pane", "n",
+                                   F.col("clicked").cast("int").alias("c")), window_ms, slide_ms)
+              .groupBy("window_start", "mid")
+              .agg(F.sum("n").alias("event_count"), F.max("c").alias("c")))
+    members = panes.where((F.size("uids") > 0) | (F.size("item_ids") > 0)).select(
+        "mid", "pane", "uids", "item_ids")
+    sets = (_spread(members, window_ms, slide_ms).groupBy("window_start", "mid")
             .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("uids")))).alias("uids"),
                  F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids"))))
-                 .alias("item_ids"),
-                 F.sum("n").cast("bigint").alias("event_count"),
-                 F.max("clicked").alias("clicked"))
+                 .alias("item_ids")))
+    empty = F.array().cast("array<string>")
+    return (counts.join(sets, ["window_start", "mid"], "left")
             .select(F.col("window_start").cast("bigint").alias("window_start"), "mid",
-                    "uids", "item_ids", "event_count", "clicked"))
+                    F.coalesce("uids", empty).alias("uids"),
+                    F.coalesce("item_ids", empty).alias("item_ids"),
+                    F.col("event_count").cast("bigint").alias("event_count"),
+                    (F.col("c") == 1).alias("clicked")))
 
 
 def device_window_profiles(events: DataFrame, window_ms: int = WINDOW_MS,
