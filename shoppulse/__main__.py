@@ -3,8 +3,8 @@
     python -m shoppulse query daily_active_devices --data DIR --out PATH [--param k=v ...]
     python -m shoppulse stream daily_active_devices --source DIR --out DIR --checkpoint DIR
 
-Batch results are written as Parquet to ``--out`` (or shown when it is
-omitted).  Streams run every five seconds until stopped; ``--until-done``
+Batch results are written as Parquet to a new folder ``--out`` (or shown
+when it is omitted).  Streams run every five seconds until stopped; ``--until-done``
 consumes the available input and stops.  The Spark master and settings come
 from ``spark-submit`` or the environment.
 """
@@ -72,7 +72,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.cmd == "query":
         df = BATCH_QUERIES[args.name](spark, args.data, **_params(args.param))
         if args.out:
-            df.write.mode("overwrite").parquet(args.out)
+            df.write.parquet(args.out)
         else:
             df.show(50, truncate=False)
         return 0

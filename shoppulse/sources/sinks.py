@@ -1,48 +1,76 @@
 """Idempotent sinks on plain files.
 
 Parquet has no upsert, so keyed tables are *merge-on-read*: every write lands
-in its own ``batch=<id>`` folder (a retried batch overwrites exactly its own
-folder), and readers keep one row per key with a min/max over an ordering
-struct.  ``compact`` rewrites a table as one merged batch.  Archives and
-topics are append-only JSON lines partitioned by a column.
+in a new ``batch=<id>/attempt=<uuid>`` folder and readers keep one row per
+key with a min/max over an ordering struct.  A batch whose earlier attempt
+already committed (its ``_SUCCESS`` marker exists) is not written again, so a
+replayed micro-batch changes nothing and no existing file is ever removed.
+An attempt that died before committing leaves only hidden temporary files,
+which readers skip.  ``compact`` rewrites a table as one merged batch into a
+new folder.  Archives and topics are append-only JSON lines partitioned by a
+column.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoppulse.operators.keyed import first_per_key
 
+# Folder levels every keyed table carries above its own partitions.
+BOOKKEEPING = ["batch", "attempt"]
 
 
 def _batch_path(path: str, batch_id: int | str) -> str:
     return os.path.join(path, f"batch={batch_id}")
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def batch_committed(spark: SparkSession, path: str, batch_id: int | str) -> bool:
+    """True when some attempt of the batch finished writing."""
+    fs, _ = _fs(spark, path)
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+        os.path.join(_batch_path(path, batch_id), "attempt=*", "_SUCCESS"))
+    found = fs.globStatus(pattern)
+    return found is not None and len(found) > 0
+
+
+def _attempt_path(df: DataFrame, path: str, batch_id: int | str) -> str | None:
+    if batch_committed(df.sparkSession, path, batch_id):
+        return None
+    return os.path.join(_batch_path(path, batch_id), f"attempt={uuid.uuid4().hex}")
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int | str,
                 partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as batch ``batch_id`` of the keyed table at ``path``.
-
-    Writing the same batch again replaces it, so a replay changes nothing.
-    """
-    w = df.write.mode("overwrite")
+    """Write ``df`` as batch ``batch_id`` of the keyed table at ``path``, once."""
+    out = _attempt_path(df, path, batch_id)
+    if out is None:
+        return
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(_batch_path(path, batch_id))
+    w.parquet(out)
 
 
 def write_json_batch(df: DataFrame, path: str, batch_id: int | str,
                      partition_by: list[str]) -> None:
-    """Write ``df`` as JSON lines, batch ``batch_id``; a replay replaces the batch."""
-    df.write.mode("overwrite").partitionBy(*partition_by).json(_batch_path(path, batch_id))
+    """Write ``df`` as JSON lines, batch ``batch_id``, once."""
+    out = _attempt_path(df, path, batch_id)
+    if out is not None:
+        df.write.mode("errorifexists").partitionBy(*partition_by).json(out)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _fs(spark, path)
     return fs.exists(hpath)
 
 
@@ -50,8 +78,8 @@ def read_keyed(spark: SparkSession, path: str, key: list[str], order: list[str],
                keep: str = "max", schema=None) -> DataFrame:
     """One row per ``key`` from all batches: the row with the max (or min) ``order``.
 
-    ``schema`` names every stored column, partition columns (``batch`` and
-    any others) included, as text where they were written from text.
+    ``schema`` names every stored column, partition columns (``batch``,
+    ``attempt`` and any others) included, as text where written from text.
 
     The reduction is a partial aggregate on the key, so a hot key costs one
     row per map task before the shuffle.
@@ -60,7 +88,7 @@ def read_keyed(spark: SparkSession, path: str, key: list[str], order: list[str],
         return spark.createDataFrame([], schema)
     # An explicit schema keeps partition values as written (no date inference).
     df = (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
-    return first_per_key(df.drop("batch"), key, order, keep)
+    return first_per_key(df.drop(*BOOKKEEPING), key, order, keep)
 
 
 def compact(spark: SparkSession, path: str, out_path: str, key: list[str], order: list[str],
@@ -77,7 +105,7 @@ def scan_day(spark: SparkSession, path: str, date_col: str, date: str, key: list
     if schema is not None and not table_exists(spark, path):
         return spark.createDataFrame([], schema)
     df = (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
-    return first_per_key(df.where(F.col(date_col) == date).drop("batch"), key, order, keep)
+    return first_per_key(df.where(F.col(date_col) == date).drop(*BOOKKEEPING), key, order, keep)
 
 
 def append_json(df: DataFrame, path: str, partition_by: list[str]) -> None:

@@ -123,7 +123,7 @@ def start_daily_active_devices(spark: SparkSession, source: str, table_dir: str,
 
 DAU_TABLE = ("mid string, uid string, appid string, area string, os string, ch string, "
              "log_type string, vs string, log_hour string, ts bigint, log_id bigint, "
-             "batch string, log_date string")
+             "batch string, attempt string, log_date string")
 
 
 def read_dau(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -192,7 +192,7 @@ def read_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 ALERT_TABLE = ("alert_id string, mid string, uids array<string>, item_ids array<string>, "
-               "events array<string>, ts bigint, batch string")
+               "events array<string>, ts bigint, batch string, attempt string")
 
 
 # -- change log -----------------------------------------------------------
@@ -260,7 +260,7 @@ def start_order_ingest(spark: SparkSession, source: str, out_dir: str, checkpoin
 ORDER_TABLE = ", ".join(
     [f"{c} decimal(18,2)" if c == "total_amount" else f"{c} string"
      for c in schemas.ORDER_COLUMNS if c != "create_date"]
-    + ["seq bigint", "pos int", "batch string", "create_date string"])
+    + ["seq bigint", "pos int", "batch string, attempt string", "create_date string"])
 
 
 def read_orders(spark: SparkSession, out_dir: str, keep_position: bool = False) -> DataFrame:
@@ -288,7 +288,7 @@ def start_user_upserts(spark: SparkSession, source: str, table_dir: str, checkpo
 
 USER_TABLE = ("id string, login_name string, user_gender string, user_age int, "
               "user_level int, create_time string, operate_time string, seq bigint, pos int, "
-              "batch string")
+              "batch string, attempt string")
 
 
 def read_users(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -317,7 +317,7 @@ def start_first_orders(spark: SparkSession, orders_dir: str, table_dir: str,
 
 
 BUYER_TABLE = ("user_id string, first_order_id string, first_create_time string, "
-               "orders bigint, batch_id bigint, batch string")
+               "orders bigint, batch_id bigint, batch string, attempt string")
 
 
 def read_buyers(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -374,7 +374,7 @@ def start_order_lines(spark: SparkSession, source: str, table_dir: str, checkpoi
 LINE_TABLE = ("order_detail_id string, order_id string, sku_id string, sku_name string, "
               "sku_tm_id string, sku_price decimal(18,2), sku_num bigint, user_id string, "
               "province_id string, create_date string, create_hour string, d_seq bigint, "
-              "d_pos int, o_seq bigint, o_pos int, batch string")
+              "d_pos int, o_seq bigint, o_pos int, batch string, attempt string")
 
 
 def read_order_lines(spark: SparkSession, table_dir: str, keep_position: bool = False) -> DataFrame:
@@ -407,7 +407,7 @@ def start_sale_details(spark: SparkSession, lines_dir: str, users_dir: str, tabl
 SALE_TABLE = ("order_detail_id string, order_id string, user_id string, sku_id string, "
               "user_gender string, user_age int, user_level int, sku_price decimal(18,2), "
               "sku_name string, sku_tm_id string, sku_num bigint, province_id string, "
-              "d_seq bigint, d_pos int, o_seq bigint, o_pos int, batch string, dt string")
+              "d_seq bigint, d_pos int, o_seq bigint, o_pos int, batch string, attempt string, dt string")
 
 
 def read_sale_details(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -457,7 +457,7 @@ def hourly_report(spark: SparkSession, dau_dir: str, orders_dir: str,
                     .alias("order_amount")))
 
 
-REPORT_TABLE = "hour string, dau bigint, order_amount decimal(38,2), batch_id bigint, batch string, day string"
+REPORT_TABLE = "hour string, dau bigint, order_amount decimal(38,2), batch_id bigint, batch string, attempt string, day string"
 
 
 def read_reports(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -1,3 +1,5 @@
+import os
+
 from shoppulse.operators import changes, orders as O, sales as S
 from shoppulse.plans import commerce
 from tests.builders import entries, entry, order, provinces, write_tables
@@ -124,5 +126,21 @@ def test_scan_day_reads_one_partition(spark, tmp_path):
     sinks.write_batch(df, str(tmp_path / "t"), 0, ["d"])
     sinks.write_batch(df.where("v = 2").selectExpr("k", "3 AS v", "d"), str(tmp_path / "t"), 1, ["d"])
     got = sinks.scan_day(spark, str(tmp_path / "t"), "d", "2025-06-01", ["k"], ["v"],
-                         schema="k string, v int, batch string, d string")
+                         schema="k string, v int, batch string, attempt string, d string")
     assert [tuple(r) for r in got.collect()] == [("a", 3, "2025-06-01")]
+
+
+def test_batches_are_written_once_and_nothing_is_removed(spark, tmp_path):
+    from shoppulse.sources import sinks
+    path = str(tmp_path / "t")
+    df = spark.createDataFrame([("a", 1)], "k string, v int")
+    sinks.write_batch(df, path, 7)
+    sinks.write_batch(df.selectExpr("k", "v + 1 AS v"), path, 7)
+    attempts = os.listdir(os.path.join(path, "batch=7"))
+    assert len(attempts) == 1
+    # An attempt that never committed (no _SUCCESS marker) is left in place and superseded.
+    os.makedirs(os.path.join(path, "batch=8", "attempt=dead", "_temporary"))
+    sinks.write_batch(df.selectExpr("k", "5 AS v"), path, 8)
+    assert len(os.listdir(os.path.join(path, "batch=8"))) == 2
+    got = sinks.read_keyed(spark, path, ["k"], ["v"], schema="k string, v int, batch string, attempt string")
+    assert [tuple(r) for r in got.collect()] == [("a", 5)]
