@@ -75,8 +75,21 @@ def export_dau_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return dau.select(F.concat_ws("_", "mid", "log_date").alias("doc_id"), doc.alias("doc"))
 
 
-def write_documents(docs: DataFrame, path: str, batch_id: int | str = 0) -> None:
-    """Keyed document write: a rewrite of a batch replaces it; empty input writes nothing."""
+def write_documents(docs: DataFrame, path: str, version: int) -> None:
+    """Write documents as ``version``; an empty input writes nothing.
+
+    Readers keep the highest version of each ``doc_id``, so a later rewrite
+    replaces a document and a repeated write of one version changes nothing.
+    """
     if docs.isEmpty():
         return
-    sinks.write_batch(docs, path, batch_id)
+    sinks.write_batch(docs.withColumn("version", F.lit(version).cast("bigint")), path, version)
+
+
+DOCUMENT_TABLE = "doc_id string, doc string, version bigint, batch string, attempt string"
+
+
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The stored documents: the latest version of each ``doc_id``."""
+    return sinks.read_keyed(spark, path, ["doc_id"], ["version"], schema=DOCUMENT_TABLE).select(
+        "doc_id", "doc")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shoppulse import session
 from shoppulse.operators import orders, sales
 from shoppulse.plans import common
+from shoppulse.sources import sinks
 
 
 def ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +98,14 @@ def sale_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.sale_rows(spark, data_dir)
 
 
+def save_sale_details(spark: SparkSession, data_dir: str, table_dir: str, run_id: str) -> None:
+    """Write the sale rows to ``table_dir`` partitioned by ``dt`` as run ``run_id``.
+
+    Readers of the table keep one row per ``order_detail_id``.
+    """
+    sinks.write_batch(sale_details(spark, data_dir), table_dir, run_id, ["dt"])
+
+
 def sale_keyword_matches(spark: SparkSession, data_dir: str, date: str | None = None,
                          keyword: str = "") -> DataFrame:
     """Sale rows of ``date`` whose product name holds every keyword word."""

@@ -144,3 +144,28 @@ def test_batches_are_written_once_and_nothing_is_removed(spark, tmp_path):
     assert len(os.listdir(os.path.join(path, "batch=8"))) == 2
     got = sinks.read_keyed(spark, path, ["k"], ["v"], schema="k string, v int, batch string, attempt string")
     assert [tuple(r) for r in got.collect()] == [("a", 5)]
+
+
+def test_documents_rewrite_replaces_and_empty_writes_nothing(spark, tmp_path):
+    from shoppulse.plans import backfill
+    path = str(tmp_path / "docs")
+    docs = spark.createDataFrame([("m_2025-06-10", '{"a":1}'), ("m2_2025-06-10", '{"a":2}')],
+                                 "doc_id string, doc string")
+    backfill.write_documents(docs, path, 1)
+    newer = spark.createDataFrame([("m_2025-06-10", '{"a":9}')], "doc_id string, doc string")
+    backfill.write_documents(newer, path, 2)
+    backfill.write_documents(docs.where("false"), path, 3)
+    assert not os.path.exists(os.path.join(path, "batch=3"))
+    got = dict(map(tuple, backfill.read_documents(spark, path).collect()))
+    assert got == {"m_2025-06-10": '{"a":9}', "m2_2025-06-10": '{"a":2}'}
+
+
+def test_save_sale_details_by_day(spark, scratch_dir, tmp_path):
+    es = [entry(1, "order_info", "INSERT", [order("1", "7", "2025-06-10 07:00:00")]),
+          entry(2, "order_detail", "INSERT", [{"id": "d1", "order_id": "1", "sku_num": "2"}])]
+    path = write_tables(scratch_dir, change_entries=entries(spark, es), provinces=provinces(spark))
+    out = str(tmp_path / "sales")
+    commerce.save_sale_details(spark, path, out, "r1")
+    commerce.save_sale_details(spark, path, out, "r1")
+    assert os.listdir(os.path.join(out, "batch=r1", os.listdir(os.path.join(out, "batch=r1"))[0])) \
+        .count("dt=2025-06-10") == 1
