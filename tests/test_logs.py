@@ -1,6 +1,5 @@
 import json
 
-from pyspark.sql import functions as F
 
 from shoppulse.operators import logs as L
 from tests.builders import at, body, logs
