@@ -166,9 +166,16 @@ def attach_events(windows: DataFrame, events: DataFrame, window_ms: int = WINDOW
 def alert_windows(events: DataFrame, window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
                   min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
     """Every window meeting the rule (``candidate_windows`` over pruned panes)."""
-    panes = panes_near_enough_accounts(pane_profiles(events, slide_ms), window_ms, slide_ms,
-                                       min_accounts)
-    return candidate_windows(windows_from_panes(panes, window_ms, slide_ms), window_ms,
+    return alert_windows_from_panes(pane_profiles(events, slide_ms), window_ms, slide_ms,
+                                    min_accounts)
+
+
+def alert_windows_from_panes(panes: DataFrame, window_ms: int = WINDOW_MS,
+                             slide_ms: int = SLIDE_MS,
+                             min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
+    """``alert_windows`` from already aggregated pane profiles."""
+    kept = panes_near_enough_accounts(panes, window_ms, slide_ms, min_accounts)
+    return candidate_windows(windows_from_panes(kept, window_ms, slide_ms), window_ms,
                              min_accounts)
 
 
@@ -183,5 +190,13 @@ def coupon_alerts(events: DataFrame, window_ms: int = WINDOW_MS, slide_ms: int =
 def alert_summary(events: DataFrame, window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
                   min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
     """Stored alerts without the event list: ``alert_id, mid, uids, item_ids, ts``."""
-    return (throttle(alert_windows(events, window_ms, slide_ms, min_accounts))
+    return alert_summary_from_panes(pane_profiles(events, slide_ms), window_ms, slide_ms,
+                                    min_accounts)
+
+
+def alert_summary_from_panes(panes: DataFrame, window_ms: int = WINDOW_MS,
+                             slide_ms: int = SLIDE_MS,
+                             min_accounts: int = MIN_ACCOUNTS) -> DataFrame:
+    """``alert_summary`` from already aggregated pane profiles."""
+    return (throttle(alert_windows_from_panes(panes, window_ms, slide_ms, min_accounts))
             .select("alert_id", "mid", "uids", "item_ids", "ts"))

@@ -28,7 +28,7 @@ def coupon_abuse_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored alerts without their event lists (enough for summaries)."""
-    return alerts.alert_summary(common.event_table(spark, data_dir))
+    return alerts.alert_summary_from_panes(common.pane_table(spark, data_dir))
 
 
 def alerts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

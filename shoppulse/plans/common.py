@@ -43,6 +43,16 @@ def event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return session.cut_lineage(events(spark, data_dir), "events")
 
 
+def pane_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device and 5-second pane: coupon accounts and items, logs, clicks.
+
+    Materialised once in the shared folder: the alert summaries read it in
+    several branches and never need the individual events.
+    """
+    from shoppulse.operators import alerts
+    return session.cut_lineage(alerts.pane_profiles(events(spark, data_dir)), "panes")
+
+
 def change_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.change_rows(tables.change_entries(spark, data_dir))
 

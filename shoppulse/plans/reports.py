@@ -127,7 +127,7 @@ def daily_kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:
           .select("day", F.lit(None).cast("bigint").alias("dau"),
                   F.lit(None).cast("bigint").alias("new_devices"), "orders", "amount",
                   F.lit(None).cast("bigint").alias("alerts")))
-    al = (alerts.alert_summary(common.event_table(spark, data_dir))
+    al = (alerts.alert_summary_from_panes(common.pane_table(spark, data_dir))
           .groupBy(utc_date(F.col("ts")).alias("day")).agg(F.count("*").alias("alerts"))
           .select("day", F.lit(None).cast("bigint").alias("dau"),
                   F.lit(None).cast("bigint").alias("new_devices"),
