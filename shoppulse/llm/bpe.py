@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
-from shoppulse.llm.common import as_bytes
+from shoppulse.llm.common import as_bytes, slices
 
 #: Pieces that a task remembers before it starts anew.
-MEMORY = 800_000
+MEMORY = 200_000
 _WHITE = b" \t\n\r\x0b\x0c"
 
 
@@ -122,8 +122,8 @@ def encode_texts(documents: DataFrame, tokenizer: str) -> DataFrame:
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer)
-        for batch in batches:
-            ids, decoded = zip(*map(encoder.encode, as_bytes(batch.column(1)))) if batch.num_rows else ((), ())
+        for batch in slices(batches):
+            ids, decoded = zip(*map(encoder.encode, as_bytes(batch.column(1))))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
                  pa.array(decoded, pa.binary()).cast(pa.string())], names=["doc_id", "n_tokens", "ids", "decoded"])

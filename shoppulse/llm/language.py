@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from shoppulse.llm.common import bounded_sample
+from shoppulse.llm.common import bounded_sample, slices
 
 #: Letter trigrams are hashed to so many numbers.
 WIDTH = 1 << 16
@@ -147,7 +147,7 @@ def fit_languages(documents: DataFrame, max_fit_rows: int = MAX_FIT_ROWS, switch
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in slices(batches):
             for text, lang in zip(*(c.to_pylist() for c in batch.columns)):
                 if text is None:
                     continue
@@ -183,7 +183,7 @@ def predict_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())]))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = batch.column(1).to_pylist()
             found = [model.predict(x) for x in texts]
             mixed = [[dict(zip(("start", "end", "lang"), s)) for s in model.spans(x)] if 0 < p < 1 else None

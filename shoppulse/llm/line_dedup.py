@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from shoppulse import session
-from shoppulse.llm.common import ASCII_LOWER, WHITE, as_bytes
+from shoppulse.llm.common import ASCII_LOWER, WHITE, as_bytes, slices
 
 #: Shorter lines ("Yes.", "}") repeat by chance and are never dropped.
 MIN_CHARS = 10
@@ -39,7 +39,7 @@ def line_keys(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     white = WHITE.encode()
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             digests, ids, lines = [], [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1))):
                 for i, line in enumerate(text.translate(ASCII_LOWER).split(b"\n")):
@@ -143,7 +143,7 @@ def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
     @F.arrow_udf(schema)
     def apply(text: pa.Array, keep: pa.Array) -> pa.Array:
-        kept = [kept_lines(t, k) for t, k in zip(text.to_pylist(), keep.to_pylist())]
+        kept = [kept_lines(t.as_py(), k.as_py()) for t, k in zip(text, keep)]
         return pa.StructArray.from_arrays(
             [pa.array(["\n".join(x) for x, _ in kept], pa.string()), pa.array([n for _, n in kept], pa.int64()),
              pa.array([n - len(x) for x, n in kept], pa.int64())], names=["text", "n_lines", "n_dropped"])

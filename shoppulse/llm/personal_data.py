@@ -15,6 +15,8 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from shoppulse.llm.common import slices
+
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "iban", "local_phone")
 #: Spans of the kinds that context decides on need this score.
@@ -129,7 +131,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
                                 ("score", pa.float64())]))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [[s._asdict() for s in find_spans(x or "")] for x in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, spans)], names=["doc_id", "spans"])
 

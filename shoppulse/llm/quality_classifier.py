@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from shoppulse.llm.common import ASCII_LOWER, as_bytes, bounded_sample
+from shoppulse.llm.common import ASCII_LOWER, as_bytes, bounded_sample, slices
 
 #: Indicators are hashed to so many numbers.
 WIDTH = 1 << 18
@@ -133,7 +133,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_fit_rows: int = MAX
         .dropDuplicates(["doc_id"]), "doc_id", max_fit_rows)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             grams = [indicators(x or b"").tobytes() for x in as_bytes(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(grams, pa.binary()), batch.column(2)],
                                              names=["doc_id", "grams", "quality"])
@@ -167,7 +167,7 @@ def score_quality(documents: DataFrame, model: QualityModel, threshold: float =
 
     @F.arrow_udf("double")
     def score(text: pa.Array) -> pa.Array:
-        return pa.array([model.score(indicators(x or b"")) for x in as_bytes(text)], pa.float64())
+        return pa.array([model.score(indicators(x.as_py() or b"")) for x in text.cast(pa.binary())], pa.float64())
 
     return (documents.select(*[F.col(f"`{c}`") for c in rest], score(F.col("text").cast("string")).alias("score"))
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))

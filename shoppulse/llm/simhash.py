@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from shoppulse import session
-from shoppulse.llm.common import ASCII_LOWER, as_bytes
+from shoppulse.llm.common import ASCII_LOWER, as_bytes, slices
 from shoppulse.llm.components import connected_components
 
 SEED = 42
@@ -55,7 +55,7 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
     """``doc_id, fingerprint`` (long, its 64 bits) of every row; null texts count as empty."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             prints = np.array([fingerprint(x or b"", shingle_words) for x in as_bytes(batch.column(1))], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))],
                                              names=["doc_id", "fingerprint"])

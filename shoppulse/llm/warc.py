@@ -19,6 +19,8 @@ from urllib.parse import urljoin
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from shoppulse.llm.common import slices
+
 CRLF = "\r\n"
 #: HTTP headers that the metadata record repeats.
 SOURCE_HEADERS = ("content-type", "content-length", "content-language", "last-modified", "etag", "server", "location")
@@ -110,7 +112,7 @@ def derive_records(responses: DataFrame) -> DataFrame:
     records.  Bytes that are not valid in the page's character set are replaced.
     """
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 64):
             rows = []
             for response_id, url, date, block in zip(*(c.to_pylist() for c in batch.columns)):
                 status, headers, body = split_response(block or b"")
