@@ -1,13 +1,13 @@
 """App-log collection: parse, stamp, route and quarantine.
 
-A log body is parsed once into a struct with an explicit schema.  A body that
-is not a JSON object lands in the corrupt-record column; the device id is kept
-as a variant so that only JSON text counts as a device id.
+A log body is parsed once into a struct with an explicit schema, which is null
+if the body is not exactly one JSON object.  The device id is kept as a variant
+so that only JSON text counts as a device id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from shoppulse import schemas
 from shoppulse.functions import epoch_millis, utc_date, utc_hour
@@ -20,15 +20,15 @@ BAD_JSON = "bad_json"
 NO_MID = "no_mid"
 
 
-def _parsed(text_col: str) -> Column:
-    """The body parsed with the explicit log schema (corrupt text kept aside).
+def _with_parsed(df: DataFrame, text_col: str) -> DataFrame:
+    """Add ``j``, the text parsed with the explicit log schema.
 
-    Filters on parsed fields are pushed next to the parse; whole-stage code
-    generation evaluates the shared parse once per row (measured faster than
-    fencing the parse off behind a generator).
+    The text is read as the only element of an array.  Unlike a parse of the
+    text itself, this refuses blank texts and anything after the closing brace.
     """
-    return F.from_json(text_col, schemas.LOG_BODY,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT})
+    body = F.from_json(F.concat(F.lit("["), F.col(text_col), F.lit("]")),
+                       T.ArrayType(schemas.LOG_BODY), {"allowSingleQuotes": "false"})
+    return df.withColumn("_bodies", body).withColumn("j", F.expr("if(size(_bodies) = 1, _bodies[0], null)")).drop("_bodies")
 
 
 def parse_logs(logs: DataFrame) -> DataFrame:
@@ -37,15 +37,13 @@ def parse_logs(logs: DataFrame) -> DataFrame:
     The receive time is the log's official time; a client ``ts`` inside the
     body is never used.
     """
-    return (logs
-            .withColumn("ts", epoch_millis(F.col("received_at")))
-            .withColumn("log_date", utc_date(F.col("ts")))
-            .withColumn("j", _parsed("body")))
+    return _with_parsed(
+        logs.withColumn("ts", epoch_millis(F.col("received_at"))).withColumn("log_date", utc_date(F.col("ts"))), "body")
 
 
 def is_object() -> Column:
     """True when the body is a JSON object."""
-    return F.col("body").isNotNull() & F.col(f"j.{schemas.CORRUPT}").isNull()
+    return F.col("j").isNotNull()
 
 
 def mid_text() -> Column:
@@ -74,7 +72,7 @@ def stamped_value() -> Column:
     top-level ``ts`` (nearly all) gets ``"ts":<ms>`` appended as text, so its
     bytes stay as sent; a body with one is rebuilt from its parsed map with
     the key replaced.  A body whose keys repeat cannot be a map; it keeps its
-    text and gets the receive time as a leading ``ts`` key instead.
+    text, and the appended ``ts`` is the one that readers take, the last.
     """
     ms = F.col("ts").cast("string")
     open_part = F.regexp_replace(F.col("body"), "\\}\\s*$", "")
@@ -84,14 +82,10 @@ def stamped_value() -> Column:
     rebuilt = F.to_json(F.map_concat(
         F.map_filter(as_map, lambda k, _: k != "ts"),
         F.create_map(F.lit("ts"), F.col("ts").cast("variant"))))
-    trimmed = F.trim(F.col("body"))
-    leading = F.concat(F.lit('{"ts":'), ms,
-                       F.when(trimmed == "{}", F.lit("")).otherwise(F.lit(",")),
-                       F.substring(trimmed, 2, F.lit(1 << 30)))
     return (F.when(~is_object(), F.lit(None).cast("string"))
             .when(F.col("j.ts").isNull(), appended)
             .when(as_map.isNotNull(), rebuilt)
-            .otherwise(leading))
+            .otherwise(appended))
 
 
 def route_logs(logs: DataFrame, with_value: bool = True) -> DataFrame:
@@ -158,8 +152,7 @@ def parse_routed(messages: DataFrame) -> DataFrame:
     The stamped ``ts`` in the value is the receive time, so the same typed
     startup and event columns come out as from the raw table.
     """
-    return (messages
-            .withColumn("j", _parsed("value"))
+    return (_with_parsed(messages, "value")
             .withColumn("ts", F.variant_get(F.col("j.ts"), "$", "bigint"))
             .withColumn("log_date", utc_date(F.col("ts")))
             .withColumnRenamed("value", "body"))

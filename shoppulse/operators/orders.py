@@ -104,18 +104,20 @@ def buyer_first_orders(orders: DataFrame) -> DataFrame:
                     F.col("f.create_time").alias("first_create_time"), "orders"))
 
 
-def flag_first_orders(orders: DataFrame) -> DataFrame:
+def flag_first_orders(orders: DataFrame, *more: str) -> DataFrame:
     """``id, user_id, create_time, is_first_order``: yes for each buyer's first order.
 
+    ``more`` names further columns of ``orders`` to carry along.
+
     The flag is a join on ``(user_id, id)``, a unique key of the orders, so no
     buyer's orders are ever gathered in one task.
     """
     firsts = (buyer_first_orders(orders)
               .select("user_id", F.col("first_order_id").alias("id"),
                       F.lit(True).alias("_first")))
-    return (orders.select("id", "user_id", "create_time")
+    return (orders.select("id", "user_id", "create_time", *more)
             .join(firsts, ["user_id", "id"], "left")
-            .select("id", "user_id", "create_time",
+            .select("id", "user_id", "create_time", *more,
                     F.when(F.col("user_id").isNull(), F.lit(None).cast("string"))
                     .when(F.col("_first"), F.lit("yes")).otherwise(F.lit("no"))
                     .alias("is_first_order")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from shoppulse import schemas, session
@@ -39,8 +41,8 @@ def merge_dau(rows: DataFrame, table_dir: str, batch_name: str) -> None:
     """Merge DAU rows into the keyed DAU table as batch ``batch_name``.
 
     Readers keep, per ``(log_date, mid)``, the earliest ``(ts, log_id)`` over
-    all batches, so rows outside the range stay and a repeated run (same
-    batch name) changes nothing.
+    all batches, so rows outside the range stay and repeated rows change
+    nothing.  A batch name is written once.
     """
     sinks.write_batch(rows.select(*schemas.DAU_COLUMNS, "log_id"), table_dir, batch_name,
                       ["log_date"])
@@ -64,7 +66,7 @@ def backfill_dau(spark: SparkSession, data_dir: str, start_date: str | None = No
         collection.archive_logs(spark, data_dir, archive_dir, start_date, end_date)
     rows = dau_from_archive(spark, archive_dir, start_date, end_date)
     if table_dir is not None:
-        merge_dau(rows, table_dir, f"backfill-{start_date}-{end_date}")
+        merge_dau(rows, table_dir, f"backfill-{start_date}-{end_date}-{uuid.uuid4().hex}")
     return rows.select(*schemas.DAU_COLUMNS)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shoppulse import session
 from shoppulse.operators import orders, sales
 from shoppulse.plans import common
+from shoppulse.sources import tables
 from shoppulse.sources import sinks
 
 
@@ -38,11 +39,9 @@ def mark_known_buyers(spark: SparkSession, data_dir: str, date: str | None = Non
 
 def new_buyer_revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per creation date: first and repeat orders and their amounts."""
-    o = common.order_table(spark, data_dir)
-    flags = orders.flag_first_orders(o).select("id", F.col("is_first_order").alias("flag"))
-    flagged = o.select("id", "create_date", "total_amount").join(flags, "id").where(
-        F.col("flag").isNotNull())
-    first = F.col("flag") == "yes"
+    flagged = orders.flag_first_orders(common.order_table(spark, data_dir), "create_date", "total_amount").where(
+        F.col("is_first_order").isNotNull())
+    first = F.col("is_first_order") == "yes"
     zero = F.lit(0).cast("decimal(38,2)")
     return (flagged.groupBy("create_date")
             .agg(F.count_if(first).alias("first_orders"),
@@ -68,7 +67,7 @@ def order_revenue_by_province_day(spark: SparkSession, data_dir: str) -> DataFra
            .groupBy("create_date", "province_id")
            .agg(F.count("*").alias("orders"),
                 F.sum("total_amount").cast("decimal(38,2)").alias("amount")))
-    names = common.province_table(spark, data_dir).select(
+    names = tables.provinces(spark, data_dir).select(
         F.col("province_id").cast("string").alias("province_id"),
         F.col("name").alias("province_name"))
     return (per.join(names, "province_id", "left")
@@ -135,7 +134,7 @@ def province_sales_map(spark: SparkSession, data_dir: str, date: str | None = No
     """Units sold per province on ``date`` with a colour band."""
     date = session.report_date(spark, data_dir, date)
     return sales.province_volume(common.sale_rows(spark, data_dir),
-                                 common.province_table(spark, data_dir), date)
+                                 tables.provinces(spark, data_dir), date)
 
 
 def user_sku_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,21 +67,6 @@ def sale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.sale_details(lines, sales.latest_users(rows))
 
 
-PROVINCE_LIMIT = 10_000
-
-
-def province_table(spark: SparkSession, data_dir: str, max_rows: int = PROVINCE_LIMIT) -> DataFrame:
-    """The province dimension, broadcast after a size check.
-
-    Beyond ``max_rows`` it is an error: the reports that spread provinces
-    over days rely on the dimension staying small.
-    """
-    df = tables.provinces(spark, data_dir)
-    if df.limit(max_rows + 1).count() > max_rows:
-        raise ValueError(f"the province dimension holds more than {max_rows} rows")
-    return F.broadcast(df)
-
-
 def hours(spark: SparkSession) -> DataFrame:
     """The 24 hour texts ``00``..``23``."""
     return spark.range(24).select(F.lpad(F.col("id").cast("string"), 2, "0").alias("hour"))

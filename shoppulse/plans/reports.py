@@ -8,6 +8,7 @@ from shoppulse import session
 from shoppulse.functions import utc_date
 from shoppulse.operators import activity, alerts
 from shoppulse.plans import common
+from shoppulse.sources import tables
 
 # Display names of the three headline figures, in dashboard order:
 # daily active devices, new devices, order amount.
@@ -152,14 +153,9 @@ def province_activity_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     ord_per = (o.groupBy(F.col("create_date").alias("day"), F.col("province_id").alias("pid"))
                .agg(F.count("*").alias("orders"), F.sum("total_amount").alias("amount")))
     days = dau_per.select("day").unionByName(ord_per.select("day")).distinct()
-    # The province dimension is small and its size is checked, so it reaches
-    # every day row as one scalar array; the days stay distributed.
-    province_list = (common.province_table(spark, data_dir)
-                     .select(F.collect_list(F.struct("province_id", "name", "slug")))
-                     .scalar())
-    grid = (days.select("day", F.explode(province_list).alias("p"))
-            .selectExpr("day", "p.province_id AS province_id", "p.name AS name",
-                        "p.slug AS slug", "CAST(p.province_id AS STRING) AS pid"))
+    # The report has a row for every day and province, active or not.
+    grid = days.crossJoin(tables.provinces(spark, data_dir).selectExpr(
+        "province_id", "name", "slug", "CAST(province_id AS STRING) AS pid"))
     zero = F.lit(0).cast("decimal(38,2)")
     return (grid.join(dau_per, ["day", "slug"], "left")
             .join(ord_per, ["day", "pid"], "left")

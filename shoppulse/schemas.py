@@ -31,7 +31,6 @@ PROVINCES = T.StructType([
     T.StructField("iso_code", T.StringType()),
 ])
 
-CORRUPT = "_corrupt_record"
 
 # Fields the jobs read from a log body.  ``mid`` stays a variant so that a
 # device id sent as a JSON number or object can be told apart from text;
@@ -51,7 +50,6 @@ LOG_BODY = T.StructType([
     T.StructField("npgid", T.StringType()),
     T.StructField("itemid", T.StringType()),
     T.StructField("ts", T.VariantType()),
-    T.StructField(CORRUPT, T.StringType()),
 ])
 
 # A routed message as published to a topic or archived as a JSON line.

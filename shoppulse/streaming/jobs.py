@@ -8,6 +8,7 @@ resulting keyed tables, one row per key.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,14 +17,13 @@ from shoppulse import schemas
 from shoppulse.functions import (
     create_date_part, create_hour_part, epoch_millis, utc_date, utc_hour)
 from shoppulse.operators import alerts, changes, logs, orders, sales
+from shoppulse.operators.keyed import first_per_key
 from shoppulse.sources import sinks, streams
 
 EVERY = "5 seconds"
 
-# Delivery positions (log ids, change seqs) are turned into pseudo-times of
-# one millisecond per position so that a watermark can bound de-duplication
-# state by "how far back in delivery order a copy may appear".
-DEDUP_HORIZON = "1000 seconds"
+# Published keys are stored by ranges of so many delivery positions (log ids, change seqs).
+KEY_RANGE = 1_000_000
 
 
 def _writer(df: DataFrame, name: str, checkpoint_dir: str, every: str | None,
@@ -33,18 +33,51 @@ def _writer(df: DataFrame, name: str, checkpoint_dir: str, every: str | None,
     return w.trigger(processingTime=every) if every else w.trigger(availableNow=True)
 
 
-def _delivery_time(col: str):
-    return F.timestamp_millis(F.col(col))
+def _named(write, name: str, checkpoint_dir: str):
+    """``write(batch, batch_name)`` as the writer of a job's micro-batches.
+
+    Batch numbers begin at 0 again with a new checkpoint.  The name therefore
+    starts with the id that Spark keeps in the checkpoint, so that a replayed
+    batch is recognised and another run's batch is not mistaken for it.
+    """
+    run: list[str] = []
+
+    def write_named(batch: DataFrame, batch_id: int) -> None:
+        if not run:
+            metadata = os.path.join(checkpoint_dir, name, "metadata")
+            run.append(batch.sparkSession.read.schema("id string").json(metadata).first()["id"])
+        write(batch, f"{run[0]}-{batch_id}")
+    return write_named
+
+
+def _unpublished(batch: DataFrame, keys_dir: str, position: str, key: list[str]) -> DataFrame:
+    """Rows of a micro-batch whose ``key`` no earlier batch has published, each once.
+
+    Only the stored ranges of delivery positions that the batch touches are
+    read, so an entry may arrive any time late.  Call ``_publish_keys`` after
+    everything else of the batch is written.
+    """
+    spark = batch.sparkSession
+    fresh = batch.dropDuplicates(key).withColumn("key_range", F.expr(f"{position} div {KEY_RANGE}"))
+    if not sinks.table_exists(spark, keys_dir):
+        return fresh
+    touched = [r[0] for r in fresh.select("key_range").distinct().collect()]
+    stored = fresh.select(*key, "key_range").schema
+    seen = spark.read.schema(stored).parquet(keys_dir).where(F.col("key_range").isin(touched)).select(*key)
+    return fresh.join(seen, key, "left_anti")
+
+
+def _publish_keys(fresh: DataFrame, keys_dir: str, key: list[str], batch_name: str) -> None:
+    sinks.write_batch(fresh.select(*key, "key_range"), keys_dir, batch_name, ["key_range"])
 
 
 # -- app logs -------------------------------------------------------------
 
 def start_log_routing(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
-                      every: str | None = EVERY, max_files: int | None = None,
-                      horizon: str = DEDUP_HORIZON) -> StreamingQuery:
+                      every: str | None = EVERY, max_files: int | None = None) -> StreamingQuery:
     """Stamp, archive and route app logs continuously.
 
-    Copies of a log id are dropped within ``horizon`` delivery positions.
+    Copies of a log id are dropped, however late they arrive.
     Each micro-batch writes its routed logs to ``topics`` (by topic), its
     archive lines to ``archive`` (by log date) and rejected bodies to
     ``rejects``, each under its own batch folder.
@@ -53,27 +86,27 @@ def start_log_routing(spark: SparkSession, source: str, out_dir: str, checkpoint
     routed = (logs.parse_logs(raw)
               .select("log_id", "received_at", "body", logs.topic().alias("topic"), "log_date",
                       logs.stamped_value().alias("value"),
-                      logs.reject_reason().alias("reason"))
-              .withColumn("pos", _delivery_time("log_id"))
-              .withWatermark("pos", horizon)
-              .dropDuplicatesWithinWatermark(["log_id"]))
+                      logs.reject_reason().alias("reason")))
+    keys_dir = os.path.join(out_dir, "keys")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def write(batch: DataFrame, batch_name: str) -> None:
+        batch = _unpublished(batch, keys_dir, "log_id", ["log_id"]).persist()
         ok = batch.where(F.col("topic") != logs.REJECTED)
         sinks.write_json_batch(ok.select("log_id", "value", "log_date", "topic"),
-                               os.path.join(out_dir, "topics"), batch_id, ["topic"])
+                               os.path.join(out_dir, "topics"), batch_name, ["topic"])
         sinks.write_json_batch(ok.select("log_id", "topic", "value", "log_date"),
-                               os.path.join(out_dir, "archive"), batch_id, ["log_date"])
+                               os.path.join(out_dir, "archive"), batch_name, ["log_date"])
         sinks.write_batch(batch.where(F.col("reason").isNotNull())
                           .select("log_id", "received_at", "reason", "body"),
-                          os.path.join(out_dir, "rejects"), batch_id)
+                          os.path.join(out_dir, "rejects"), batch_name)
         sinks.write_batch(batch.where(F.col("topic") == logs.REJECTED)
                           .select("log_id", "log_date", "body"),
-                          os.path.join(out_dir, "rejected_bodies"), batch_id)
+                          os.path.join(out_dir, "rejected_bodies"), batch_name)
+        _publish_keys(batch, keys_dir, ["log_id"], batch_name)
         batch.unpersist()
 
-    return _writer(routed, "log_routing", checkpoint_dir, every).foreachBatch(write).start()
+    return (_writer(routed, "log_routing", checkpoint_dir, every)
+            .foreachBatch(_named(write, "log_routing", checkpoint_dir)).start())
 
 
 def read_routed(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -114,11 +147,11 @@ def start_daily_active_devices(spark: SparkSession, source: str, table_dir: str,
         utc_hour(F.col("r.ts")).alias("log_hour"),
         F.col("r.ts").alias("ts"), F.col("r.log_id").alias("log_id"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, table_dir, batch_id, ["log_date"])
+    def write(batch: DataFrame, batch_name: str) -> None:
+        sinks.write_batch(batch, table_dir, batch_name, ["log_date"])
 
     return (_writer(rows, "daily_active_devices", checkpoint_dir, every, mode="update")
-            .foreachBatch(write).start())
+            .foreachBatch(_named(write, "daily_active_devices", checkpoint_dir)).start())
 
 
 DAU_TABLE = ("mid string, uid string, appid string, area string, os string, ch string, "
@@ -178,11 +211,14 @@ def start_coupon_alerts(spark: SparkSession, source: str, table_dir: str, checkp
                      F.transform(F.array_sort("es"), lambda e: e["evid"]).alias("events"),
                      ts.alias("ts")))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_name: str) -> None:
+        batch = batch.persist()
         if not batch.isEmpty():
-            sinks.write_batch(batch, table_dir, batch_id)
+            sinks.write_batch(batch, table_dir, batch_name)
+        batch.unpersist()
 
-    return _writer(found, "coupon_alerts", checkpoint_dir, every).foreachBatch(write).start()
+    return (_writer(found, "coupon_alerts", checkpoint_dir, every)
+            .foreachBatch(_named(write, "coupon_alerts", checkpoint_dir)).start())
 
 
 def read_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -202,29 +238,28 @@ def _change_rows(spark: SparkSession, source: str, max_files: int | None) -> Dat
 
 
 def start_change_routing(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
-                         every: str | None = EVERY, max_files: int | None = None,
-                         horizon: str = DEDUP_HORIZON) -> StreamingQuery:
+                         every: str | None = EVERY, max_files: int | None = None) -> StreamingQuery:
     """Filter and flatten change entries into order, order-detail and user messages.
 
-    Redelivered entries are dropped within ``horizon`` log positions.  Each
+    Redelivered entries are dropped, however late they arrive.  Each
     batch publishes its messages under ``topics`` (by topic) and quarantines
     after-images that repeat a column name under ``quarantine``.
     """
-    rows = (_change_rows(spark, source, max_files)
-            .withColumn("pos_time", _delivery_time("seq"))
-            .withWatermark("pos_time", horizon)
-            .dropDuplicatesWithinWatermark(["seq", "pos"]))
+    rows = _change_rows(spark, source, max_files)
+    keys_dir = os.path.join(out_dir, "keys")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def write(batch: DataFrame, batch_name: str) -> None:
+        batch = _unpublished(batch, keys_dir, "seq", ["seq", "pos"]).persist()
         msgs = (batch.where(~F.col("repeated"))
                 .select("seq", "pos", "topic", F.to_json("m").alias("value")))
-        sinks.write_json_batch(msgs, os.path.join(out_dir, "topics"), batch_id, ["topic"])
+        sinks.write_json_batch(msgs, os.path.join(out_dir, "topics"), batch_name, ["topic"])
         sinks.write_batch(batch.where(F.col("repeated")).select("seq", "pos", "topic", "after"),
-                          os.path.join(out_dir, "quarantine"), batch_id)
+                          os.path.join(out_dir, "quarantine"), batch_name)
+        _publish_keys(batch, keys_dir, ["seq", "pos"], batch_name)
         batch.unpersist()
 
-    return _writer(rows, "change_routing", checkpoint_dir, every).foreachBatch(write).start()
+    return (_writer(rows, "change_routing", checkpoint_dir, every)
+            .foreachBatch(_named(write, "change_routing", checkpoint_dir)).start())
 
 
 def read_messages(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -245,16 +280,17 @@ def start_order_ingest(spark: SparkSession, source: str, out_dir: str, checkpoin
     """
     rows = _change_rows(spark, source, max_files)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_name: str) -> None:
         batch = batch.persist()
         fields = orders.accepted_order_fields(batch)
         table = orders.shape_orders(fields).join(
             fields.select("id", "seq", "pos"), "id")
-        sinks.write_batch(table, os.path.join(out_dir, "orders"), batch_id, ["create_date"])
-        sinks.write_batch(orders.order_rejects(batch), os.path.join(out_dir, "rejects"), batch_id)
+        sinks.write_batch(table, os.path.join(out_dir, "orders"), batch_name, ["create_date"])
+        sinks.write_batch(orders.order_rejects(batch), os.path.join(out_dir, "rejects"), batch_name)
         batch.unpersist()
 
-    return _writer(rows, "order_ingest", checkpoint_dir, every).foreachBatch(write).start()
+    return (_writer(rows, "order_ingest", checkpoint_dir, every)
+            .foreachBatch(_named(write, "order_ingest", checkpoint_dir)).start())
 
 
 ORDER_TABLE = ", ".join(
@@ -279,11 +315,12 @@ def start_user_upserts(spark: SparkSession, source: str, table_dir: str, checkpo
     """Keep the current-user table: a stored user is replaced only by a larger (seq, pos)."""
     rows = _change_rows(spark, source, max_files)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_name: str) -> None:
         users = sales.latest_users_with_position(batch)
-        sinks.write_batch(users, table_dir, batch_id)
+        sinks.write_batch(users, table_dir, batch_name)
 
-    return _writer(rows, "user_upserts", checkpoint_dir, every).foreachBatch(write).start()
+    return (_writer(rows, "user_upserts", checkpoint_dir, every)
+            .foreachBatch(_named(write, "user_upserts", checkpoint_dir)).start())
 
 
 USER_TABLE = ("id string, login_name string, user_gender string, user_age int, "
@@ -303,25 +340,26 @@ def start_first_orders(spark: SparkSession, orders_dir: str, table_dir: str,
     The source is the order table written by ``start_order_ingest``.  Each
     batch recomputes the buyers it touches from the whole order table (an
     order id can be re-delivered or superseded), and writes them as a batch;
-    the reader keeps the latest batch per buyer.
+    the reader keeps the one written last per buyer.
     """
     source = streams.read_files(spark, os.path.join(orders_dir, "orders"), ORDER_TABLE)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_name: str) -> None:
         touched = batch.where(F.col("user_id").isNotNull()).select("user_id").distinct()
         current = read_orders(spark, orders_dir).join(touched, "user_id", "left_semi")
-        buyers = orders.buyer_first_orders(current).withColumn("batch_id", F.lit(batch_id))
-        sinks.write_batch(buyers, table_dir, batch_id)
+        buyers = orders.buyer_first_orders(current).withColumn("written_at", F.lit(time.time_ns() // 1000))
+        sinks.write_batch(buyers, table_dir, batch_name)
 
-    return (_writer(source, "first_orders", checkpoint_dir, every).foreachBatch(write).start())
+    return (_writer(source, "first_orders", checkpoint_dir, every)
+            .foreachBatch(_named(write, "first_orders", checkpoint_dir)).start())
 
 
 BUYER_TABLE = ("user_id string, first_order_id string, first_create_time string, "
-               "orders bigint, batch_id bigint, batch string, attempt string")
+               "orders bigint, written_at bigint, batch string, attempt string")
 
 
 def read_buyers(spark: SparkSession, table_dir: str) -> DataFrame:
-    return (sinks.read_keyed(spark, table_dir, ["user_id"], ["batch_id"], schema=BUYER_TABLE)
+    return (sinks.read_keyed(spark, table_dir, ["user_id"], ["written_at"], schema=BUYER_TABLE)
             .select("user_id", "first_order_id", "first_create_time", "orders"))
 
 
@@ -365,10 +403,11 @@ def start_order_lines(spark: SparkSession, source: str, table_dir: str, checkpoi
         create_hour_part(F.col("create_time")).alias("create_hour"),
         "d_seq", "d_pos", "o_seq", "o_pos")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, table_dir, batch_id)
+    def write(batch: DataFrame, batch_name: str) -> None:
+        sinks.write_batch(batch, table_dir, batch_name)
 
-    return _writer(rows, "order_lines", checkpoint_dir, every).foreachBatch(write).start()
+    return (_writer(rows, "order_lines", checkpoint_dir, every)
+            .foreachBatch(_named(write, "order_lines", checkpoint_dir)).start())
 
 
 LINE_TABLE = ("order_detail_id string, order_id string, sku_id string, sku_name string, "
@@ -394,14 +433,17 @@ def start_sale_details(spark: SparkSession, lines_dir: str, users_dir: str, tabl
     """
     source = streams.read_files(spark, lines_dir, LINE_TABLE)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_name: str) -> None:
+        # One version of a line per batch: rows are joined back to their positions by line.
+        batch = first_per_key(batch, ["order_detail_id"], ["d_seq", "d_pos", "o_seq", "o_pos"], "max")
         users = read_users(spark, users_dir)
         rows = sales.sale_details(batch.select(*schemas.ORDER_LINE_COLUMNS, "d_seq", "d_pos",
                                                "o_seq", "o_pos"), users)
         keys = batch.select("order_detail_id", "d_seq", "d_pos", "o_seq", "o_pos")
-        sinks.write_batch(rows.join(keys, "order_detail_id"), table_dir, batch_id, ["dt"])
+        sinks.write_batch(rows.join(keys, "order_detail_id"), table_dir, batch_name, ["dt"])
 
-    return _writer(source, "sale_details", checkpoint_dir, every).foreachBatch(write).start()
+    return (_writer(source, "sale_details", checkpoint_dir, every)
+            .foreachBatch(_named(write, "sale_details", checkpoint_dir)).start())
 
 
 SALE_TABLE = ("order_detail_id string, order_id string, user_id string, sku_id string, "
@@ -430,12 +472,13 @@ def start_realtime_reports(spark: SparkSession, dau_dir: str, orders_dir: str, t
         F.col("create_date").alias("day"))
     days = dau_days.unionByName(order_days)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_name: str) -> None:
         touched = batch.distinct()
         sinks.write_batch(hourly_report(spark, dau_dir, orders_dir, touched)
-                          .withColumn("batch_id", F.lit(batch_id)), table_dir, batch_id, ["day"])
+                          .withColumn("written_at", F.lit(time.time_ns() // 1000)), table_dir, batch_name, ["day"])
 
-    return _writer(days, "realtime_reports", checkpoint_dir, every).foreachBatch(write).start()
+    return (_writer(days, "realtime_reports", checkpoint_dir, every)
+            .foreachBatch(_named(write, "realtime_reports", checkpoint_dir)).start())
 
 
 def hourly_report(spark: SparkSession, dau_dir: str, orders_dir: str,
@@ -457,9 +500,9 @@ def hourly_report(spark: SparkSession, dau_dir: str, orders_dir: str,
                     .alias("order_amount")))
 
 
-REPORT_TABLE = "hour string, dau bigint, order_amount decimal(38,2), batch_id bigint, batch string, attempt string, day string"
+REPORT_TABLE = "hour string, dau bigint, order_amount decimal(38,2), written_at bigint, batch string, attempt string, day string"
 
 
 def read_reports(spark: SparkSession, table_dir: str) -> DataFrame:
-    return (sinks.read_keyed(spark, table_dir, ["day", "hour"], ["batch_id"], schema=REPORT_TABLE)
+    return (sinks.read_keyed(spark, table_dir, ["day", "hour"], ["written_at"], schema=REPORT_TABLE)
             .select("day", "hour", "dau", "order_amount"))

@@ -82,3 +82,12 @@ def test_stamp_keeps_bytes_and_replaces_client_time(spark):
     assert got[1] == '{"a": 1.50, "b":[1,{"c":null}],"ts":%d}' % ms
     assert got[2] == '{"ts":%d}' % ms
     assert json.loads(got[3]) == {"z": {"ts": 1}, "ts": ms}
+
+
+def test_only_single_json_objects_are_accepted(spark):
+    bad = ["", "  ", "{'type':'startup'}", '{"mid":"m"} x', '{"mid":"m"} {"mid":"n"}', '{"mid":"m"},{"mid":"n"}', "[1]", "null", "5"]
+    good = ['{"mid":"m"}', ' {"mid":"} x"} ', "{}", '{"mid":"m","mid":"n","ts":5}']
+    rows = L.collect_logs(logs(spark, [(i, at(i), text) for i, text in enumerate(bad + good)])).orderBy("log_id").collect()
+    assert [r.topic for r in rows] == ["rejected"] * len(bad) + ["event"] * len(good)
+    assert [json.loads(r.value)["ts"] for r in rows[len(bad):]] == [
+        int(at(i).timestamp() * 1000) for i in range(len(bad), len(rows))]

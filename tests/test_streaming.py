@@ -106,3 +106,30 @@ def test_log_routing_copies_in_two_batches(spark, tmp_path):
     assert got == [(1, "startup"), (2, "rejected"), (3, "event")]
     archive = os.path.join(out, "archive")
     assert any(d.startswith("batch=") for d in os.listdir(archive))
+
+
+def test_new_checkpoint_adds_its_rows(spark, tmp_path):
+    out = str(tmp_path / "out")
+    for run_no, user in enumerate(("5", "6")):
+        src, ck = str(tmp_path / f"src{run_no}"), str(tmp_path / f"ck{run_no}")
+        land(entries(spark, [entry(run_no, "user_info", "INSERT", [{"id": user}])]), src)
+        run(jobs.start_user_upserts(spark, src, out, ck, every=None))
+    assert sorted(r.id for r in jobs.read_users(spark, out).collect()) == ["5", "6"]
+
+
+def test_very_late_entry_is_published_once(spark, tmp_path):
+    src, out, ck = (str(tmp_path / p) for p in ("src", "out", "ck"))
+    late = entry(7, "user_info", "INSERT", [{"id": "1"}], exec_time=at(0))
+    for e in (entry(5_000_000, "user_info", "INSERT", [{"id": "2"}], exec_time=at(1)), late, late):
+        land(entries(spark, [e]), src)
+    run(jobs.start_change_routing(spark, src, out, ck, every=None, max_files=1))
+    assert sorted(r.seq for r in jobs.read_messages(spark, out).collect()) == [7, 5_000_000]
+
+
+def test_newest_line_of_a_batch_wins(spark, tmp_path):
+    lines, users, out, ck = (str(tmp_path / p) for p in ("lines", "users", "out", "ck"))
+    row = {"order_detail_id": "d1", "order_id": "o1", "user_id": "1", "create_date": "2025-06-10", "o_seq": 1, "o_pos": 1, "d_pos": 1}
+    versions = spark.createDataFrame([row | {"d_seq": 9, "sku_name": "new"}, row | {"d_seq": 2, "sku_name": "old"}], jobs.LINE_TABLE)
+    land(versions.drop("batch", "attempt"), os.path.join(lines, "batch=a", "attempt=b"))
+    run(jobs.start_sale_details(spark, lines, users, out, ck, every=None))
+    assert [r.sku_name for r in jobs.read_sale_details(spark, out).collect()] == ["new"]
