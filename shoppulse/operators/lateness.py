@@ -16,8 +16,11 @@ CHUNK_SIZE = 1 << 20
 
 
 def running_lateness(df: DataFrame, position: str, time_ms: str,
-                     chunk_size: int = CHUNK_SIZE) -> DataFrame:
-    """Add ``lateness`` (ms) to rows with distinct ``position`` values."""
+                     chunk_size: int = CHUNK_SIZE, latest_before: int | None = None) -> DataFrame:
+    """Add ``lateness`` (ms) to rows with distinct ``position`` values.
+
+    ``latest_before`` is the largest time among records delivered before all of ``df``.
+    """
     chunked = df.withColumn("_chunk", F.floor(F.col(position) / F.lit(chunk_size)))
     chunk_max = chunked.groupBy("_chunk").agg(F.max(time_ms).alias("_cmax"))
     # One row per range of positions: small enough for an unpartitioned window.
@@ -26,7 +29,8 @@ def running_lateness(df: DataFrame, position: str, time_ms: str,
             Window.unboundedPreceding, -1)).alias("_prior_chunks"))
     inside = Window.partitionBy("_chunk").orderBy(position).rangeBetween(
         Window.unboundedPreceding, -1)
-    prior = F.greatest(F.col("_prior_chunks"), F.max(time_ms).over(inside))
+    prior = F.greatest(F.col("_prior_chunks"), F.max(time_ms).over(inside),
+                       F.lit(latest_before).cast("bigint"))
     late = F.greatest(F.coalesce(prior - F.col(time_ms), F.lit(0)), F.lit(0))
     return (chunked.join(before, "_chunk", "left")
             .withColumn("lateness", late.cast("bigint"))

@@ -69,6 +69,19 @@ def write_json_batch(df: DataFrame, path: str, batch_id: int | str,
         df.write.mode("errorifexists").partitionBy(*partition_by).json(out)
 
 
+def read_batch(spark: SparkSession, path: str, batch_id: int | str, schema) -> DataFrame:
+    """The rows of one committed batch; none if it was never written."""
+    if not batch_committed(spark, path, batch_id):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(os.path.join(_batch_path(path, batch_id), "attempt=*"))
+
+
+def drop_batch(spark: SparkSession, path: str, batch_id: int | str) -> None:
+    """Remove one batch.  Only for intermediate batches that the caller wrote itself."""
+    fs, folder = _fs(spark, _batch_path(path, batch_id))
+    fs.delete(folder, True)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return fs.exists(hpath)

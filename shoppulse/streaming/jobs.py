@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +19,7 @@ from shoppulse.functions import (
     create_date_part, create_hour_part, epoch_millis, utc_date, utc_hour)
 from shoppulse.operators import alerts, changes, logs, orders, sales
 from shoppulse.operators.keyed import first_per_key
+from shoppulse.operators.lateness import running_lateness
 from shoppulse.sources import sinks, streams
 
 EVERY = "5 seconds"
@@ -180,44 +182,71 @@ def dedup_counts(query: StreamingQuery) -> list[dict]:
     return out
 
 
+PENDING_EVENTS = "log_id bigint, ts bigint, mid string, uid string, evid string, itemid string"
+
+
 def start_coupon_alerts(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
                         every: str | None = EVERY, max_files: int | None = None,
-                        lateness: str = "10 seconds", window_ms: int = alerts.WINDOW_MS,
+                        lateness_ms: int = 10_000, window_ms: int = alerts.WINDOW_MS,
                         slide_ms: int = alerts.SLIDE_MS,
                         min_accounts: int = alerts.MIN_ACCOUNTS) -> StreamingQuery:
     """Raise coupon-abuse alerts over sliding windows, each emitted once final.
 
-    Append mode emits a window only after the watermark passes its end, so a
-    click arriving within ``lateness`` still vetoes it.  Alerts are written
-    keyed by ``alert_id``; the reader keeps the latest window per id, which
-    is the one-alert-per-device-minute rule.
+    A log is ignored if it lies more than ``lateness_ms`` behind any log with a
+    smaller id, also one of its own micro-batch.  A window is therefore final
+    once the latest receive time has passed its end by ``lateness_ms``; until
+    then a late click still vetoes it.  Spark's watermark is no such rule: it
+    moves between micro-batches only.
+
+    Each micro-batch keeps the events that open windows can still hold beside
+    the checkpoint, at most a window's length and the allowed lateness.  The
+    next one adds its own events and evaluates the windows that closed, by the
+    batch plan over panes.  Alerts are written keyed by ``alert_id``; the reader
+    keeps the latest window per id, the one-alert-per-device-minute rule.
     """
-    ev = (logs.event_logs(streams.app_logs(spark, source, max_files))
-          .withColumn("event_time", F.timestamp_millis("ts"))
-          .withWatermark("event_time", lateness)
-          .dropDuplicatesWithinWatermark(["log_id"]))
-    coupon = F.col("evid") == alerts.COUPON
-    win = (ev.groupBy(F.window("event_time", f"{window_ms // 1000} seconds",
-                               f"{slide_ms // 1000} seconds"), "mid")
-           .agg(F.collect_set(F.when(coupon, F.col("uid"))).alias("uids"),
-                F.collect_set(F.when(coupon, F.col("itemid"))).alias("item_ids"),
-                F.collect_list(F.when(F.col("evid").isNotNull(),
-                                      F.struct("ts", "evid", "log_id"))).alias("es"),
-                F.max(F.coalesce(F.col("evid") == alerts.CLICK, F.lit(False))).alias("clicked")))
-    ts = epoch_millis(F.col("window.start")) + F.lit(window_ms - 1)
-    found = (win.where((F.size("uids") >= min_accounts) & ~F.col("clicked"))
-             .select(alerts.alert_id(F.col("mid"), ts).alias("alert_id"), "mid",
-                     F.array_sort("uids").alias("uids"), F.array_sort("item_ids").alias("item_ids"),
-                     F.transform(F.array_sort("es"), lambda e: e["evid"]).alias("events"),
-                     ts.alias("ts")))
+    parsed = logs.parse_logs(streams.app_logs(spark, source, max_files))
+    rows = parsed.select("log_id", "ts", F.when(logs.topic() == logs.EVENT, logs.mid_text()).alias("mid"),
+                         *[F.col(f"j.{c}").alias(c) for c in ("uid", "evid", "itemid")])
+    pending_dir = os.path.join(checkpoint_dir, "coupon_alerts_pending")
+    clock_dir = os.path.join(checkpoint_dir, "coupon_alerts_clock")
+    written: list[str] = []
 
     def write(batch: DataFrame, batch_name: str) -> None:
+        run, number = batch_name.rsplit("-", 1)
+        before = f"{run}-{int(number) - 1}"
+        clock = sinks.read_batch(spark, clock_dir, before, "latest bigint").first()
+        latest_before = clock["latest"] if clock else None
         batch = batch.persist()
-        if not batch.isEmpty():
-            sinks.write_batch(batch, table_dir, batch_name)
+        latest = batch.agg(F.max("ts")).first()[0]
+        latest = max((t for t in (latest, latest_before) if t is not None), default=None)
+        if latest is not None:
+            times = batch.groupBy("log_id").agg(F.max("ts").alias("ts"))
+            late = (running_lateness(times, "log_id", "ts", latest_before=latest_before)
+                    .where(F.col("lateness") > lateness_ms).select("log_id"))
+            timely = batch.where(F.col("mid").isNotNull()).join(late, "log_id", "left_anti")
+            closed = -1 if latest_before is None else latest_before - lateness_ms
+            still_open = sinks.read_batch(spark, pending_dir, before, PENDING_EVENTS).where(
+                F.col("ts") > closed - window_ms)
+            sinks.write_batch(still_open.unionByName(timely), pending_dir, batch_name)
+            events = sinks.read_batch(spark, pending_dir, batch_name, PENDING_EVENTS)
+            # An alert's ts is the last millisecond of its window.
+            final = alerts.alert_windows(events, window_ms, slide_ms, min_accounts).where(
+                (F.col("ts") >= closed) & (F.col("ts") < latest - lateness_ms))
+            found = alerts.attach_events(alerts.throttle(final), events, window_ms, slide_ms).select(
+                *schemas.ALERT_COLUMNS).persist()
+            if not found.isEmpty():
+                sinks.write_batch(found, table_dir, batch_name)
+            found.unpersist()
+            sinks.write_batch(spark.createDataFrame([(latest,)], "latest bigint"), clock_dir, batch_name)
+            # A replay repeats the last batch and needs the one before it, nothing older.
+            written.append(batch_name)
+            if len(written) > 2:
+                old = written.pop(0)
+                for folder in (pending_dir, clock_dir):
+                    sinks.drop_batch(spark, folder, old)
         batch.unpersist()
 
-    return (_writer(found, "coupon_alerts", checkpoint_dir, every)
+    return (_writer(rows, "coupon_alerts", checkpoint_dir, every)
             .foreachBatch(_named(write, "coupon_alerts", checkpoint_dir)).start())
 
 
@@ -363,29 +392,20 @@ def read_buyers(spark: SparkSession, table_dir: str) -> DataFrame:
             .select("user_id", "first_order_id", "first_create_time", "orders"))
 
 
-def start_order_lines(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
-                      every: str | None = EVERY, max_files: int | None = None,
-                      bound_minutes: int = 10, allowed_lateness: str = "10 minutes"
-                      ) -> StreamingQuery:
-    """Join order lines to their orders as both stream in.
-
-    A line joins an order message whose entry committed within
-    ``bound_minutes`` of the line's entry.  Both sides carry a watermark of
-    ``allowed_lateness`` on commit time, which bounds the join state; entries
-    later than that are dropped (a batch ``order_lines`` run repairs them).
-    """
-    def side(topic: str) -> DataFrame:
-        return (_change_rows(spark, source, max_files)
-                .where((F.col("topic") == topic) & ~F.col("repeated"))
-                .withWatermark("exec_time", allowed_lateness))
-
-    o = side("order").where(orders.order_reject_reason().isNull()).select(
+def _order_side(rows: DataFrame) -> DataFrame:
+    """Accepted order messages with their commit time and position."""
+    return rows.where((F.col("topic") == "order") & orders.order_reject_reason().isNull()).select(
         F.col("m").getItem("id").alias("o_id"), F.col("m").getItem("user_id").alias("user_id"),
         F.col("m").getItem("province_id").alias("province_id"),
         F.col("m").getItem("create_time").alias("create_time"),
         F.col("exec_time").alias("o_time"), F.col("seq").alias("o_seq"),
         F.col("pos").alias("o_pos"))
-    d = side("order_detail").where(F.col("m").getItem("id").isNotNull()).select(
+
+
+def _line_side(rows: DataFrame) -> DataFrame:
+    """Order-line messages with their commit time and position."""
+    wanted = (F.col("topic") == "order_detail") & ~F.col("repeated") & F.col("m").getItem("id").isNotNull()
+    return rows.where(wanted).select(
         F.col("m").getItem("id").alias("order_detail_id"),
         F.col("m").getItem("order_id").alias("order_id"),
         *[F.col("m").getItem(c).alias(c) for c in ["sku_id", "sku_name", "sku_tm_id"]],
@@ -393,15 +413,41 @@ def start_order_lines(spark: SparkSession, source: str, table_dir: str, checkpoi
         F.col("m").getItem("sku_num").try_cast("bigint").alias("sku_num"),
         F.col("exec_time").alias("d_time"), F.col("seq").alias("d_seq"),
         F.col("pos").alias("d_pos"))
+
+
+def _committed_together(bound_minutes: int):
     bound = F.expr(f"INTERVAL {int(bound_minutes)} MINUTES")
-    joined = d.join(o, (F.col("order_id") == F.col("o_id"))
-                    & (F.col("d_time") >= F.col("o_time") - bound)
-                    & (F.col("d_time") <= F.col("o_time") + bound), "inner")
-    rows = joined.select(
+    return (F.col("d_time") >= F.col("o_time") - bound) & (F.col("d_time") <= F.col("o_time") + bound)
+
+
+def _line_rows(joined: DataFrame, linked) -> DataFrame:
+    return joined.select(
         "order_detail_id", "order_id", "sku_id", "sku_name", "sku_tm_id", "sku_price", "sku_num",
         "user_id", "province_id", create_date_part(F.col("create_time")).alias("create_date"),
         create_hour_part(F.col("create_time")).alias("create_hour"),
-        "d_seq", "d_pos", "o_seq", "o_pos")
+        *LINE_POSITION, linked.alias("linked"))
+
+
+LINE_POSITION = ["d_seq", "d_pos", "o_seq", "o_pos"]
+
+
+def start_order_lines(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
+                      every: str | None = EVERY, max_files: int | None = None,
+                      bound_minutes: int = 10, allowed_lateness: str = "10 minutes"
+                      ) -> StreamingQuery:
+    """Join order lines to their orders as both stream in.
+
+    A line joins an order message whose entry committed within
+    ``bound_minutes`` of the line's entry.  Both sides carry a watermark of
+    ``allowed_lateness`` on commit time, which bounds the join state; entries
+    later than that are dropped, and ``repair_order_lines`` restores them.
+    """
+    def entries() -> DataFrame:
+        return _change_rows(spark, source, max_files).withWatermark("exec_time", allowed_lateness)
+
+    joined = _line_side(entries()).join(
+        _order_side(entries()), (F.col("order_id") == F.col("o_id")) & _committed_together(bound_minutes), "inner")
+    rows = _line_rows(joined, F.lit(True))
 
     def write(batch: DataFrame, batch_name: str) -> None:
         sinks.write_batch(batch, table_dir, batch_name)
@@ -410,17 +456,41 @@ def start_order_lines(spark: SparkSession, source: str, table_dir: str, checkpoi
             .foreachBatch(_named(write, "order_lines", checkpoint_dir)).start())
 
 
+def repair_order_lines(spark: SparkSession, entries: DataFrame, table_dir: str,
+                       bound_minutes: int = 10) -> None:
+    """Correct the order-line table from all stored change entries.
+
+    It adds lines whose entries came too late for the stream, and takes back
+    lines that joined a message which a later one of the same id replaced
+    (``linked`` false).  Only rows that differ from the table are written, so a
+    second run changes nothing.
+    """
+    rows = changes.change_rows(entries)
+    lines = first_per_key(_line_side(rows), ["order_detail_id"], ["d_seq", "d_pos"], "max")
+    current = first_per_key(_order_side(rows), ["o_id"], ["o_seq", "o_pos"], "max")
+    right = _line_rows(lines.join(current, F.col("order_id") == F.col("o_id"), "left"),
+                       F.coalesce(_committed_together(bound_minutes), F.lit(False)))
+    stored = _stored_lines(spark, table_dir).where("linked").select(
+        "order_detail_id", F.struct(*LINE_POSITION).alias("stored"))
+    differs = (F.when(F.col("linked"), ~F.struct(*LINE_POSITION).eqNullSafe(F.col("stored")))
+               .otherwise(F.col("stored").isNotNull()))
+    changed = right.join(stored, "order_detail_id", "left").where(differs).drop("stored")
+    sinks.write_batch(changed, table_dir, f"repair-{uuid.uuid4().hex}")
+
+
 LINE_TABLE = ("order_detail_id string, order_id string, sku_id string, sku_name string, "
               "sku_tm_id string, sku_price decimal(18,2), sku_num bigint, user_id string, "
               "province_id string, create_date string, create_hour string, d_seq bigint, "
-              "d_pos int, o_seq bigint, o_pos int, batch string, attempt string")
+              "d_pos int, o_seq bigint, o_pos int, linked boolean, batch string, attempt string")
+
+
+def _stored_lines(spark: SparkSession, table_dir: str) -> DataFrame:
+    return sinks.read_keyed(spark, table_dir, ["order_detail_id"], LINE_POSITION, schema=LINE_TABLE)
 
 
-def read_order_lines(spark: SparkSession, table_dir: str, keep_position: bool = False) -> DataFrame:
+def read_order_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per line, its latest message joined to its order's latest joined message."""
-    t = sinks.read_keyed(spark, table_dir, ["order_detail_id"],
-                         ["d_seq", "d_pos", "o_seq", "o_pos"], schema=LINE_TABLE)
-    return t if keep_position else t.select(*schemas.ORDER_LINE_COLUMNS)
+    return _stored_lines(spark, table_dir).where("linked").select(*schemas.ORDER_LINE_COLUMNS)
 
 
 def start_sale_details(spark: SparkSession, lines_dir: str, users_dir: str, table_dir: str,
@@ -435,11 +505,10 @@ def start_sale_details(spark: SparkSession, lines_dir: str, users_dir: str, tabl
 
     def write(batch: DataFrame, batch_name: str) -> None:
         # One version of a line per batch: rows are joined back to their positions by line.
-        batch = first_per_key(batch, ["order_detail_id"], ["d_seq", "d_pos", "o_seq", "o_pos"], "max")
+        batch = first_per_key(batch, ["order_detail_id"], LINE_POSITION, "max")
         users = read_users(spark, users_dir)
-        rows = sales.sale_details(batch.select(*schemas.ORDER_LINE_COLUMNS, "d_seq", "d_pos",
-                                               "o_seq", "o_pos"), users)
-        keys = batch.select("order_detail_id", "d_seq", "d_pos", "o_seq", "o_pos")
+        rows = sales.sale_details(batch.select(*schemas.ORDER_LINE_COLUMNS), users)
+        keys = batch.select("order_detail_id", *LINE_POSITION, "linked")
         sinks.write_batch(rows.join(keys, "order_detail_id"), table_dir, batch_name, ["dt"])
 
     return (_writer(source, "sale_details", checkpoint_dir, every)
@@ -449,13 +518,13 @@ def start_sale_details(spark: SparkSession, lines_dir: str, users_dir: str, tabl
 SALE_TABLE = ("order_detail_id string, order_id string, user_id string, sku_id string, "
               "user_gender string, user_age int, user_level int, sku_price decimal(18,2), "
               "sku_name string, sku_tm_id string, sku_num bigint, province_id string, "
-              "d_seq bigint, d_pos int, o_seq bigint, o_pos int, batch string, attempt string, dt string")
+              "d_seq bigint, d_pos int, o_seq bigint, o_pos int, linked boolean, "
+              "batch string, attempt string, dt string")
 
 
 def read_sale_details(spark: SparkSession, table_dir: str) -> DataFrame:
-    return (sinks.read_keyed(spark, table_dir, ["order_detail_id"],
-                             ["d_seq", "d_pos", "o_seq", "o_pos"], schema=SALE_TABLE)
-            .select(*schemas.SALE_COLUMNS))
+    return (sinks.read_keyed(spark, table_dir, ["order_detail_id"], LINE_POSITION, schema=SALE_TABLE)
+            .where("linked").select(*schemas.SALE_COLUMNS))
 
 
 def start_realtime_reports(spark: SparkSession, dau_dir: str, orders_dir: str, table_dir: str,

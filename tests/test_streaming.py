@@ -46,7 +46,8 @@ def test_late_click_still_vetoes(spark, tmp_path):
     ev = lambda i, sec, uid, evid="coupon": (i, at(sec), body(type="event", mid="m1", uid=uid,
                                                                evid=evid, itemid=1))
     land(logs(spark, [ev(1, 1, "a"), ev(2, 2, "b"), ev(3, 3, "c"),
-                      ev(4, 10, "x", "addCart"), ev(5, 20, "y", "addCart")]), src)
+                      ev(4, 10, "x", "addCart"), ev(5, 14, "y", "addCart")]), src)
+    # Exactly 10 s behind the newest log: still in time.
     land(logs(spark, [ev(6, 4, "d", "clickItem"), ev(7, 400, "z", "addCart")]), src)
     land(logs(spark, [ev(8, 3600, "z", "addCart")]), src)
     run(jobs.start_coupon_alerts(spark, src, out, ck, every=None, max_files=1))
@@ -66,6 +67,44 @@ def test_alerts_emitted_once_final(spark, tmp_path):
     assert all(r.events == ["coupon", "coupon", "coupon"] for r in got)
 
 
+def test_log_late_within_its_own_batch_is_ignored(spark, tmp_path):
+    src, out, ck = (str(tmp_path / p) for p in ("src", "out", "ck"))
+    ev = lambda i, sec, uid, evid="coupon": (i, at(sec), body(type="event", mid="m1", uid=uid,
+                                                               evid=evid, itemid=1))
+    # The click trails log 4 by 10.001 s, so it does not veto; account d trails by exactly 10 s and counts.
+    land(logs(spark, [ev(1, 1, "a"), ev(2, 2, "b"), ev(3, 3, "c"), ev(4, 15, "x", "addCart"),
+                      ev(5, 4.999, "y", "clickItem"), ev(6, 5, "d")]), src)
+    run(jobs.start_coupon_alerts(spark, src, out, ck, every=None))
+    # Only the window that ends at second 5 is final, 10 s before the newest log.
+    assert [r.uids for r in jobs.read_alerts(spark, out).collect()] == [["a", "b", "c"]]
+    land(logs(spark, [(7, at(3600), "{}")]), src)
+    run(jobs.start_coupon_alerts(spark, src, out, ck, every=None))
+    got = jobs.read_alerts(spark, out).collect()
+    assert got and max(got, key=lambda r: len(r.uids)).uids == ["a", "b", "c", "d"]
+    assert all("clickItem" not in r.events for r in got)
+
+
+def test_repair_restores_late_lines_and_takes_back_replaced_ones(spark, tmp_path):
+    src, out, ck = (str(tmp_path / p) for p in ("src", "out", "ck"))
+    line = lambda seq, key, oid, when: entry(seq, "order_detail", "INSERT", [{"id": key, "order_id": oid}], exec_time=when)
+    buy = lambda seq, oid, when: entry(seq, "order_info", "INSERT", [order(oid, "7", "2025-06-10 07:00:00")], exec_time=when)
+    steps = [[buy(1, "o1", at(0)), line(2, "d1", "o1", at(5)), buy(3, "o2", at(0)), line(4, "d2", "o2", at(5))],
+             [buy(5, "o2", at(86_400))],                                      # replaces o2, far from d2
+             [buy(6, "o3", at(86_400)), line(7, "d3", "o3", at(86_400))],
+             [buy(8, "o4", at(60)), line(9, "d4", "o4", at(61))]]             # a day late
+    for step in steps:
+        land(entries(spark, step), src)
+        run(jobs.start_order_lines(spark, src, out, ck, every=None))
+    lines = lambda: sorted(r.order_detail_id for r in jobs.read_order_lines(spark, out).collect())
+    assert lines() == ["d1", "d2", "d3"]
+    stored = entries(spark, [e for step in steps for e in step])
+    jobs.repair_order_lines(spark, stored, out)
+    assert lines() == ["d1", "d3", "d4"]
+    count = spark.read.parquet(out).count()
+    jobs.repair_order_lines(spark, stored, out)
+    assert lines() == ["d1", "d3", "d4"] and spark.read.parquet(out).count() == count
+
+
 def test_user_upsert_out_of_order(spark, tmp_path):
     src, out, ck = (str(tmp_path / p) for p in ("src", "out", "ck"))
     land(entries(spark, [entry(8, "user_info", "UPDATE", [{"id": "5", "user_level": "2"}])]), src)
@@ -128,7 +167,8 @@ def test_very_late_entry_is_published_once(spark, tmp_path):
 
 def test_newest_line_of_a_batch_wins(spark, tmp_path):
     lines, users, out, ck = (str(tmp_path / p) for p in ("lines", "users", "out", "ck"))
-    row = {"order_detail_id": "d1", "order_id": "o1", "user_id": "1", "create_date": "2025-06-10", "o_seq": 1, "o_pos": 1, "d_pos": 1}
+    row = {"order_detail_id": "d1", "order_id": "o1", "user_id": "1", "create_date": "2025-06-10", "o_seq": 1, "o_pos": 1,
+           "d_pos": 1, "linked": True}
     versions = spark.createDataFrame([row | {"d_seq": 9, "sku_name": "new"}, row | {"d_seq": 2, "sku_name": "old"}], jobs.LINE_TABLE)
     land(versions.drop("batch", "attempt"), os.path.join(lines, "batch=a", "attempt=b"))
     run(jobs.start_sale_details(spark, lines, users, out, ck, every=None))
