@@ -1,7 +1,8 @@
-"""Command line: run one batch query or start one streaming job.
+"""Command line: run one batch query, start one streaming job, or repair its table.
 
     python -m shoppulse query daily_active_devices --data DIR --out PATH [--param k=v ...]
     python -m shoppulse stream daily_active_devices --source DIR --out DIR --checkpoint DIR
+    python -m shoppulse repair-order-lines --data DIR --table DIR
 
 Batch results are written as Parquet to a new folder ``--out`` (or shown
 when it is omitted).  Streams run every five seconds until stopped; ``--until-done``
@@ -17,6 +18,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from shoppulse.catalog import BATCH_QUERIES
+from shoppulse.sources import tables
 from shoppulse.streaming import jobs
 
 STREAMS = {
@@ -66,9 +68,15 @@ def main(argv: list[str] | None = None) -> int:
     st.add_argument("--users", help="user table (sale_details)")
     st.add_argument("--orders", help="order job output (realtime_reports)")
     st.add_argument("--until-done", action="store_true")
+    repair = sub.add_parser("repair-order-lines", help="restore order lines that came too late for the stream")
+    repair.add_argument("--data", required=True, help="folder holding change_entries.parquet")
+    repair.add_argument("--table", required=True, help="output folder of the order_lines stream")
     args = ap.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"shoppulse-{args.name}").getOrCreate()
+    spark = SparkSession.builder.appName(f"shoppulse-{getattr(args, 'name', args.cmd)}").getOrCreate()
+    if args.cmd == "repair-order-lines":
+        jobs.repair_order_lines(spark, tables.change_entries(spark, args.data), args.table)
+        return 0
     if args.cmd == "query":
         df = BATCH_QUERIES[args.name](spark, args.data, **_params(args.param))
         if args.out:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shoppulse import session
 from shoppulse.operators import orders, sales
 from shoppulse.plans import common
 from shoppulse.sources import tables
@@ -33,7 +32,7 @@ def buyer_first_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mark_known_buyers(spark: SparkSession, data_dir: str, date: str | None = None) -> DataFrame:
     """The day's orders flagged by whether the buyer ordered on an earlier day."""
-    date = session.report_date(spark, data_dir, date)
+    date = common.order_report_date(spark, data_dir, date)
     return orders.mark_known_buyers(common.order_table(spark, data_dir), date)
 
 
@@ -108,7 +107,7 @@ def save_sale_details(spark: SparkSession, data_dir: str, table_dir: str, run_id
 def sale_keyword_matches(spark: SparkSession, data_dir: str, date: str | None = None,
                          keyword: str = "") -> DataFrame:
     """Sale rows of ``date`` whose product name holds every keyword word."""
-    date = session.report_date(spark, data_dir, date)
+    date = common.order_report_date(spark, data_dir, date)
     return sales.keyword_matches(common.sale_rows(spark, data_dir), date, keyword)
 
 
@@ -132,7 +131,7 @@ def page_sales(spark: SparkSession, data_dir: str, date: str | None = None, keyw
 
 def province_sales_map(spark: SparkSession, data_dir: str, date: str | None = None) -> DataFrame:
     """Units sold per province on ``date`` with a colour band."""
-    date = session.report_date(spark, data_dir, date)
+    date = common.order_report_date(spark, data_dir, date)
     return sales.province_volume(common.sale_rows(spark, data_dir),
                                  tables.provinces(spark, data_dir), date)
 

@@ -61,6 +61,19 @@ def order_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.ingest_orders(change_rows(spark, data_dir))
 
 
+def order_report_date(spark: SparkSession, data_dir: str, date: str | None) -> str:
+    """The given date, validated, or the last day on which an accepted order was created."""
+    if date is not None:
+        session.parse_date(date)
+        return date
+    accepted = change_rows(spark, data_dir).where(
+        (F.col("topic") == "order") & orders.order_reject_reason().isNull())
+    last = accepted.agg(F.max(orders.order_day(F.col("m").getItem("create_time")))).first()[0]
+    if last is None:
+        raise ValueError("no orders to take a report date from")
+    return last.isoformat()
+
+
 def sale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = change_rows(spark, data_dir)
     lines = sales.order_lines(sales.order_details(rows), orders.ingest_orders(rows))

@@ -7,7 +7,8 @@ first rows picked with ``row_number``.  Queries whose result is an estimate
 or a re-serialised JSON document have no statement here; their tests compare
 parsed values instead.
 
-A report date defaults, as in the plans, to the last UTC day with app logs.
+A report date defaults, as in the plans, to the last UTC day with app logs, or
+for reports on orders alone to the last day on which an order was created.
 """
 
 _DEFAULT_DATE = ("(SELECT strftime(epoch_ms(max(epoch_ms(received_at))), '%Y-%m-%d') "
@@ -115,6 +116,7 @@ otimes AS (
                        try_strptime(create_time, '%Y/%m/%d %H:%M:%S')) AS t
     FROM orders
 ),
+order_day AS (SELECT strftime(max(t), '%Y-%m-%d') AS d FROM otimes),
 flags AS (
     SELECT id, user_id, create_time,
            CASE WHEN user_id IS NULL THEN NULL
@@ -349,9 +351,9 @@ WHERE f.is_first_order = 'yes'
 MARK_KNOWN_BUYERS = _with(_LOGS, _CHANGES) + """
 SELECT o.id, o.user_id,
        CASE WHEN EXISTS (SELECT 1 FROM otimes p WHERE p.user_id = o.user_id
-                         AND p.t::DATE < (SELECT d FROM params)::DATE) THEN 'no' ELSE 'yes' END
+                         AND p.t::DATE < (SELECT d FROM order_day)::DATE) THEN 'no' ELSE 'yes' END
            AS known_buyer
-FROM otimes o WHERE o.t::DATE = (SELECT d FROM params)::DATE
+FROM otimes o WHERE o.t::DATE = (SELECT d FROM order_day)::DATE
 """
 
 NEW_BUYER_REVENUE_BY_DAY = _with(_LOGS, _CHANGES) + """
@@ -399,7 +401,7 @@ SALE_DETAILS = _with(_LOGS, _CHANGES) + "SELECT * FROM sales"
 _MATCHES = """
 matches AS (
     SELECT * FROM sales
-    WHERE dt = (SELECT d FROM params)
+    WHERE dt = (SELECT d FROM order_day)
       AND list_has_all(
             coalesce(list_filter(regexp_split_to_array(lower(sku_name), '[ \\t\\r\\n]+'),
                                  lambda w: w <> ''), []),
@@ -445,7 +447,7 @@ SELECT p.province_id, p.name, coalesce(v.value, 0) AS value,
        1 + least(5, coalesce(v.value, 0) // 100) AS band
 FROM provinces p LEFT JOIN (
     SELECT province_id, sum(sku_num) AS value FROM sales
-    WHERE dt = (SELECT d FROM params) GROUP BY province_id) v
+    WHERE dt = (SELECT d FROM order_day) GROUP BY province_id) v
   ON v.province_id = p.province_id::VARCHAR
 """
 
@@ -527,10 +529,10 @@ FROM hours h
 
 HOURLY_ORDER_AMOUNT_COMPARISON = _with(_LOGS, _CHANGES, _HOURS) + """
 SELECT h.hour,
-       coalesce((SELECT sum(total_amount) FROM orders WHERE create_date = (SELECT d FROM params)
+       coalesce((SELECT sum(total_amount) FROM orders WHERE create_date = (SELECT d FROM order_day)
                    AND create_hour = h.hour), 0)::DOUBLE AS today,
        coalesce((SELECT sum(total_amount) FROM orders
-                 WHERE create_date = strftime((SELECT d FROM params)::DATE - INTERVAL 1 DAY,
+                 WHERE create_date = strftime((SELECT d FROM order_day)::DATE - INTERVAL 1 DAY,
                                               '%Y-%m-%d')
                    AND create_hour = h.hour), 0)::DOUBLE AS yesterday
 FROM hours h

@@ -72,7 +72,7 @@ def hourly_dau_comparison(spark: SparkSession, data_dir: str, date: str | None =
 def hourly_order_amount_comparison(spark: SparkSession, data_dir: str,
                                    date: str | None = None) -> DataFrame:
     """Order amount per creation hour of ``date`` beside the day before; 24 rows."""
-    date = session.report_date(spark, data_dir, date)
+    date = common.order_report_date(spark, data_dir, date)
     prev = session.day_before(date)
     per = (_amount_by_hour(spark, data_dir, date, prev).groupBy("hour")
            .agg(F.sum(F.when(F.col("day") == date, F.col("v"))).alias("today"),
