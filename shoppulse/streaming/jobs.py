@@ -129,19 +129,23 @@ def start_daily_active_devices(spark: SparkSession, source: str, table_dir: str,
     """Maintain the DAU table: earliest launch per device and UTC day.
 
     The state store holds, per day and device, the earliest launch seen so
-    far; a launch that is not earlier leaves it unchanged.  Day state is
+    far and the time of its micro-batch.  Devices whose earliest launch is not
+    of this micro-batch were seen before, and are skipped.  Day state is
     dropped once the watermark (latest receive time minus ``retention``) has
     passed the day's end; logs later than that are dropped and restored by
     ``backfill_dau``.  Per batch the query progress reports the startup rows
-    read (observed metric ``startup_rows``) and the device rows updated.
+    read and the device rows left after the skip (see ``dedup_counts``).
     """
     starts = (logs.startup_logs(streams.app_logs(spark, source, max_files))
               .observe("startup_counts", F.count(F.lit(1)).alias("startup_rows"))
-              .withColumn("event_time", F.timestamp_millis("ts")))
+              .withColumn("event_time", F.timestamp_millis("ts"))
+              .withColumn("batch_time", F.current_timestamp()))
     firsts = (starts.withWatermark("event_time", retention)
               .groupBy(F.window("event_time", "1 day"), "mid")
               .agg(F.min(F.struct("ts", "log_id", "uid", "appid", "area", "os", "ch",
-                                  "log_type", "vs")).alias("r")))
+                                  "log_type", "vs", "batch_time")).alias("r"))
+              .where(F.col("r.batch_time") == F.current_timestamp())
+              .observe("device_counts", F.count(F.lit(1)).alias("device_rows")))
     rows = firsts.select(
         "mid", *[F.col(f"r.{c}").alias(c) for c in
                  ["uid", "appid", "area", "os", "ch", "log_type", "vs"]],
@@ -168,16 +172,17 @@ def read_dau(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def dedup_counts(query: StreamingQuery) -> list[dict]:
-    """Per finished batch of the DAU job: startup rows read and device rows updated."""
+    """Per finished batch of the DAU job: startup rows read, and device rows left
+    after skipping devices already seen that day with an earlier launch."""
     out = []
     for p in query.recentProgress:
         if not p.numInputRows:
             continue
-        metrics = p.observedMetrics.get("startup_counts")
+        starts, devices = (p.observedMetrics.get(n) for n in ("startup_counts", "device_counts"))
         ops = p.stateOperators
         out.append({"batch_id": p.batchId,
-                    "startup_rows": metrics["startup_rows"] if metrics else 0,
-                    "updated": ops[0].numRowsUpdated if ops else 0,
+                    "startup_rows": starts["startup_rows"] if starts else 0,
+                    "device_rows": devices["device_rows"] if devices else 0,
                     "dropped_late": ops[0].numRowsDroppedByWatermark if ops else 0})
     return out
 

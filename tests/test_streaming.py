@@ -35,7 +35,11 @@ def test_dau_earliest_wins_across_batches_and_restart(spark, tmp_path):
     rows = {r.mid: (r.uid, r.log_hour) for r in jobs.read_dau(spark, out).collect()}
     assert rows == {"m1": ("early", "07"), "m2": ("1", "09")}
     counts = jobs.dedup_counts(q)
-    assert counts and counts[-1]["startup_rows"] == 2
+    assert (counts[-1]["startup_rows"], counts[-1]["device_rows"]) == (2, 1)
+    land(logs(spark, [start(5, D.replace(hour=12), "m1"), start(6, D.replace(hour=12), "m2")]), src)
+    q = jobs.start_daily_active_devices(spark, src, out, ck, every=None, max_files=1)
+    run(q)
+    assert (jobs.dedup_counts(q)[0]["startup_rows"], jobs.dedup_counts(q)[0]["device_rows"]) == (2, 0)
     before = sorted(map(tuple, jobs.read_dau(spark, out).collect()))
     run(jobs.start_daily_active_devices(spark, src, out, ck, every=None, max_files=1))
     assert sorted(map(tuple, jobs.read_dau(spark, out).collect())) == before
