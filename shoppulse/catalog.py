@@ -58,4 +58,11 @@ BATCH_QUERIES = {
     "province_activity_by_day": reports.province_activity_by_day,
     "export_dau_documents": backfill.export_dau_documents,
     "backfill_dau": backfill.backfill_dau,
+    "device_retention": activity.device_retention,
+    "launch_to_claim_funnel": activity.launch_to_claim_funnel,
+    "order_status_history": commerce.order_status_history,
+    "net_revenue_by_day": commerce.net_revenue_by_day,
+    "products_bought_together": commerce.products_bought_together,
+    "alert_precision_by_account": alerting.alert_precision_by_account,
+    "coupon_abuse_rings": alerting.coupon_abuse_rings,
 }

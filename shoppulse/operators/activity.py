@@ -9,7 +9,7 @@ shuffle, so a hot device costs one row per map task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from shoppulse import schemas
 from shoppulse.functions import utc_hour
@@ -120,3 +120,21 @@ def dedup_counts(startups: DataFrame, seen: DataFrame) -> DataFrame:
 def dau_table(startups: DataFrame) -> DataFrame:
     """The DAU table in its published column order."""
     return first_launches(startups).select(*schemas.DAU_COLUMNS)
+
+
+def device_retention(startups: DataFrame) -> DataFrame:
+    """``first_date, days_later, devices, returned, share``: devices active again after their first day.
+
+    A device's active days are gathered as a set: one shuffle, and never more
+    entries than calendar days, however often the device launches.
+    """
+    days = startups.groupBy("mid").agg(F.collect_set("log_date").alias("days"))
+    later = (days.select(F.array_min("days").alias("first_date"), F.explode("days").alias("day"))
+             .groupBy("first_date", F.date_diff(F.col("day").cast("date"), F.col("first_date").cast("date"))
+                      .alias("days_later"))
+             .agg(F.count("*").alias("returned")))
+    # Every device returns after 0 days, so that row counts them all.
+    devices = F.max(F.when(F.col("days_later") == 0, F.col("returned"))).over(Window.partitionBy("first_date"))
+    return (later.withColumn("devices", devices)
+            .select("first_date", "days_later", "devices", "returned",
+                    (F.col("returned") / F.col("devices")).alias("share")))

@@ -42,10 +42,10 @@ def is_row_change(database: str = SHOP_DATABASE) -> Column:
             & (row_count() > 0))
 
 
-def kept_entries(entries: DataFrame, database: str = SHOP_DATABASE) -> DataFrame:
+def kept_entries(entries: DataFrame, database: str = SHOP_DATABASE, routes=ROUTES) -> DataFrame:
     """Entries that route somewhere, with their ``topic``."""
     return (entries.where(is_row_change(database))
-            .withColumn("topic", route_topic())
+            .withColumn("topic", route_topic(routes))
             .where(F.col("topic").isNotNull()))
 
 
@@ -61,14 +61,14 @@ def image_map(after: Column) -> Column:
     return F.when(~repeats_column(after), F.map_from_entries(named))
 
 
-def change_rows(entries: DataFrame, database: str = SHOP_DATABASE) -> DataFrame:
+def change_rows(entries: DataFrame, database: str = SHOP_DATABASE, routes=ROUTES) -> DataFrame:
     """One row per element of ``rows`` of a kept entry (copies of an entry kept).
 
     Columns: ``seq, exec_time, topic, pos`` (1-based), ``repeated`` and ``m``,
     the after-image as a map (NULL when ``repeated``).
     """
     empty = F.array().cast(schemas.AFTER_IMAGE)
-    return (kept_entries(entries, database)
+    return (kept_entries(entries, database, routes)
             .select("seq", "exec_time", "topic", F.posexplode("rows").alias("pos0", "row"))
             .select("seq", "exec_time", "topic", (F.col("pos0") + 1).cast("int").alias("pos"),
                     F.coalesce(F.col("row.after"), empty).alias("after"))

@@ -146,6 +146,18 @@ def event_logs(logs: DataFrame) -> DataFrame:
             .where(F.col("mid").isNotNull()))
 
 
+def device_logs(logs: DataFrame) -> DataFrame:
+    """Startup and behaviour logs with a usable device id, told apart by ``is_launch``.
+
+    Columns: ``log_id, ts, log_date, mid, uid, ch, evid, is_launch`` (copies of a log_id kept).
+    """
+    return (parse_logs(logs).where(is_object())
+            .select("log_id", "ts", "log_date", mid_text().alias("mid"),
+                    F.expr("j.uid AS uid"), F.expr("j.ch AS ch"), F.expr("j.evid AS evid"),
+                    F.coalesce(F.col("j.type") == STARTUP, F.lit(False)).alias("is_launch"))
+            .where(F.col("mid").isNotNull()))
+
+
 def parse_routed(messages: DataFrame) -> DataFrame:
     """Re-type routed messages (``log_id, value``) read back from a topic or archive.
 

@@ -157,3 +157,39 @@ def user_sku_daily(sales: DataFrame) -> DataFrame:
             .agg(F.sum("sku_num").alias("sku_num"),
                  F.countDistinct("order_id").alias("order_count"),
                  F.sum(line_amount).cast("decimal(38,2)").alias("order_amount")))
+
+
+def products_bought_together(baskets: DataFrame) -> DataFrame:
+    """``sku_a, sku_b, orders, orders_a, orders_b, lift`` per pair of products sharing an order.
+
+    ``baskets`` has distinct ``order_id, sku_id`` without null products.  Pairs
+    form within one order only and are counted before they are shuffled.
+    ``lift`` compares the shared orders with those expected by chance.
+    """
+    other = baskets.select("order_id", F.col("sku_id").alias("sku_b"))
+    pairs = (baskets.select("order_id", F.col("sku_id").alias("sku_a")).join(other, "order_id")
+             .where(F.col("sku_a") < F.col("sku_b"))
+             .groupBy("sku_a", "sku_b").agg(F.count("*").alias("orders")))
+    sold = baskets.groupBy("sku_id").agg(F.count("*").alias("n"))
+    total = baskets.agg(F.countDistinct("order_id")).scalar()
+    return (pairs.join(sold.select(F.col("sku_id").alias("sku_a"), F.col("n").alias("orders_a")), "sku_a")
+            .join(sold.select(F.col("sku_id").alias("sku_b"), F.col("n").alias("orders_b")), "sku_b")
+            .select("sku_a", "sku_b", "orders", "orders_a", "orders_b",
+                    (F.col("orders").cast("double") * total
+                     / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift")))
+
+
+def sale_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Sale rows that differ between two states: ``added``, ``changed`` or ``removed``.
+
+    The other columns hold the new row, and are NULL for a removed one.
+    """
+    columns = [c for c in schemas.SALE_COLUMNS if c != "order_detail_id"]
+    before = old.select("order_detail_id", F.struct(*columns).alias("old"))
+    after = new.select("order_detail_id", F.struct(*columns).alias("new"))
+    change = (F.when(F.col("old").isNull(), F.lit("added"))
+              .when(F.col("new").isNull(), F.lit("removed")).otherwise(F.lit("changed")))
+    return (before.join(after, "order_detail_id", "full")
+            .where(~F.col("old").eqNullSafe(F.col("new")))
+            .select("order_detail_id", change.alias("change"), *[f"new.{c}" for c in schemas.SALE_COLUMNS
+                                                                 if c != "order_detail_id"]))

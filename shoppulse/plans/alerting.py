@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shoppulse.functions import utc_date
+from shoppulse import session
+from shoppulse.functions import order_time, utc_date
 from shoppulse.operators import alerts
+from shoppulse.operators.components import connected_components
 from shoppulse.plans import common
 
 
@@ -26,9 +28,9 @@ def coupon_abuse_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.coupon_alerts(common.event_table(spark, data_dir))
 
 
-def alert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_rows(spark: SparkSession, data_dir: str, min_accounts: int = alerts.MIN_ACCOUNTS) -> DataFrame:
     """Stored alerts without their event lists (enough for summaries)."""
-    return alerts.alert_summary_from_panes(common.pane_table(spark, data_dir))
+    return alerts.alert_summary_from_panes(common.pane_table(spark, data_dir), min_accounts=min_accounts)
 
 
 def alerts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +93,45 @@ def coupon_claims_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.countDistinct("log_id").alias("claims"),
                  F.countDistinct("mid").alias("devices"),
                  F.countDistinct("uid").alias("accounts")))
+
+
+def alert_precision_by_account(spark: SparkSession, data_dir: str,
+                               min_accounts: int = alerts.MIN_ACCOUNTS) -> DataFrame:
+    """Per alert day: accounts named in alerts, and the share that ordered afterwards.
+
+    Helps to tune ``min_accounts``, the number of accounts that raises an
+    alert.  An account ordered after its first alert of a day exactly if its
+    latest order did, so one time per buyer decides.
+    """
+    named = (alert_rows(spark, data_dir, min_accounts)
+             .select(utc_date(F.col("ts")).alias("alert_date"), "ts", F.explode("uids").alias("uid"))
+             .groupBy("alert_date", "uid").agg(F.min("ts").alias("ts")))
+    bought = (common.order_table(spark, data_dir).groupBy(F.col("user_id").alias("uid"))
+              .agg(F.max(order_time(F.col("create_time"))).alias("last_order")))
+    alerted_at = F.expr("timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, cast(ts as decimal(16,0)) / 1000)")
+    return (named.join(bought, "uid", "left").groupBy("alert_date")
+            .agg(F.count("*").alias("accounts"), F.count_if(F.col("last_order") > alerted_at).alias("ordered"))
+            .withColumn("share", F.col("ordered") / F.col("accounts")))
+
+
+def coupon_abuse_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that claim coupons together, grouped through the devices that raised alerts.
+
+    Each account is linked to the smallest account of its device, which
+    connects the same accounts as all pairs would.  A ring is named by its
+    smallest account.  The empty account links nothing.
+    """
+    found = session.cut_lineage(alert_rows(spark, data_dir).select("alert_id", "mid", "uids"), "alerts")
+    named = found.select("mid", F.explode("uids").alias("uid")).where("uid <> ''").distinct()
+    devices = (named.groupBy("mid").agg(F.min("uid").alias("first_uid"))
+               .join(found.groupBy("mid").agg(F.countDistinct("alert_id").alias("alerts")), "mid"))
+    links = named.join(devices, "mid").select(F.col("uid").alias("a"), F.col("first_uid").alias("b"))
+    components = connected_components(links)
+    # An account that shares its devices with nobody is a ring of its own.
+    rings = (named.select("uid").distinct().join(components, F.col("uid") == F.col("node"), "left")
+             .select("uid", F.coalesce("component", "uid").alias("ring_id")))
+    accounts = rings.groupBy("ring_id").agg(F.count("*").alias("ring_accounts"))
+    raised = (devices.join(rings, F.col("first_uid") == F.col("uid")).groupBy("ring_id")
+              .agg(F.count("*").alias("ring_devices"), F.sum("alerts").alias("ring_alerts")))
+    return (rings.join(accounts, "ring_id").join(raised, "ring_id")
+            .select("uid", "ring_id", "ring_accounts", "ring_devices", "ring_alerts"))

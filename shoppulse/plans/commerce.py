@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shoppulse.operators import orders, sales
+from shoppulse import session
+from shoppulse.operators import order_status, orders, sales
 from shoppulse.plans import common
 from shoppulse.sources import tables
 from shoppulse.sources import sinks
@@ -139,3 +140,19 @@ def province_sales_map(spark: SparkSession, data_dir: str, date: str | None = No
 def user_sku_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, buyer and product: units, orders and amount."""
     return sales.user_sku_daily(common.sale_rows(spark, data_dir))
+
+
+def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status timeline of every order: placed, paid, cancelled, deleted."""
+    return order_status.status_history(order_status.status_records(tables.change_entries(spark, data_dir)))
+
+
+def net_revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order revenue per creation date before and after cancellations."""
+    return order_status.net_revenue(order_status.status_records(tables.change_entries(spark, data_dir)))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products bought in the same order, and how much more often than chance."""
+    baskets = order_lines(spark, data_dir).select("order_id", "sku_id").where("sku_id is not null").distinct()
+    return sales.products_bought_together(session.cut_lineage(baskets, "baskets"))

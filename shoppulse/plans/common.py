@@ -75,7 +75,12 @@ def order_report_date(spark: SparkSession, data_dir: str, date: str | None) -> s
 
 
 def sale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = change_rows(spark, data_dir)
+    return sale_rows_of(tables.change_entries(spark, data_dir))
+
+
+def sale_rows_of(entries: DataFrame) -> DataFrame:
+    """The sale rows that the given change entries lead to."""
+    rows = changes.change_rows(entries)
     lines = sales.order_lines(sales.order_details(rows), orders.ingest_orders(rows))
     return sales.sale_details(lines, sales.latest_users(rows))
 

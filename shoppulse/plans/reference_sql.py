@@ -640,3 +640,118 @@ FROM events WHERE evid = 'coupon' GROUP BY 1, 2
 """
 
 BY_QUERY["coupon_claims_by_item"] = COUPON_CLAIMS_BY_ITEM
+
+_ORDER_STATUS = """
+images AS (
+    SELECT DISTINCT seq, exec_time, event_type, pos,
+           coalesce(rows[pos].after, []::STRUCT(name VARCHAR, value VARCHAR)[]) AS after
+    FROM (SELECT *, unnest(range(1, len(rows) + 1)) AS pos FROM change_entries
+          WHERE database = 'shop' AND entry_type = 'ROWDATA' AND table_name = 'order_info'
+            AND event_type IN ('INSERT', 'UPDATE', 'DELETE') AND rows IS NOT NULL)
+),
+records AS (
+    SELECT * EXCLUDE (order_status),
+           CASE WHEN event_type = 'DELETE' THEN 'deleted' ELSE order_status END AS status
+    FROM (SELECT seq, pos, exec_time, event_type, {picks} FROM images
+          WHERE len(list_distinct(list_transform(after, lambda p: p.name))) = len(after))
+    WHERE id IS NOT NULL
+),
+compared AS (
+    SELECT *, row_number() OVER w AS place, lag(status) OVER w AS before
+    FROM records WINDOW w AS (PARTITION BY id ORDER BY seq, pos)
+),
+steps AS (
+    SELECT id AS order_id, (row_number() OVER w)::INTEGER AS step, status, exec_time AS changed_at,
+           lead(exec_time) OVER w AS ended_at
+    FROM compared WHERE place = 1 OR status IS DISTINCT FROM before
+    WINDOW w AS (PARTITION BY id ORDER BY seq, pos)
+)
+""".replace("{picks}", _picks(["id", "order_status"]))
+
+ORDER_STATUS_HISTORY = _with(_ORDER_STATUS) + "SELECT * FROM steps"
+
+NET_REVENUE_BY_DAY = _with(_CHANGES, _ORDER_STATUS) + """
+, judged AS (
+    SELECT o.create_date, coalesce(o.total_amount, 0) AS amount,
+           coalesce(s.status IN ('closed', 'deleted'), false) AS cancelled
+    FROM orders o JOIN steps s ON o.id = s.order_id AND s.ended_at IS NULL
+)
+SELECT create_date, count(*) AS orders, sum(amount) AS gross_amount,
+       count(*) FILTER (WHERE cancelled) AS cancelled_orders,
+       coalesce(sum(amount) FILTER (WHERE cancelled), 0) AS cancelled_amount,
+       coalesce(sum(amount) FILTER (WHERE NOT cancelled), 0) AS net_amount
+FROM judged GROUP BY create_date
+"""
+
+PRODUCTS_BOUGHT_TOGETHER = _with(_CHANGES) + """
+, baskets AS (SELECT DISTINCT order_id, sku_id FROM lines WHERE sku_id IS NOT NULL),
+sold AS (SELECT sku_id, count(*) AS n FROM baskets GROUP BY sku_id),
+pairs AS (
+    SELECT a.sku_id AS sku_a, b.sku_id AS sku_b, count(*) AS orders
+    FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.sku_id < b.sku_id GROUP BY 1, 2
+)
+SELECT sku_a, sku_b, orders, a.n AS orders_a, b.n AS orders_b,
+       orders::DOUBLE * (SELECT count(DISTINCT order_id) FROM baskets) / (a.n * b.n) AS lift
+FROM pairs JOIN sold a ON a.sku_id = sku_a JOIN sold b ON b.sku_id = sku_b
+"""
+
+DEVICE_RETENTION = _with(_LOGS) + """
+, firsts AS (SELECT mid, min(log_date) AS first_date FROM dau GROUP BY mid),
+sizes AS (SELECT first_date, count(*) AS devices FROM firsts GROUP BY first_date)
+SELECT first_date, date_diff('day', first_date::DATE, log_date::DATE)::INTEGER AS days_later,
+       any_value(devices) AS devices, count(*) AS returned, count(*) / any_value(devices) AS share
+FROM dau JOIN firsts USING (mid) JOIN sizes USING (first_date) GROUP BY 1, 2
+"""
+
+LAUNCH_TO_CLAIM_FUNNEL = _with(_LOGS) + """
+, launches AS (SELECT DISTINCT log_id, log_date, ch, mid, uid, ms FROM startups),
+owned AS (
+    SELECT e.evid, l.log_id FROM events e JOIN launches l ON e.mid = l.mid AND e.uid = l.uid AND l.ms <= e.ms
+    WHERE e.evid IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY e.log_id ORDER BY l.ms DESC, l.log_id DESC) = 1
+),
+flags AS (
+    SELECT log_id, bool_or(evid = 'clickItem') AS clicked, bool_or(evid = 'addCart') AS carted,
+           bool_or(evid = 'coupon') AS claimed FROM owned GROUP BY log_id
+)
+SELECT log_date, ch, count(*) AS launches, count(clicked) AS active, count(*) FILTER (WHERE clicked) AS clicked,
+       count(*) FILTER (WHERE carted) AS carted, count(*) FILTER (WHERE claimed) AS claimed,
+       count(*) FILTER (WHERE claimed) / count(*) AS claim_rate
+FROM launches LEFT JOIN flags USING (log_id) GROUP BY log_date, ch
+"""
+
+ALERT_PRECISION_BY_ACCOUNT = _with(_LOGS, _WINDOWS, _CHANGES) + """
+, named AS (
+    SELECT strftime(epoch_ms(ts), '%Y-%m-%d') AS alert_date, uid, min(ts) AS ts
+    FROM (SELECT ts, unnest(uids) AS uid FROM alerts) GROUP BY 1, 2
+)
+SELECT alert_date, count(*) AS accounts, count(*) FILTER (WHERE later) AS ordered,
+       count(*) FILTER (WHERE later) / count(*) AS share
+FROM (SELECT alert_date, EXISTS (SELECT 1 FROM otimes o WHERE o.user_id = n.uid AND epoch_ms(o.t) > n.ts) AS later
+      FROM named n) GROUP BY alert_date
+"""
+
+COUPON_ABUSE_RINGS = _with(_LOGS, _WINDOWS).replace("WITH", "WITH RECURSIVE", 1) + """
+, named AS (SELECT DISTINCT mid, uid FROM (SELECT mid, unnest(uids) AS uid FROM alerts) WHERE uid <> ''),
+reached AS (
+    SELECT uid, uid AS other FROM named
+    UNION
+    SELECT r.uid, b.uid FROM reached r JOIN named a ON a.uid = r.other JOIN named b ON b.mid = a.mid
+),
+rings AS (SELECT uid, min(other) AS ring_id FROM reached GROUP BY uid),
+devices AS (SELECT DISTINCT ring_id, mid FROM named JOIN rings USING (uid))
+SELECT uid, ring_id, (SELECT count(*) FROM rings r WHERE r.ring_id = x.ring_id) AS ring_accounts,
+       (SELECT count(*) FROM devices d WHERE d.ring_id = x.ring_id) AS ring_devices,
+       (SELECT count(*) FROM devices d JOIN alerts USING (mid) WHERE d.ring_id = x.ring_id) AS ring_alerts
+FROM rings x
+"""
+
+BY_QUERY |= {
+    "order_status_history": ORDER_STATUS_HISTORY,
+    "net_revenue_by_day": NET_REVENUE_BY_DAY,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
+    "device_retention": DEVICE_RETENTION,
+    "launch_to_claim_funnel": LAUNCH_TO_CLAIM_FUNNEL,
+    "alert_precision_by_account": ALERT_PRECISION_BY_ACCOUNT,
+    "coupon_abuse_rings": COUPON_ABUSE_RINGS,
+}
