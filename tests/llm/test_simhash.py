@@ -6,7 +6,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from shoppulse.llm import components, simhash
+from shoppulse.llm import simhash
+from shoppulse.operators import components
 from tests.llm.tables import documents, odd_rows, texts_of
 
 
