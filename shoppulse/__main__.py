@@ -1,8 +1,12 @@
-"""Command line: run one batch query, start one streaming job, or repair its table.
+"""Command line: run one batch query, start one streaming job, or keep a table up to date.
 
     python -m shoppulse query daily_active_devices --data DIR --out PATH [--param k=v ...]
     python -m shoppulse stream daily_active_devices --source DIR --out DIR --checkpoint DIR
     python -m shoppulse repair-order-lines --data DIR --table DIR
+    python -m shoppulse load-devices --data DIR --tables DIR [--through "2025-06-14 09"]
+    python -m shoppulse report-devices --tables DIR --date 2025-06-14
+    python -m shoppulse compact-devices --tables DIR
+    python -m shoppulse refresh-sale-index --data DIR --index DIR --date 2025-06-14
 
 Batch results are written as Parquet to a new folder ``--out`` (or shown
 when it is omitted).  Streams run every five seconds until stopped; ``--until-done``
@@ -18,6 +22,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from shoppulse.catalog import BATCH_QUERIES
+from shoppulse.plans import device_tables, sale_index
 from shoppulse.sources import tables
 from shoppulse.streaming import jobs
 
@@ -71,12 +76,36 @@ def main(argv: list[str] | None = None) -> int:
     repair = sub.add_parser("repair-order-lines", help="restore order lines that came too late for the stream")
     repair.add_argument("--data", required=True, help="folder holding change_entries.parquet")
     repair.add_argument("--table", required=True, help="output folder of the order_lines stream")
+    load = sub.add_parser("load-devices", help="add new logs to the kept device tables")
+    load.add_argument("--data", required=True, help="folder holding app_logs.parquet")
+    load.add_argument("--through", help="last hour to load, yyyy-MM-dd HH (default: all)")
+    report = sub.add_parser("report-devices", help="active and new devices of a day, from the kept tables")
+    report.add_argument("--date", required=True)
+    compact = sub.add_parser("compact-devices", help="merge the batches of the kept device tables")
+    for p in (load, report, compact):
+        p.add_argument("--tables", required=True, help="folder of the kept device tables")
+    index = sub.add_parser("refresh-sale-index", help="apply one day of changes to the sale search index")
+    index.add_argument("--data", required=True, help="folder holding change_entries.parquet")
+    index.add_argument("--index", required=True, help="folder of the index documents")
+    index.add_argument("--date", required=True)
     args = ap.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"shoppulse-{getattr(args, 'name', args.cmd)}").getOrCreate()
     if args.cmd == "repair-order-lines":
         jobs.repair_order_lines(spark, tables.change_entries(spark, args.data), args.table)
         return 0
+    if args.cmd == "load-devices":
+        device_tables.load(tables.app_logs(spark, args.data), args.tables, args.through)
+        return 0
+    if args.cmd == "report-devices":
+        device_tables.day_report(spark, args.tables, args.date).orderBy("name", "hour").show(50)
+        return 0
+    if args.cmd == "compact-devices":
+        device_tables.compact(spark, args.tables)
+        return 0
+    if args.cmd == "refresh-sale-index":
+        sale_index.refresh_sale_index(spark, args.data, args.date, args.index)
+        return 0
     if args.cmd == "query":
         df = BATCH_QUERIES[args.name](spark, args.data, **_params(args.param))
         if args.out:

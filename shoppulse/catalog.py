@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from shoppulse.plans import activity, alerting, backfill, collection, commerce, reports
+from shoppulse.plans import (
+    activity, alerting, backfill, collection, commerce, device_tables, reports, sale_index)
 
 BATCH_QUERIES = {
     "collect_app_logs": collection.collect_app_logs,
@@ -65,4 +66,6 @@ BATCH_QUERIES = {
     "products_bought_together": commerce.products_bought_together,
     "alert_precision_by_account": alerting.alert_precision_by_account,
     "coupon_abuse_rings": alerting.coupon_abuse_rings,
+    "load_active_devices": device_tables.load_active_devices,
+    "refresh_sale_index": sale_index.refresh_sale_index,
 }

@@ -82,6 +82,7 @@ def write_documents(docs: DataFrame, path: str, version: int) -> None:
 
     Readers keep the highest version of each ``doc_id``, so a later rewrite
     replaces a document and a repeated write of one version changes nothing.
+    A NULL ``doc`` deletes the document.
     """
     if docs.isEmpty():
         return
@@ -92,6 +93,6 @@ DOCUMENT_TABLE = "doc_id string, doc string, version bigint, batch string, attem
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """The stored documents: the latest version of each ``doc_id``."""
-    return sinks.read_keyed(spark, path, ["doc_id"], ["version"], schema=DOCUMENT_TABLE).select(
-        "doc_id", "doc")
+    """The stored documents: the latest version of each ``doc_id``, unless that deleted it."""
+    return (sinks.read_keyed(spark, path, ["doc_id"], ["version"], schema=DOCUMENT_TABLE)
+            .where(F.col("doc").isNotNull()).select("doc_id", "doc"))

@@ -755,3 +755,47 @@ BY_QUERY |= {
     "alert_precision_by_account": ALERT_PRECISION_BY_ACCOUNT,
     "coupon_abuse_rings": COUPON_ABUSE_RINGS,
 }
+
+LOAD_ACTIVE_DEVICES = _with(_LOGS) + """
+, delivered AS (
+    SELECT log_id, max(max(ms)) OVER (ORDER BY log_id) AS latest FROM parsed GROUP BY log_id
+),
+launches AS (
+    SELECT DISTINCT s.log_id, s.log_date, s.mid, s.ms, strftime(epoch_ms(latest), '%Y-%m-%d %H') AS load_hour
+    FROM startups s JOIN delivered USING (log_id)
+),
+seen AS (
+    SELECT *, min(ms) OVER (PARTITION BY log_date, mid ORDER BY strptime(load_hour, '%Y-%m-%d %H')
+                            RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 HOUR PRECEDING) AS seen_ms
+    FROM launches
+),
+new AS (
+    SELECT load_hour, log_date, count(*) AS new_devices
+    FROM (SELECT mid, min((load_hour, log_date)) AS k, k[1] AS load_hour, k[2] AS log_date FROM launches GROUP BY mid)
+    GROUP BY 1, 2
+)
+SELECT load_hour, log_date, count(*) AS before_skip, count(*) FILTER (WHERE seen_ms IS NULL OR ms < seen_ms) AS after_skip,
+       count(DISTINCT mid) FILTER (WHERE seen_ms IS NULL) AS inserted,
+       count(DISTINCT mid) FILTER (WHERE ms < seen_ms) AS moved, coalesce(any_value(new_devices), 0) AS new_devices
+FROM seen LEFT JOIN new USING (load_hour, log_date) GROUP BY 1, 2
+"""
+
+
+def _sales_before(bound: str) -> str:
+    """Sale rows from the entries committed before ``bound``."""
+    known = _CHANGES.replace("WHERE database", f"WHERE exec_time < {bound} AND database", 1)
+    return f"({_with(known)} SELECT * FROM sales)"
+
+
+REFRESH_SALE_INDEX = _with(_CHANGES) + f"""
+, day AS (SELECT d::TIMESTAMP AS d FROM order_day),
+old AS {_sales_before("(SELECT d FROM day)")},
+new AS {_sales_before("(SELECT d + INTERVAL 1 DAY FROM day)")}
+SELECT coalesce(n.order_detail_id, o.order_detail_id) AS order_detail_id,
+       CASE WHEN o.order_detail_id IS NULL THEN 'added' WHEN n.order_detail_id IS NULL THEN 'removed'
+            ELSE 'changed' END AS change,
+       n.* EXCLUDE (order_detail_id)
+FROM old o FULL JOIN new n ON o.order_detail_id = n.order_detail_id WHERE o IS DISTINCT FROM n
+"""
+
+BY_QUERY |= {"load_active_devices": LOAD_ACTIVE_DEVICES, "refresh_sale_index": REFRESH_SALE_INDEX}

@@ -34,13 +34,15 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write finished."""
+    fs, marker = _fs(spark, os.path.join(pattern, "_SUCCESS"))
+    return [str(f.getPath().getParent()) for f in fs.globStatus(marker) or []]
+
+
 def batch_committed(spark: SparkSession, path: str, batch_id: int | str) -> bool:
     """True when some attempt of the batch finished writing."""
-    fs, _ = _fs(spark, path)
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-        os.path.join(_batch_path(path, batch_id), "attempt=*", "_SUCCESS"))
-    found = fs.globStatus(pattern)
-    return found is not None and len(found) > 0
+    return bool(committed_folders(spark, os.path.join(_batch_path(path, batch_id), "attempt=*")))
 
 
 def _attempt_path(df: DataFrame, path: str, batch_id: int | str) -> str | None:
