@@ -13,7 +13,7 @@ from shoppulse.plans import common
 
 def device_window_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device and sliding window: coupon accounts and items, event count, click flag."""
-    return alerts.device_window_profiles(common.events(spark, data_dir))
+    return alerts.windows_from_panes(common.pane_table(spark, data_dir))
 
 
 def alert_candidate_windows(spark: SparkSession, data_dir: str) -> DataFrame:

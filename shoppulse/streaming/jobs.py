@@ -558,12 +558,13 @@ def start_realtime_reports(spark: SparkSession, dau_dir: str, orders_dir: str, t
 def hourly_report(spark: SparkSession, dau_dir: str, orders_dir: str,
                   days: DataFrame) -> DataFrame:
     """``day, hour, dau, order_amount`` for the given days, all 24 hours each."""
-    dau = (read_dau(spark, dau_dir).join(days.withColumnRenamed("day", "log_date"), "log_date",
-                                         "left_semi")
+    # A short list of days, so that only their folders of the device table are read.  An order may
+    # have moved to another day since, so its latest row is looked up first.
+    listed = [r["day"] for r in days.select("day").distinct().collect()]
+    dau = (read_dau(spark, dau_dir).where(F.col("log_date").isin(listed))
            .groupBy(F.col("log_date").alias("day"), F.col("log_hour").alias("hour"))
            .agg(F.count("*").alias("dau")))
-    amt = (read_orders(spark, orders_dir)
-           .join(days.withColumnRenamed("day", "create_date"), "create_date", "left_semi")
+    amt = (read_orders(spark, orders_dir).where(F.col("create_date").isin(listed))
            .groupBy(F.col("create_date").alias("day"), F.col("create_hour").alias("hour"))
            .agg(F.sum("total_amount").alias("order_amount")))
     grid = days.select("day", F.explode(F.array(*[F.lit(f"{h:02d}") for h in range(24)]))
