@@ -26,15 +26,20 @@ CRLF = "\r\n"
 SOURCE_HEADERS = ("content-type", "content-length", "content-language", "last-modified", "etag", "server", "location")
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|head)\b.*?(?:</\1\s*>|$)|<(/?[a-zA-Z][a-zA-Z0-9]*)[^>]*>|<[!?][^>]*>",
+    r"<!--.*?(?:-->|$)|<(script|style)\b.*?(?:</\1\s*>|$)|<(/?[a-zA-Z][a-zA-Z0-9]*)[^>]*>|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE)
+#: Tags of elements that show no text if they are closed, and what can hold such tags as mere characters.
+_PAIRED = re.compile(r"<(/?)(script|noscript|template|svg|title)\b[^>]*>|<!--|-->", re.IGNORECASE)
+_HEAD_END = re.compile(r"<(?:/head\s*>|body\b)", re.IGNORECASE)
+_IN_HEAD = frozenset("html head title meta link base basefont bgsound noframes noscript template".split())
 _BLOCKS = frozenset("""address article aside blockquote body br dd div dl dt fieldset figcaption figure footer form
 h1 h2 h3 h4 h5 h6 header hr li main nav ol option p pre section table td th tr ul""".split())
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.DOTALL | re.IGNORECASE)
 _LANG = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([A-Za-z0-9-]+)", re.IGNORECASE)
 _LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([A-Za-z0-9_-]+)", re.IGNORECASE)
-_DROPPED = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|$)", re.DOTALL | re.IGNORECASE)
+_DROPPED = re.compile(r"<!--.*?(?:-->|$)|<(script|style)\b.*?(?:</\1\s*>|$)|<(?:noscript|template)\b[^>]*>",
+                      re.DOTALL | re.IGNORECASE)
 _SPACES = re.compile(r"[ \t\r\f\v\xa0]+")
 
 
@@ -47,13 +52,72 @@ def derived_id(record_id: str, kind: str) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} of {record_id}')}>"
 
 
+def _closed(page: str) -> dict[int, int]:
+    """Start and end of every closed element that shows no text; a closing tag belongs to the last open one."""
+    tags, inside = [], None
+    for m in _PAIRED.finditer(page):
+        if m[2] and m[2].lower() != "script":
+            tags.append(m)
+        elif m[1] or m[0] == "-->":
+            if inside is not None:
+                del tags[inside:]
+            inside = None
+        else:
+            inside = len(tags)
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = {"noscript": [], "template": [], "svg": [], "title": []}
+    for m in tags:
+        name = m[2].lower()
+        if m[1]:
+            if opened[name]:
+                ends[opened[name].pop()] = m.end()
+        elif name != "svg" or not m[0].endswith("/>"):
+            opened[name].append(m.start())
+    return ends
+
+
+def _shown(page: str, closed_head: bool = False) -> str:
+    """``page`` without tags and hidden elements; ``closed_head`` if it stops where a head is closed."""
+    ends, pieces, at, head = _closed(page), [], 0, None
+    while m := _TOKEN.search(page, at):
+        pieces.append(page[at:m.start()])
+        at = ends.get(m.start(), m.end())
+        name = (m[2] or "").lstrip("/").lower()
+        if name in _BLOCKS:
+            pieces.append("\n")
+        if name == "head":
+            head = len(pieces) if head is None else head
+        elif name and name not in _IN_HEAD:
+            head = None
+    pieces.append(page[at:])
+    return "".join(pieces[:head] if closed_head else pieces)
+
+
 def plain_text(page: str) -> str:
-    """Readable text of an HTML page: a line per block, without scripts, styles and head."""
-    text = _TOKEN.sub(lambda m: "\n" if (m[2] or "").lstrip("/").lower() in _BLOCKS else "", page.replace("\n", " "))
+    """Readable text of an HTML page: a line per block, without scripts, styles and head.
+
+    A head ends at the first tag that cannot stand in it, closed or not.  Of
+    an svg, noscript or template that is never closed only the tag is left out.
+    """
+    page = page.replace("\n", " ")
+    end = _HEAD_END.search(page)
+    if end and end[0][1] == "/":
+        text = _shown(page[:end.start()], closed_head=True) + _shown(page[end.end():])
+    else:
+        text = _shown(page)
     lines = (_SPACES.sub(" ", line).strip() for line in html.unescape(text).split("\n"))
     return "\n".join(filter(None, lines))
 
 
+def _without_hidden(page: str) -> str:
+    """``page`` with its tags, but without comments, scripts, styles and closed noscript and template elements."""
+    ends, pieces, at = _closed(page), [], 0
+    while m := _DROPPED.search(page, at):
+        pieces.append(page[at:m.start()])
+        at = ends.get(m.start(), m.end())
+    return "".join(pieces) + page[at:]
+
+
 def split_response(block: bytes) -> tuple[str, dict[str, str], bytes]:
     """Status line, headers (lower-case names) and body of an HTTP response."""
     head, _, body = block.partition(b"\r\n\r\n")
@@ -69,7 +133,7 @@ def page_fields(url: str, status: str, headers: dict[str, str], body: bytes, pag
     """What the metadata record says of a page, in order."""
     fields = [("http-status", status)]
     fields += [(f"http-{name}", headers[name]) for name in SOURCE_HEADERS if name in headers]
-    seen = _DROPPED.sub("", page)
+    seen = _without_hidden(page)
     if title := _TITLE.search(seen):
         fields.append(("title", _one_line(title[1])))
     if lang := _LANG.search(seen):

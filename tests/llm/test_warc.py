@@ -1,6 +1,8 @@
 import glob
 import gzip
 
+import pytest
+
 from shoppulse.llm import warc
 
 # A made-up response of a made-up site.
@@ -54,3 +56,30 @@ def test_odd_responses(spark):
     texts = {r.refers_to: r.block for r in got}
     assert len(got) == 7 and texts["<urn:1>"] == "" and texts["<urn:2>"] == "y" and texts["<urn:3>"] == "Grüße"
     assert warc.derive_records(table(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("page, text", [
+    # Made-up pages with tags left out.
+    ("<html><head><title>T</title><meta charset=utf-8><style>p{}</style><body><p>One</p>two", "One\ntwo"),
+    ("<head><title>T</title><noscript><img src=a></noscript><link href=b><h1>One</h1>two", "One\ntwo"),
+    ("<head><title>T</title>One <b>two</b>", "One two"),
+    ("<head><title>T</title><body>One<script>w('<head></head>')</script> two", "One two"),
+    ("<head><title>T</title><script src=a></head><body>One<script>b</script> two", "One two"),
+    ("<head><title>T</head><body>One", "One"),
+    *((f"<head></head><p>One<{tag} id=a><p>two<{tag}>no</{tag}><p>three<script>'</{tag}>'</script>", "One\ntwo\nthree")
+      for tag in ("svg", "noscript", "template")),
+    ("<p>One<svg><svg>no</svg>no</svg><svg/> two<noscript><script src=a></noscript> three", "One two three"),
+])
+def test_unclosed_elements_keep_the_text_after_them(page, text):
+    assert warc.plain_text(page) == text
+
+
+def test_unclosed_elements_keep_the_links_after_them():
+    for tag in ("noscript", "template"):
+        fields = warc.page_fields("http://x.example/", "", {}, b"", f"<{tag}><title>T</title><a href=b>c</a>")
+        assert ("title", "T") in fields and ("outlink", "http://x.example/b") in fields
+
+
+def test_many_unclosed_elements_take_linear_time():
+    for tag in ("svg", "noscript", "template", "title", "head", "head><p"):
+        assert warc.plain_text(f"<{tag}>" * 100_000 + "x") == "x"
