@@ -32,6 +32,12 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+.])(?<![0-9][ -])[0-9]{2,5}\)?[ /.-][0-9]{3,4}[ .-]?[0-9]{2,4}(?![ -]?[0-9])")
+#: Characters of an account number by country; those of other countries may have any length.
+IBAN_LENGTHS = {x[:2]: int(x[2:]) for x in """AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28
+CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23
+IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23
+PK24 PL28 PS29 PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24
+XK20 YE30""".split()}
 #: Words that make a kind likelier when they stand near a span.
 CONTEXT = {
     "email": ("email", "e-mail", "mail", "contact", "write"),
@@ -81,6 +87,20 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, done))
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """A match may take in capitals and numbers around the account number, so each of its words can be the last."""
+    m = _IBAN.search(text)
+    while m:
+        ends = [i for i in range(len(m[0]), 14, -1) if m[0][i:i + 1] in ("", " ")]
+        valid = [i for i in ends if 15 <= len(account := m[0][:i].replace(" ", "")) <= 34 and mod97(account)]
+        length = IBAN_LENGTHS.get(m[0][:2])
+        exact = [i for i in valid if i - m[0].count(" ", 0, i) == length]
+        # With a known length, a shorter part that passes by chance is no account number.
+        if found := exact or [i for i in valid if length is None or i == len(m[0])]:
+            yield m.start(), m.start() + found[0]
+        m = _IBAN.search(text, m.start() + (found[0] if found else 1))
+
+
 def _digits(text: str) -> str:
     return "".join(filter(str.isdigit, text))
 
@@ -99,9 +119,7 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
     for m in _PHONE.finditer(text):
         if 10 <= len(_digits(m[0])) <= 15:
             yield "phone", *m.span()
-    for m in _IBAN.finditer(text):
-        if 15 <= len(account := m[0].replace(" ", "")) <= 34 and mod97(account):
-            yield "iban", *m.span()
+    yield from (("iban", *span) for span in _ibans(text))
     for m in _LOCAL_PHONE.finditer(text):
         if 8 <= len(_digits(m[0])) <= 12:
             yield "local_phone", *m.span()

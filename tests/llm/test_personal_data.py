@@ -47,6 +47,17 @@ def test_checksums_and_context_add_spans():
     assert near > far
 
 
+@pytest.mark.parametrize("before, after", [
+    ("", " BIC COBADEFFXXX"), ("", " A company"), ("", " 2024 and"), ("REF AB12 ", " X"), ("", " GB82 WEST 1234 5698 7654 32"),
+    ("IBAN", "")])
+def test_account_numbers_among_capitals_and_numbers(before, after):
+    # Published sample account numbers, not real ones.
+    account = "DE89 3704 0044 0532 0130 00"
+    text = f"{before} {account}{after}"
+    found = [text[s.start:s.end] for s in personal_data.find_spans(text) if s.kind == "iban"]
+    assert found == [account] + [after.strip()] * after.startswith(" GB82")
+
+
 def test_query_on_the_odd_sample(spark, data_root):
     texts = texts_of(data_root, spark)
     got = queries.personal_data_spans(spark, os.path.join(data_root, "odd")).collect()
