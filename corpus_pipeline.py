@@ -30,10 +30,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every near-duplicate group."""
-    first = (simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-             .where("doc_id = component_id").select("doc_id").distinct())
-    return docs.select(*COLUMNS).join(first, "doc_id", "left_semi")
+    """Keep exactly one row of every near-duplicate group, that with the smallest ``doc_id``.
+
+    Rows without ``doc_id`` are grouped by their text like any other, and of
+    repeated rows with the same ``doc_id`` one stays.
+    """
+    return simhash.first_of_groups(docs.select(*COLUMNS), shingle_words=4, max_bits=4)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,12 +13,13 @@ as all pairs, and long lists are split into cells that are compared in blocks.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shoppulse import session
 from shoppulse.llm.common import ASCII_LOWER, as_bytes, slices
@@ -52,16 +53,18 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * counts > len(starts)).tobytes(), "big")
 
 
-def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id, fingerprint`` (long, its 64 bits) of every row; null texts count as empty."""
+def fingerprints(documents: DataFrame, shingle_words: int, columns: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """``columns`` and ``fingerprint`` (long, its 64 bits) of every row; null texts count as empty."""
+    rows = documents.withColumns({"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")}).select(
+        *dict.fromkeys([*columns, "text"]))
+    names = [*columns, "fingerprint"]
+
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            prints = np.array([fingerprint(x or b"", shingle_words) for x in as_bytes(batch.column(1))], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))],
-                                             names=["doc_id", "fingerprint"])
+            prints = np.array([fingerprint(x or b"", shingle_words) for x in as_bytes(batch.column("text"))], np.uint64)
+            yield pa.RecordBatch.from_arrays([*map(batch.column, columns), pa.array(prints.view(np.int64))], names=names)
 
-    return (documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(hashed, "doc_id long, fingerprint long"))
+    return rows.mapInArrow(hashed, StructType([*(rows.schema[c] for c in columns), StructField("fingerprint", LongType())]))
 
 
 def _byte_choices(max_bits: int) -> list[tuple[int, ...]]:
@@ -190,3 +193,24 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int
     classes = distinct.join(found, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id"))
     return prints.join(classes, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+
+
+def first_of_groups(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """Exactly one row of every group of near-duplicates, with all columns.
+
+    Groups follow from the texts alone, so different texts stay apart even if
+    they share a ``doc_id`` or have none.  The row with the smallest ``doc_id``
+    is kept, one without only if the whole group has none, and any one of the
+    rows that share that ``doc_id`` and its fingerprint.
+    """
+    prints = session.cut_lineage(
+        fingerprints(documents, shingle_words).groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")),
+        "distinct-fingerprints")
+    found = connected_components(near_links(prints.select("fingerprint", F.col("fingerprint").alias("node")), max_bits))
+    key = ["fingerprint", "id"]
+    own_id = F.expr("coalesce(doc_id, 9223372036854775807L)").alias("id")  # rows without one come last
+    first = (prints.select("fingerprint", own_id).join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+             .groupBy(F.coalesce("component", "fingerprint")).agg(F.min(F.struct("id", "fingerprint")).alias("first"))
+             .select("first.*"))
+    return (fingerprints(documents, shingle_words, documents.columns).select("*", own_id)
+            .join(first, key, "left_semi").dropDuplicates(key).select(*documents.columns))

@@ -1,4 +1,5 @@
 import os
+import random
 
 import corpus_pipeline
 from tests.llm.tables import PROSE, documents, odd_rows
@@ -36,3 +37,11 @@ def test_near_copies_leave_one_document(spark, scratch_dir):
     rows = [(i, PROSE if i < 5 else f"{i} " + " ".join(reversed(PROSE.split()))[i:], "en", "a") for i in (4, 3, 2, 9)]
     got = corpus_pipeline.drop_near_duplicates(spark, documents(spark, rows), scratch_dir)
     assert sorted(r.doc_id for r in got.collect()) == [2, 9]
+
+
+def test_one_row_stays_of_groups_with_missing_and_repeated_ids(spark, scratch_dir):
+    words = PROSE.split()
+    a, b, c, d, e = (" ".join(random.Random(i).sample(words, len(words))) for i in range(5))
+    rows = [(None, a), (None, b), (None, b), (5, c), (5, c), (None, c), (6, c), (7, d), (7, e), (None, None), (None, "")]
+    got = corpus_pipeline.drop_near_duplicates(spark, documents(spark, rows), scratch_dir).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in got) == sorted([(0, a), (0, b), (5, c), (7, d), (7, e), (0, "")])
