@@ -17,11 +17,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from shoppulse.llm.common import bounded_sample, slices
+from shoppulse.llm.common import slices
 
 #: Letter trigrams are hashed to so many numbers.
 WIDTH = 1 << 16
-#: Trigram counts come from at most about so many texts.
+#: Trigram counts come from at most about so many texts of each language.
 MAX_FIT_ROWS = 12_000
 #: Cost of changing the language between two words, in nats.
 SWITCH = 12.0
@@ -136,21 +136,34 @@ def viterbi(scores: np.ndarray, switch: float) -> np.ndarray:
     return path
 
 
+def _sample(documents: DataFrame, max_rows: int) -> DataFrame:
+    """All labelled texts of a language if there are at most ``max_rows``, else about that many."""
+    rows = documents.select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string")).where(
+        "lang is not null and text is not null")
+    large = rows.groupBy("lang").count().where(F.col("count") > max_rows).collect()
+    if not large:
+        return rows
+    slots = 1 << 30
+    taken = F.create_map(*[F.lit(x) for r in large for x in (r["lang"], int(slots * max_rows / r["count"]))])
+    slot = F.expr(f"pmod(if(doc_id is null, xxhash64(text, 'sample'), xxhash64(doc_id, 'sample')), {slots})")
+    return rows.where(slot < F.coalesce(taken[F.col("lang")], F.lit(slots)))
+
+
 def fit_languages(documents: DataFrame, max_fit_rows: int = MAX_FIT_ROWS, switch: float = SWITCH) -> LanguageModel:
-    """Count trigrams and scripts per ``lang`` over at most about ``max_fit_rows`` texts.
+    """Count trigrams and scripts per ``lang`` over at most about ``max_fit_rows`` texts of each.
 
-    Texts are chosen by a hash of ``doc_id`` and counted where they are stored;
-    rows without ``lang`` or text are left out.  Without any row the model
-    knows no language and answers "und".
+    A rare language is thus learned from all its texts, however large the
+    table is.  Texts are chosen by a hash of ``doc_id`` (of the text where it
+    is null) and counted where they are stored; rows without ``lang`` or text
+    are left out.  Without any row the model knows no language and answers
+    "und".
     """
-    rows = bounded_sample(documents.where("lang is not null"), "doc_id", max_fit_rows)
+    rows = _sample(documents, max_fit_rows)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
         for batch in slices(batches):
             for text, lang in zip(*(c.to_pylist() for c in batch.columns)):
-                if text is None:
-                    continue
                 grams, first, _, scripts = letter_trigrams(text)
                 own = counts.setdefault(lang, np.zeros(WIDTH + 256, np.int64))
                 own[:WIDTH] += np.bincount(grams, minlength=WIDTH)
@@ -160,7 +173,7 @@ def fit_languages(documents: DataFrame, max_fit_rows: int = MAX_FIT_ROWS, switch
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), pa.array(at), pa.array(own[at])],
                                              names=["lang", "item", "n"])
 
-    found = (rows.select(F.col("text").cast("string"), F.col("lang").cast("string"))
+    found = (rows.select("text", "lang")
              .mapInArrow(count, "lang string, item long, n long")
              .groupBy("lang", "item").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(found["lang"].unique())

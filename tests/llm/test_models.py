@@ -30,6 +30,13 @@ def languages(spark):
     return language.fit_languages(documents(spark, [(i, t, k, "a") for i, (k, t) in enumerate(texts.items())]), switch=3.0)
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    rows = [(i, f"the house number {i}", "en", "a") for i in range(3000)]
+    rows += [(None, f"la maison {i}", "fr", "a") for i in range(200)] + [(9000 + i, "das Haus", "de", "a") for i in range(3)]
+    model = language.fit_languages(documents(spark, rows), max_fit_rows=50)
+    assert model.languages == ["de", "en", "fr"] and model.predict("das Haus")[0] == "de"
+
+
 def test_spans_of_a_mixed_text(spark):
     model = languages(spark)
     text = "the old house and the garden, das Haus und der Garten mit alten Bäumen; дом и сад"
