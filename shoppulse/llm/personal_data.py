@@ -32,6 +32,9 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+.])(?<![0-9][ -])[0-9]{2,5}\)?[ /.-][0-9]{3,4}[ .-]?[0-9]{2,4}(?![ -]?[0-9])")
+#: Four groups or more with pairs among them (three could be a date), or digits without separators.
+_GROUPED_PHONE = re.compile(r"(?<![0-9+.])(?<![0-9][ -])(?:[0-9]{2,5}\)?[ /.-][0-9]{2,4}([ .-])[0-9]{2,4}(?:\1[0-9]{2,4}){1,3}"
+                            r"|[0-9]{8,12})(?![ -]?[0-9]|\.[0-9])")
 #: Characters of an account number by country; those of other countries may have any length.
 IBAN_LENGTHS = {x[:2]: int(x[2:]) for x in """AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28
 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23
@@ -120,9 +123,10 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
         if 10 <= len(_digits(m[0])) <= 15:
             yield "phone", *m.span()
     yield from (("iban", *span) for span in _ibans(text))
-    for m in _LOCAL_PHONE.finditer(text):
-        if 8 <= len(_digits(m[0])) <= 12:
-            yield "local_phone", *m.span()
+    for pattern in (_GROUPED_PHONE, _LOCAL_PHONE):
+        for m in pattern.finditer(text):
+            if 8 <= len(_digits(m[0])) <= 12:
+                yield "local_phone", *m.span()
 
 
 def find_spans(text: str) -> list[Span]:
@@ -132,7 +136,9 @@ def find_spans(text: str) -> list[Span]:
         around = text[max(0, start - NEAR):start] + " \n " + text[end:end + NEAR]
         score = _ALONE[kind] + _CONTEXT_SCORE * bool(_CONTEXT_WORDS[kind].search(around))
         base = kind in BASE_KINDS
-        if base or score >= THRESHOLD and not any(s.start < end and start < s.end for s in found):
+        # Four groups of a longer dotted number look like an IP address, which does not hide the number.
+        if base or score >= THRESHOLD and not any(
+                s.start < end and start < s.end and (s.kind != "ip" or s.end - s.start >= end - start) for s in found):
             found.append(Span(kind, start, end, round(score, 2)))
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 

@@ -58,6 +58,15 @@ def test_account_numbers_among_capitals_and_numbers(before, after):
     assert found == [account] + [after.strip()] * after.startswith(" GB82")
 
 
+@pytest.mark.parametrize("number", [
+    # Made-up numbers.
+    "01 42 68 53 00", "01.42.68.53.00", "01711234567", "044 668 18 00", "(01) 42 68 53 00", "12 34 56 78", "0171 555 7713"])
+def test_local_phone_numbers_need_context(number):
+    text = f"Téléphone: {number}, or 2024-01-15 12:30."
+    for text, found in ((text, [number.lstrip("(")]), (f"Item {number} of the list", [])):
+        assert [text[s.start:s.end] for s in personal_data.find_spans(text) if s.kind != "ip"] == found
+
+
 def test_query_on_the_odd_sample(spark, data_root):
     texts = texts_of(data_root, spark)
     got = queries.personal_data_spans(spark, os.path.join(data_root, "odd")).collect()
