@@ -5,7 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from shoppulse.llm import bpe, language, line_dedup, mixing, nearest, personal_data, quality_classifier, quality_rules, simhash
+from shoppulse.llm import (
+    bpe, language, line_dedup, mixing, nearest, packing, personal_data, quality_classifier, quality_rules, simhash,
+    token_alignment)
 from shoppulse.llm.common import documents, held_out
 from shoppulse.sources.tables import read_table
 
@@ -72,3 +74,14 @@ def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix of sources takes."""
     return mixing.mix_sources(documents(spark, data_dir))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training sequences of 2048 tokens: every piece of every document and where it lies."""
+    return packing.pack_documents(documents(spark, data_dir), bpe.tokenizer_file())
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary correspond in every document."""
+    return token_alignment.align_tokens(documents(spark, data_dir), bpe.tokenizer_file(name="byte_bpe_50k.json"),
+                                        token_alignment.model_file())
