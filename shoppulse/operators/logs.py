@@ -20,15 +20,23 @@ BAD_JSON = "bad_json"
 NO_MID = "no_mid"
 
 
+#: Stands behind a body while it is parsed; no app sends it.
+_END = "end of body 0f6a2c"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def _with_parsed(df: DataFrame, text_col: str) -> DataFrame:
     """Add ``j``, the text parsed with the explicit log schema.
 
-    The text is read as the only element of an array.  Unlike a parse of the
-    text itself, this refuses blank texts and anything after the closing brace.
+    The text is read as the first of two array elements; the second marks the
+    end.  Blank texts, several values, and anything behind the closing brace
+    change what comes back, and are refused.  The parsed body passes through
+    ``explode_outer``, which keeps Spark from repeating the parse in each filter.
     """
-    body = F.from_json(F.concat(F.lit("["), F.col(text_col), F.lit("]")),
-                       T.ArrayType(schemas.LOG_BODY), {"allowSingleQuotes": "false"})
-    return df.withColumn("_bodies", body).withColumn("j", F.expr("if(size(_bodies) = 1, _bodies[0], null)")).drop("_bodies")
+    both = F.from_json(F.concat(F.lit("["), F.col(text_col), F.lit(f',{{"evid":"{_END}"}}]')),
+                       T.ArrayType(schemas.LOG_BODY), _STRICT)
+    body = F.expr(f"array(if(size(_both) = 2 and _both[1].evid = '{_END}', _both[0], null))")
+    return df.withColumn("_both", both).select(*[F.col(c) for c in df.columns], F.explode_outer(body).alias("j"))
 
 
 def parse_logs(logs: DataFrame) -> DataFrame:
@@ -65,25 +73,34 @@ def reject_reason() -> Column:
             .when(mid_text().isNull(), F.lit(NO_MID)))
 
 
+#: A top-level or nested key ``ts`` with a simple value.
+_TS_KEY = r'"ts"\s*:\s*'
+_SIMPLE_TS = _TS_KEY + r'("(?:[^"\\]|\\.)*+"|[-+.0-9eE]+|true|false|null)(?=\s*[,}])'
+
+
 def stamped_value() -> Column:
     """The body with key ``ts`` set to the receive time in epoch ms.
 
     Every other key, value and nesting level is kept.  A body without a
     top-level ``ts`` (nearly all) gets ``"ts":<ms>`` appended as text, so its
-    bytes stay as sent; a body with one is rebuilt from its parsed map with
-    the key replaced.  A body whose keys repeat cannot be a map; it keeps its
-    text, and the appended ``ts`` is the one that readers take, the last.
+    bytes stay as sent.  If the body names ``ts`` once, with a simple value, that
+    value is replaced in the text.  Otherwise the body is rebuilt from its parsed
+    map.  A body whose keys repeat cannot be a map; it keeps its text, and the
+    appended ``ts`` is the one that readers take, the last.
     """
     ms = F.col("ts").cast("string")
     open_part = F.regexp_replace(F.col("body"), "\\}\\s*$", "")
     appended = F.concat(open_part, F.when(F.trim(open_part) == "{", F.lit("")).otherwise(F.lit(",")),
                         F.lit('"ts":'), ms, F.lit("}"))
+    once = (F.regexp_count("body", F.lit(_TS_KEY)) == 1) & F.col("body").rlike(_SIMPLE_TS)
+    replaced = F.regexp_replace(F.col("body"), F.lit(_SIMPLE_TS), F.concat(F.lit('"ts":'), ms))
     as_map = F.try_variant_get(F.try_parse_json("body"), "$", "map<string,variant>")
     rebuilt = F.to_json(F.map_concat(
         F.map_filter(as_map, lambda k, _: k != "ts"),
         F.create_map(F.lit("ts"), F.col("ts").cast("variant"))))
     return (F.when(~is_object(), F.lit(None).cast("string"))
             .when(F.col("j.ts").isNull(), appended)
+            .when(once, replaced)
             .when(as_map.isNotNull(), rebuilt)
             .otherwise(appended))
 

@@ -85,9 +85,26 @@ def test_stamp_keeps_bytes_and_replaces_client_time(spark):
 
 
 def test_only_single_json_objects_are_accepted(spark):
-    bad = ["", "  ", "{'type':'startup'}", '{"mid":"m"} x', '{"mid":"m"} {"mid":"n"}', '{"mid":"m"},{"mid":"n"}', "[1]", "null", "5"]
+    bad = ["", "  ", "{'type':'startup'}", '{"mid":"m"} x', '{"mid":"m"} {"mid":"n"}', '{"mid":"m"},{"mid":"n"}', "[1]", "null", "5",
+           '{"type":"startup","mid":"m"}]', '{"mid":"m"}] more', '{"mid":"m"}]}', '{"mid":NaN}', '{"mid":"m","n":Infinity}',
+           '{"mid":"m"', '{"mid":"m"},']
     good = ['{"mid":"m"}', ' {"mid":"} x"} ', "{}", '{"mid":"m","mid":"n","ts":5}']
     rows = L.collect_logs(logs(spark, [(i, at(i), text) for i, text in enumerate(bad + good)])).orderBy("log_id").collect()
     assert [r.topic for r in rows] == ["rejected"] * len(bad) + ["event"] * len(good)
     assert [json.loads(r.value)["ts"] for r in rows[len(bad):]] == [
         int(at(i).timestamp() * 1000) for i in range(len(bad), len(rows))]
+
+
+def test_client_time_is_replaced_in_the_text(spark):
+    texts = ['{"n":1e400,"ts": 5 ,"k":12345678901234567890123456789012345678901}', '{"ts":"a \\" b","v":"\\"ts\\":1"}',
+             '{"v":"ts","ts":null}', '{"ts":{"a":1},"b":2}', '{"x":{"ts":1},"ts":2}']
+    got = [r.value for r in L.collect_logs(logs(spark, [(i, at(0), t) for i, t in enumerate(texts)])).orderBy("log_id").collect()]
+    ms = int(at(0).timestamp() * 1000)
+    assert got[0] == '{"n":1e400,"ts":%d ,"k":12345678901234567890123456789012345678901}' % ms
+    assert [json.loads(v) for v in got[1:]] == [{"ts": ms, "v": '"ts":1'}, {"v": "ts", "ts": ms}, {"ts": ms, "b": 2},
+                                                {"x": {"ts": 1}, "ts": ms}]
+
+
+def test_a_body_is_parsed_once(spark):
+    df = L.startup_logs(logs(spark, [(1, at(0), body(type="startup", mid="m"))])).where("uid is not null and log_hour > '0'")
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
