@@ -6,13 +6,20 @@ key with a min/max over an ordering struct.  A batch whose earlier attempt
 already committed (its ``_SUCCESS`` marker exists) is not written again, so a
 replayed micro-batch changes nothing and no existing file is ever removed.
 An attempt that died before committing leaves only hidden temporary files,
-which readers skip.  ``compact`` rewrites a table as one merged batch into a
-new folder.  Archives and topics are append-only JSON lines partitioned by a
+which readers skip.
+
+Small batches would make readers open ever more files.  ``merge_batches``
+therefore merges every ten into one larger folder, ten of those into one of the
+next level, and so on, while jobs go on writing.  A list of live folders
+(``_live``) tells readers which merged folders stand for which batches; the
+batches themselves stay, for streams that read them as their source.
+``compact`` rewrites a table as one merged batch into a new folder.  Archives and topics are append-only JSON lines partitioned by a
 column.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 
@@ -89,6 +96,92 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _sequence(batch: str) -> tuple[str, int]:
+    """A batch name as the run that wrote it and its number there."""
+    run, _, number = batch.rpartition("-")
+    return (run, int(number)) if number.isdigit() else (batch, 0)
+
+
+def _live_list(spark: SparkSession, path: str) -> dict:
+    """The newest list: merged ``folders`` with their level, and the last batch of each run ``through`` which they reach."""
+    fs, pattern = _fs(spark, os.path.join(path, "_live", "*"))
+    newest = max((f.getPath() for f in fs.globStatus(pattern) or []), key=lambda p: int(p.getName()), default=None)
+    if newest is None:
+        return {"version": 0, "folders": {}, "through": {}}
+    stream = fs.open(newest)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+def _unmerged(spark: SparkSession, path: str, live: dict) -> list[str]:
+    """Names of the batches that no merged folder stands for yet."""
+    fs, pattern = _fs(spark, os.path.join(path, "batch=*"))
+    names = [f.getPath().getName().removeprefix("batch=") for f in fs.globStatus(pattern) or []]
+    return [n for n in names if _sequence(n)[1] > live["through"].get(_sequence(n)[0], -1)]
+
+
+def _read_folders(spark: SparkSession, path: str, batches: list[str], merged: list[str], schema) -> DataFrame:
+    """Rows of some batches and merged folders, without the bookkeeping columns."""
+    # An explicit schema keeps partition values as written (no date inference).
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    parts = []
+    if batches:
+        parts.append(reader.option("basePath", path).parquet(*[_batch_path(path, b) for b in batches]))
+    if merged:
+        base = os.path.join(path, "_merged")
+        parts.append(reader.option("basePath", base).parquet(*[os.path.join(base, m) for m in merged]))
+    parts = [p.drop(*BOOKKEEPING, "folder") for p in parts]
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def read_rows(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """All stored versions of all rows, from as few folders as hold them."""
+    live = _live_list(spark, path)
+    batches = _unmerged(spark, path, live) if live["version"] else []
+    if not batches and not live["folders"]:
+        return (spark.read.schema(schema) if schema is not None else spark.read).parquet(path).drop(*BOOKKEEPING)
+    return _read_folders(spark, path, batches, list(live["folders"]), schema)
+
+
+def _one_per_key(rows: DataFrame, key: list[str], order: list[str], keep: str) -> DataFrame:
+    return first_per_key(rows, key, order, keep) if order else rows.dropDuplicates(key)
+
+
+def merge_batches(spark: SparkSession, path: str, schema, key: list[str], order: list[str], keep: str = "max",
+                  partition_by: list[str] | None = None, fan: int = 10) -> None:
+    """Merge folders of equal level wherever there are ``fan`` of them.
+
+    Readers find the same rows before and after, in at most ``fan`` folders per
+    level.  Only the job that writes the table's numbered batches may call
+    this; others may go on adding batches.  A merge that is broken off changes
+    nothing.
+    """
+    live = _live_list(spark, path)
+    level = 0
+    batches = _unmerged(spark, path, live)
+    while True:
+        merged = [] if level == 0 else [f for f, at in live["folders"].items() if at == level]
+        if len(batches if level == 0 else merged) < fan:
+            return
+        rows = _one_per_key(_read_folders(spark, path, [] if level else batches, merged, schema), key, order, keep)
+        folder = f"folder={uuid.uuid4().hex}"
+        writer = rows.hint("rebalance", *(partition_by or [])).write
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(os.path.join(path, "_merged", folder))
+        through = dict(live["through"])
+        for run, number in map(_sequence, [] if level else batches):
+            through[run] = max(number, through.get(run, -1))
+        folders = {f: at for f, at in live["folders"].items() if f not in merged} | {folder: level + 1}
+        live = {"version": live["version"] + 1, "folders": folders, "through": through}
+        fs, target = _fs(spark, os.path.join(path, "_live", f".{live['version']}"))
+        stream = fs.create(target, True)
+        stream.write(bytearray(json.dumps(live).encode()))
+        stream.close()
+        fs.rename(target, _fs(spark, os.path.join(path, "_live", str(live["version"])))[1])
+        level += 1
+
+
 def read_keyed(spark: SparkSession, path: str, key: list[str], order: list[str],
                keep: str = "max", schema=None) -> DataFrame:
     """One row per ``key`` from all batches: the row with the max (or min) ``order``.
@@ -101,9 +194,7 @@ def read_keyed(spark: SparkSession, path: str, key: list[str], order: list[str],
     """
     if schema is not None and not table_exists(spark, path):
         return spark.createDataFrame([], schema)
-    # An explicit schema keeps partition values as written (no date inference).
-    df = (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
-    return first_per_key(df.drop(*BOOKKEEPING), key, order, keep)
+    return first_per_key(read_rows(spark, path, schema), key, order, keep)
 
 
 def compact(spark: SparkSession, path: str, out_path: str, key: list[str], order: list[str],
@@ -119,8 +210,7 @@ def scan_day(spark: SparkSession, path: str, date_col: str, date: str, key: list
     that day's folders are read), one row per key."""
     if schema is not None and not table_exists(spark, path):
         return spark.createDataFrame([], schema)
-    df = (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
-    return first_per_key(df.where(F.col(date_col) == date).drop(*BOOKKEEPING), key, order, keep)
+    return first_per_key(read_rows(spark, path, schema).where(F.col(date_col) == date), key, order, keep)
 
 
 def append_json(df: DataFrame, path: str, partition_by: list[str]) -> None:
