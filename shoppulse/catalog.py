@@ -68,4 +68,5 @@ BATCH_QUERIES = {
     "coupon_abuse_rings": alerting.coupon_abuse_rings,
     "load_active_devices": device_tables.load_active_devices,
     "refresh_sale_index": sale_index.refresh_sale_index,
+    "sale_word_index": sale_index.sale_word_index,
 }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from shoppulse import schemas
+from shoppulse import schemas, session
 from shoppulse.functions import age_band, keyword_words, text_words
 from shoppulse.operators.orders import _latest_by_key
 
@@ -44,7 +44,7 @@ def order_details(rows: DataFrame) -> DataFrame:
     return latest.select(
         F.col("id").alias("order_detail_id"), "order_id", "sku_id", "sku_name", "sku_tm_id",
         F.col("sku_price").try_cast("decimal(18,2)").alias("sku_price"),
-        F.col("sku_num").try_cast("bigint").alias("sku_num"), "seq")
+        F.col("sku_num").try_cast("bigint").alias("sku_num"), "seq", "pos")
 
 
 def order_lines(details: DataFrame, orders: DataFrame) -> DataFrame:
@@ -127,13 +127,28 @@ def facet_shares(facets: DataFrame) -> DataFrame:
 
 
 def page_of(matches: DataFrame, page: int, size: int) -> DataFrame:
-    """Matches at positions ``(page-1)*size+1 .. page*size`` by ``order_detail_id``."""
+    """Matches at positions ``(page-1)*size+1 .. page*size`` by ``order_detail_id``.
+
+    For a later page the matches are sorted once into ranges; the number of rows
+    per range tells where the page starts, so no more than ``size`` rows are gathered.
+    """
     if size not in PAGE_SIZES:
         raise ValueError(f"page size must be one of {PAGE_SIZES}, got {size}")
     if page < 1:
         raise ValueError(f"page numbers start at 1, got {page}")
-    return (matches.orderBy("order_detail_id")
-            .offset((page - 1) * size).limit(size))
+    if page == 1:
+        return matches.orderBy("order_detail_id").limit(size)
+    ranges = session.cut_lineage(
+        matches.orderBy("order_detail_id").withColumn("_slot", F.monotonically_increasing_id()), "sorted-matches")
+    counts = ranges.groupBy(F.shiftright("_slot", 33).alias("range")).count().orderBy("range").collect()
+    first, wanted = (page - 1) * size, F.lit(False)
+    for r in counts:
+        low, high = max(first, 0), min(first + size, r["count"])
+        if low < high:
+            start = r["range"] << 33
+            wanted = wanted | F.col("_slot").between(start + low, start + high - 1)
+        first -= r["count"]
+    return ranges.where(wanted).drop("_slot").orderBy("order_detail_id")
 
 
 def province_volume(sales: DataFrame, provinces: DataFrame, date: str) -> DataFrame:

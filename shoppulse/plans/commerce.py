@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoppulse import session
 from shoppulse.operators import order_status, orders, sales
-from shoppulse.plans import common
-from shoppulse.sources import tables
-from shoppulse.sources import sinks
+from shoppulse.plans import common, sale_index
+from shoppulse.sources import sinks, tables
 
 
 def ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,35 +105,45 @@ def save_sale_details(spark: SparkSession, data_dir: str, table_dir: str, run_id
 
 
 def sale_keyword_matches(spark: SparkSession, data_dir: str, date: str | None = None,
-                         keyword: str = "") -> DataFrame:
-    """Sale rows of ``date`` whose product name holds every keyword word."""
+                         keyword: str = "", index_dir: str | None = None) -> DataFrame:
+    """Sale rows of ``date`` whose product name holds every keyword word.
+
+    With ``index_dir`` this and the searches below read that sale index instead
+    of the change log, and need a ``date``.
+    """
+    if index_dir is not None:
+        return sale_index.indexed_sales(spark, index_dir, date, keyword)
     date = common.order_report_date(spark, data_dir, date)
     return sales.keyword_matches(common.sale_rows(spark, data_dir), date, keyword)
 
 
 def sale_detail_search(spark: SparkSession, data_dir: str, date: str | None = None,
-                       keyword: str = "") -> DataFrame:
+                       keyword: str = "", index_dir: str | None = None) -> DataFrame:
     """Match count and gender and age-band breakdowns of a sale search."""
-    return sales.search_facets(sale_keyword_matches(spark, data_dir, date, keyword))
+    return sales.search_facets(sale_keyword_matches(spark, data_dir, date, keyword, index_dir))
 
 
 def facet_shares(spark: SparkSession, data_dir: str, date: str | None = None,
-                 keyword: str = "") -> DataFrame:
+                 keyword: str = "", index_dir: str | None = None) -> DataFrame:
     """Each search breakdown slice as a percentage of its facet."""
-    return sales.facet_shares(sale_detail_search(spark, data_dir, date, keyword))
+    return sales.facet_shares(sale_detail_search(spark, data_dir, date, keyword, index_dir))
 
 
 def page_sales(spark: SparkSession, data_dir: str, date: str | None = None, keyword: str = "",
-               page: int = 1, size: int = 10) -> DataFrame:
+               page: int = 1, size: int = 10, index_dir: str | None = None) -> DataFrame:
     """One page of the sale search results, ordered by order-detail id."""
-    return sales.page_of(sale_keyword_matches(spark, data_dir, date, keyword), page, size)
+    return sales.page_of(sale_keyword_matches(spark, data_dir, date, keyword, index_dir), page, size)
 
 
-def province_sales_map(spark: SparkSession, data_dir: str, date: str | None = None) -> DataFrame:
+def province_sales_map(spark: SparkSession, data_dir: str, date: str | None = None,
+                       index_dir: str | None = None) -> DataFrame:
     """Units sold per province on ``date`` with a colour band."""
-    date = common.order_report_date(spark, data_dir, date)
-    return sales.province_volume(common.sale_rows(spark, data_dir),
-                                 tables.provinces(spark, data_dir), date)
+    if index_dir is not None:
+        rows = sale_index.indexed_sales(spark, index_dir, date)
+    else:
+        date = common.order_report_date(spark, data_dir, date)
+        rows = common.sale_rows(spark, data_dir)
+    return sales.province_volume(rows, tables.provinces(spark, data_dir), date)
 
 
 def user_sku_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -799,3 +799,14 @@ FROM old o FULL JOIN new n ON o.order_detail_id = n.order_detail_id WHERE o IS D
 """
 
 BY_QUERY |= {"load_active_devices": LOAD_ACTIVE_DEVICES, "refresh_sale_index": REFRESH_SALE_INDEX}
+
+SALE_WORD_INDEX = _with(_CHANGES, """
+words AS (
+    SELECT DISTINCT dt, order_detail_id,
+           unnest(list_filter(regexp_split_to_array(lower(sku_name), '[ \\t\\r\\n]+'), lambda w: w <> '')) AS word
+    FROM sales)
+""") + """
+SELECT dt, word, count(*) AS lines, list_sort(list(order_detail_id)) AS order_detail_ids
+FROM words GROUP BY dt, word
+"""
+BY_QUERY["sale_word_index"] = SALE_WORD_INDEX

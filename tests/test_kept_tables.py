@@ -1,5 +1,7 @@
 """Tables kept between runs end where a full computation does.  All rows are made up for the tests."""
 
+import os
+import re
 from collections import Counter
 
 from shoppulse.plans import activity, backfill, commerce, device_tables, sale_index
@@ -89,3 +91,25 @@ def test_daily_refreshes_build_the_sale_index(spark, scratch_dir):
     assert refresh("2025-06-13") == [("11", "removed", None)]
     left = {r.doc_id for r in backfill.read_documents(spark, index).collect()}
     assert left == {r.order_detail_id for r in commerce.sale_details(spark, data).collect()} == {"12"}
+
+
+def test_searches_read_the_kept_sale_index(spark, scratch_dir, data_root):
+    """Refreshed over the last days only, the index answers like the change log."""
+    data = os.path.join(data_root, "odd")
+    index = f"{scratch_dir}/index"
+    days = [r.dt for r in commerce.sale_details(spark, data).select("dt").distinct().orderBy("dt").collect()]
+    for date in ("2025-06-12", "2025-06-14", "2025-06-25"):  # days between are caught up on
+        sale_index.refresh_sale_index(spark, data, date, index)
+    assert _rows(sale_index.refresh_sale_index(spark, data, "2025-06-12", index)) == Counter()
+
+    def words(*where):
+        return {(r.dt, r.word): (r.lines, tuple(r.order_detail_ids)) for r in sale_index.sale_word_index(spark, data, *where).collect()}
+
+    expected = words()
+    assert words(index) == expected
+    (_, word), _ = max(expected.items(), key=lambda e: e[1][0])
+    for date, keyword in ((days[1], ""), (days[2], word.upper() + " "), (days[3], f"{word} nothing-like-it")):
+        got = commerce.sale_keyword_matches(spark, "", date, keyword, index)
+        assert _rows(got) == _rows(commerce.sale_keyword_matches(spark, data, date, keyword))
+        scans = [x for x in got._jdf.queryExecution().executedPlan().toString().split("\n") if "FileScan" in x]
+        assert scans and all(re.search(rf"PartitionFilters: \[[^\]]*= {date}\)", x) for x in scans)
