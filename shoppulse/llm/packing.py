@@ -26,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
+from shoppulse.llm.bpe import _byte_letters
 from shoppulse.llm.common import ASCII_LOWER
 from shoppulse.llm.word_pieces import joined, text_slices, word_pieces
 
@@ -181,15 +182,25 @@ class _Words(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.merge = self.tokenizer.model.tokenize
+        self.letters = _byte_letters()
 
     def encode(self, pieces: list[bytes]) -> list[bytes]:
         if len(self) > MEMORY:
             self.clear()
         parts = [_parts_of(p.strip()) for p in pieces]
-        new = list({word for part in parts for word in part if word not in self})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
-        return [self[word] + self[mark] for word, mark in parts]
+        others = []
+        for word in {word for part in parts for word in part if word not in self}:
+            text = word.decode()
+            if text.isalpha() and max(text) < "\u0100":
+                # Common letters: nothing is left to normalise or split.
+                tokens = self.merge(text.lower().encode().decode("latin-1").translate(self.letters))
+                self[word] = b"".join([t.id.to_bytes(4, "little") for t in tokens])
+            else:
+                others.append(text)
+        for text, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self[text.encode()] = b"".join([i.to_bytes(4, "little") for i in found.ids])
+        return [self[word] + self[mark] if mark else self[word] for word, mark in parts]
 
 
 def _parts_of(word: bytes) -> tuple[bytes, bytes]:
