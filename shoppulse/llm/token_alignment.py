@@ -1,10 +1,10 @@
 """Align the tokens of two tokenizers and count which token ids correspond.
 
-The first pass over the texts finds the distinct pairs of linked ids and how
-often each task saw them.  A minimal perfect hash numbers the pairs without
+Texts are encoded once and their ids stored.  The first pass over the ids finds
+the distinct pairs of linked ids and how often each task saw them.  A minimal perfect hash numbers the pairs without
 gaps, so the counts of a task become one dense vector, and a tree of sums adds
 the vectors of all tasks.  Each slot keeps its pair, which tells a known pair
-from a stranger that hashes there.  The second pass aligns every document again
+from a stranger that hashes there.  The second pass aligns every text again
 and looks its links up.
 
 Linked tokens end at the same byte, so one of them is the end of the other.  The
@@ -17,12 +17,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
@@ -32,8 +34,8 @@ from shoppulse.llm.bpe import _byte_letters
 from shoppulse.llm.common import as_bytes
 from shoppulse.llm.word_pieces import joined, text_slices, word_pieces
 
-#: Aligned words that a task remembers before it starts anew.
-MEMORY = 250_000
+#: Words that a task remembers before it starts anew.
+MEMORY = 500_000
 #: Bits per key in each level of the perfect hash.
 ROOM = 2
 _SPACE = "▁"
@@ -85,19 +87,11 @@ class PairHash:
         return np.where(known, found, -1)
 
 
-class Aligned(NamedTuple):
-    """One word: its groups as text with a final ``;``, its links, and its numbers of tokens."""
-    groups: bytes
-    pairs: np.ndarray
-    n_a: int
-    n_b: int
-
-
-class WordAligner(dict):
-    """Alignments of words with their white space, made when first asked for; None where bytes are lost.
+class WordTokens(dict):
+    """Ids of both tokenizers for words with their white space, encoded when first asked for.
 
     No token of either vocabulary reaches from a character into a space or line
-    feed behind it, so both end a token there and words can be aligned by themselves.
+    feed behind it, so words can be encoded by themselves.
     """
 
     def __init__(self, byte_level: str, pieces: bytes):
@@ -106,99 +100,118 @@ class WordAligner(dict):
         self.a.no_truncation()
         self.a.no_padding()
         self.a.encode_special_tokens = True
+        self.merge = self.a.model.tokenize
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        letters = {chr(c): b for b, c in _byte_letters().items()}
-        names = self.a.get_vocab(with_added_tokens=True)
-        self.a_bytes = [b""] * (max(names.values()) + 1)
-        for name, i in names.items():
-            self.a_bytes[i] = bytes(letters[c] for c in name) if all(c in letters for c in name) else name.encode()
-        self.b_bytes = []
-        for i in range(self.b.get_piece_size()):
-            name = self.b.id_to_piece(i)
-            if not self.b.is_byte(i) and (_SPACE in name.lstrip(_SPACE) or "\n" in name):
-                raise ValueError(f"token {name!r} reaches across white space")
-            self.b_bytes.append(bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else name.replace(_SPACE, " ").encode())
-
-    def align(self, words: list[bytes]) -> list[Aligned | None]:
+        self.letters = _byte_letters()
+        self.a_bytes, self.b_bytes = token_bytes(byte_level, pieces)
+
+    def encode(self, words: list[bytes]) -> list[tuple[bytes, bytes] | None]:
+        """Ids as 32-bit numbers; None where the second tokenizer changes the word."""
         if len(self) > MEMORY:
             self.clear()
         new = [w for w in words if w not in self]
         texts = [w.decode() for w in new]
-        ids_a = self.a.encode_batch_fast(texts, add_special_tokens=False)
         # Behind a line feed a word gets no space that it does not have; two tokens stand for space and line feed.
-        ids_b = self.b.encode(["\n" + t for t in texts], num_threads=1)
-        for word, a, b in zip(new, ids_a, ids_b):
-            self[word] = self._aligned(word, a.ids, b[2:])
+        for word, text, b in zip(new, texts, self.b.encode(["\n" + t for t in texts], num_threads=1)):
+            if b"".join([self.b_bytes[i] for i in b[2:]]) != word:
+                self[word] = None
+                continue
+            if text[:1] == " " and text[1:].isalpha():  # one word: nothing is left to split
+                a = [t.id for t in self.merge(word.decode("latin-1").translate(self.letters))]
+            else:
+                a = self.a.encode(text, add_special_tokens=False).ids
+            self[word] = array("I", a).tobytes(), array("I", b[2:]).tobytes()
         return [self[w] for w in words]
 
-    def _aligned(self, word: bytes, a: list[int], b: list[int]) -> Aligned | None:
-        a_bytes, b_bytes = self.a_bytes, self.b_bytes
-        if b"".join([a_bytes[i] for i in a]) != word or b"".join([b_bytes[i] for i in b]) != word:
-            return None
-        groups, pairs = [], []
-        i = j = first_a = first_b = end_a = end_b = 0
-        while i < len(a):
-            # Whoever is behind takes the next token; both stand level only where a group ends.
-            if end_a <= end_b:
-                end_a += len(a_bytes[a[i]])
-                i += 1
-            while end_b < end_a:
-                end_b += len(b_bytes[b[j]])
-                j += 1
-            if end_a == end_b:
-                groups.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))};")
-                pairs.append(a[i - 1] << 32 | b[j - 1])
-                first_a, first_b = i, j
-        return Aligned("".join(groups).encode(), np.array(pairs, np.int64), len(a), len(b))
+
+@cache
+def token_bytes(byte_level: str, pieces: bytes) -> tuple[list[bytes], list[bytes]]:
+    """The bytes that each id of the two tokenizers stands for."""
+    letters = {chr(c): b for b, c in _byte_letters().items()}
+    names = Tokenizer.from_str(byte_level).get_vocab(with_added_tokens=True)
+    first = [b""] * (max(names.values()) + 1)
+    for name, i in names.items():
+        first[i] = bytes(letters[c] for c in name) if all(c in letters for c in name) else name.encode()
+    model, second = sentencepiece.SentencePieceProcessor(model_proto=pieces), []
+    for i in range(model.get_piece_size()):
+        name = model.id_to_piece(i)
+        if not model.is_byte(i) and (_SPACE in name.lstrip(_SPACE) or "\n" in name):
+            raise ValueError(f"token {name!r} reaches across white space")
+        second.append(bytes([int(name[3:5], 16)]) if model.is_byte(i) else name.replace(_SPACE, " ").encode())
+    return first, second
 
 
 @cache
-def _aligner(byte_level: str, pieces: bytes) -> WordAligner:
+def _words(byte_level: str, pieces: bytes) -> WordTokens:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-    return WordAligner(byte_level, pieces)
-
-
-class _Slice:
-    """The aligned words of a slice of texts: each different word once, and where the texts have it."""
-
-    def __init__(self, texts: pa.Array, aligner: WordAligner):
-        spaced = pa.array([b" " + t if t else None for t in as_bytes(texts)], pa.binary())
-        pieces, self.rows = word_pieces(spaced)
-        coded = pieces.dictionary_encode()
-        self.indices = coded.indices
-        self.at = coded.indices.to_numpy()
-        found = aligner.align(coded.dictionary.to_pylist())
-        lost = np.array([x is None for x in found], bool)
-        #: Texts that both tokenizers give back byte for byte.
-        self.whole = self.sums(lost) == 0
-        self.words = [x or Aligned(b"", np.zeros(0, np.int64), 0, 0) for x in found]
-        self.links = np.array([len(w.pairs) for w in self.words], np.int64)
-        self.pairs = np.concatenate([np.zeros(0, np.int64), *(w.pairs for w in self.words)])
+    return WordTokens(byte_level, pieces)
+
+
+def encode_both(documents: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
+    """``doc_id, a, b``: the ids of every text behind a space, as 32-bit numbers; empty for texts without tokens."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memory = _words(byte_level, pieces)
+        for batch in text_slices(batches, 1):
+            words, rows = word_pieces(pa.array([b" " + t if t else None for t in as_bytes(batch.column(1))], pa.binary()))
+            coded = words.dictionary_encode()
+            found = memory.encode(coded.dictionary.to_pylist())
+            lost = np.append(0, np.cumsum(np.array([x is None for x in found], bool)[coded.indices.to_numpy()]))[rows]
+            whole = (lost[1:] == lost[:-1]).tolist()
+            columns = [batch.column(0)]
+            for side in (0, 1):
+                ids, starts = joined([x[side] if x else b"" for x in found], coded.indices)
+                ends = starts[rows].tolist()
+                columns.append(pa.array([ids[i:j] if w else b"" for i, j, w in zip(ends, ends[1:], whole)], pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "a", "b"])
+
+    return (documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+            .mapInArrow(encode, "doc_id long, a binary, b binary"))
+
+
+class Alignment:
+    """The tokens of several texts, cut into groups where tokens of both sides end together."""
+
+    def __init__(self, a: pa.Array, b: pa.Array, sizes: tuple[np.ndarray, np.ndarray]):
+        (self.a, self.a_rows), (self.b, self.b_rows) = _flat(a), _flat(b)
+        # Both sides of a text have the same bytes, so positions agree over all texts in a row.
+        a_ends, b_ends = np.cumsum(sizes[0][self.a]), np.cumsum(sizes[1][self.b])
+        at = np.zeros((2, int(a_ends[-1]) + 1 if len(a_ends) else 1), bool)
+        at[0, a_ends] = at[1, b_ends] = True
+        #: Whether a group ends with the token.
+        self.a_last, self.b_last = at[1, a_ends], at[0, b_ends]
+        #: One linked pair of ids per group.
+        self.pairs = self.a[self.a_last].astype(np.int64) << 32 | self.b[self.b_last]
+        #: Groups before each text (and in all).
+        self.groups = np.append(0, np.cumsum(self.a_last))[self.a_rows]
 
     def sums(self, values: np.ndarray) -> np.ndarray:
-        """The sum of a value of words for every text."""
-        total = np.concatenate([[0], np.cumsum(values[self.at], dtype=np.int64)])
-        return total[self.rows[1:]] - total[self.rows[:-1]]
+        """The sum of a value of links for every text."""
+        return np.diff(np.append(0, np.cumsum(values, dtype=np.int64))[self.groups])
 
-    def per_word(self, values: np.ndarray) -> np.ndarray:
-        """The sum of a value of links for every different word."""
-        total = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
-        ends = np.cumsum(self.links)
-        return total[ends] - total[ends - self.links]
+    def codes(self, second: int) -> tuple[np.ndarray, np.ndarray]:
+        """All tokens group by group, A before B, and where each text begins (and the last ends).
 
-    def pair_counts(self) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct pairs of all whole texts and their numbers of links."""
-        in_whole = np.repeat(self.whole, np.diff(self.rows))
-        times = np.bincount(self.at[in_whole], minlength=len(self.words))
-        return _summed(self.pairs, np.repeat(times, self.links))
+        A code is twice the id, plus one for the last of its side in a group; ids of B count from ``second``.
+        """
+        a_group = np.cumsum(self.a_last) - self.a_last
+        b_group = np.cumsum(self.b_last) - self.b_last
+        a_until, b_until = np.flatnonzero(self.a_last) + 1, np.append(0, np.flatnonzero(self.b_last) + 1)
+        codes = np.empty(len(self.a) + len(self.b), np.int64)
+        codes[np.arange(len(self.a)) + b_until[a_group]] = self.a.astype(np.int64) * 2 + self.a_last
+        codes[np.arange(len(self.b)) + a_until[b_group]] = (self.b.astype(np.int64) + second) * 2 + self.b_last
+        return codes, self.a_rows + self.b_rows
+
+
+def _flat(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All ids in a row, and how many stand before each text (and in all)."""
+    rows = np.append(0, np.cumsum(pc.binary_length(ids).to_numpy(zero_copy_only=False), dtype=np.int64)) // 4
+    return np.frombuffer(b"".join(ids.to_pylist()), np.uint32), rows
 
 
 def _summed(pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(pairs, kind="stable")
-    pairs, counts = pairs[order], counts[order]
-    first = np.flatnonzero(np.r_[True, pairs[1:] != pairs[:-1]]) if len(pairs) else np.zeros(0, int)
-    counts = np.add.reduceat(counts, first) if len(first) else counts
-    return pairs[first][counts > 0], counts[counts > 0]
+    """Distinct pairs and the sums of their counts."""
+    distinct, at = np.unique(pairs, return_inverse=True)
+    return distinct, np.bincount(at, counts, len(distinct)).astype(np.int64)
 
 
 class PairCounts(NamedTuple):
@@ -208,17 +221,16 @@ class PairCounts(NamedTuple):
     best: np.ndarray
 
 
-def count_pairs(documents: DataFrame, byte_level: str, pieces: bytes) -> PairCounts:
-    """Count the linked id pairs of all documents."""
+def count_pairs(tokens: DataFrame, sizes: tuple[np.ndarray, np.ndarray]) -> PairCounts:
+    """Count the linked id pairs of all texts (see ``encode_both``)."""
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in text_slices(batches, 0):
-            more = _Slice(batch.column(0), _aligner(byte_level, pieces)).pair_counts()
-            pairs, counts = _summed(np.concatenate([pairs, more[0]]), np.concatenate([counts, more[1]]))
+            more = Alignment(batch.column(0), batch.column(1), sizes).pairs
+            pairs, counts = _summed(np.concatenate([pairs, more]), np.concatenate([counts, np.ones(len(more), np.int64)]))
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], names=["pair", "links"])
 
-    seen = session.cut_lineage(documents.select(F.col("text").cast("string"))
-                               .mapInArrow(partial, "pair long, links long"), "token-pairs")
+    seen = session.cut_lineage(tokens.select("a", "b").mapInArrow(partial, "pair long, links long"), "token-pairs")
     keys = seen.select("pair").distinct().toArrow().column(0).to_numpy()
     hashed = PairHash(keys)
     shared = seen.sparkSession.sparkContext.broadcast(hashed)
@@ -260,30 +272,30 @@ def align_tokens(documents: DataFrame, byte_level: str, pieces: bytes) -> DataFr
     changes, have no tokens: zeros and an empty string.  Rows that repeat count
     each time.  Only ``doc_id`` and ``text`` are read.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(count_pairs(documents, byte_level, pieces))
+    tokens = session.cut_lineage(encode_both(documents, byte_level, pieces), "both-tokens")
+    first, second = token_bytes(byte_level, pieces)
+    sizes = np.array([len(x) for x in first]), np.array([len(x) for x in second])
+    shared = documents.sparkSession.sparkContext.broadcast(count_pairs(tokens, sizes))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
+        names = pa.array([f"{i}{end}".encode() for ids, last in ((first_ids, "|"), (second_ids, ";")) for i in ids
+                          for end in (",", last)], pa.large_binary())
         for batch in text_slices(batches, 1):
-            part = _Slice(batch.column(1), _aligner(byte_level, pieces))
+            part = Alignment(batch.column(1), batch.column(2), sizes)
             slots = known.pairs.slots(part.pairs)
-            # Words of texts without tokens may hold pairs that no link has.
-            count = np.where(slots >= 0, np.append(known.counts, 0)[slots], 0)
-            best = np.where(slots >= 0, np.append(known.best, False)[slots], False)
-            links = part.sums(part.links)
-            columns = [part.sums(np.array([w.n_a for w in part.words], np.int64)),
-                       part.sums(np.array([w.n_b for w in part.words], np.int64)),
-                       links, links, part.sums(part.per_word(best)), part.sums(part.per_word(count))]
-            text, starts = joined([w.groups for w in part.words], part.indices)
-            ends = starts[part.rows].tolist()
-            digests = [hashlib.sha256(text[a:b - 1]).hexdigest() if whole and b > a else ""
-                       for a, b, whole in zip(ends, ends[1:], part.whole.tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(np.where(part.whole, c, 0)) for c in columns), pa.array(digests, pa.string())],
-                names=[c.split()[0] for c in SCHEMA.split(", ")])
-
-    return (documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(look_up, SCHEMA))
+            links = np.diff(part.groups)
+            columns = [np.diff(part.a_rows), np.diff(part.b_rows), links, links,
+                       part.sums(known.best[slots]), part.sums(known.counts[slots])]
+            codes, rows = part.codes(len(first_ids))
+            text, starts = joined(names, pa.array(codes))
+            ends = starts[rows].tolist()
+            digests = [hashlib.sha256(text[i:j - 1]).hexdigest() if j > i else "" for i, j in zip(ends, ends[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns), pa.array(digests, pa.string())],
+                                             names=[c.split()[0] for c in SCHEMA.split(", ")])
+
+    first_ids, second_ids = range(len(first)), range(len(second))
+    return tokens.mapInArrow(look_up, SCHEMA)
 
 
 def model_file(folder: str | None = None, name: str = "piece_bpe_32k.model") -> bytes:

@@ -68,7 +68,7 @@ def word_pieces(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     return pieces, np.searchsorted(starts, offsets)
 
 
-def joined(values: list[bytes], indices: pa.Array) -> tuple[memoryview, np.ndarray]:
+def joined(values: list[bytes] | pa.Array, indices: pa.Array) -> tuple[memoryview, np.ndarray]:
     """``values`` at ``indices``, joined, and where each begins (and the last ends)."""
     taken = pa.array(values, pa.large_binary()).take(indices)
     ends = np.frombuffer(taken.buffers()[1], np.int64)[:len(taken) + 1]
