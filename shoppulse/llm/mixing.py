@@ -29,6 +29,12 @@ MOST = 2
 GROUP_ROWS = 4096
 
 
+def row_key(documents: DataFrame) -> Column:
+    """``doc_id``, or a hash of text and source for rows without one."""
+    return F.coalesce(documents.doc_id.cast("long"),
+                      F.xxhash64(documents.text.cast("string"), documents.source.cast("string")))
+
+
 def word_count(text: Column) -> Column:
     """Number of runs of characters other than ASCII white space; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
@@ -107,7 +113,7 @@ def _snap(part: float) -> float:
 
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
                 most: int = MOST, seed: int = 42, group_rows: int = GROUP_ROWS) -> DataFrame:
-    """``doc_id, size, source_size, target, copies, taken`` of every document row.
+    """``doc_id, size, source_size, target, copies, taken, row_key`` of every document row.
 
     ``size`` counts words, ``target`` is the source's (see ``source_targets``)
     and ``taken`` is ``copies`` times ``size``.  The taken words of a source
@@ -115,26 +121,27 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, shar
     of its own, ordered last.  Documents without words get only the
     whole copies that every document of their source gets.  Equal
     input gives equal results, however it is stored.  Other columns are not
-    read; with no documents the result is empty.
+    read; with no documents the result is empty.  ``row_key`` tells rows without
+    ``doc_id`` apart (see ``repeat_documents``).
     """
     sizes = session.cut_lineage(
         documents.select(F.col("doc_id").cast("long"), F.col("source").cast("string"),
-                         word_count(F.col("text")).alias("size")), "sizes")
+                         word_count(F.col("text")).alias("size"), row_key(documents).alias("row_key")), "sizes")
     targets = session.cut_lineage(source_targets(sizes, weights, share, most), "targets")
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     groups = F.ceil(F.col("n_docs") / group_rows)
     rows = (sizes.join(targets, sizes.source.eqNullSafe(targets.source))
-            .select("doc_id", "size", "source_size", "target", "source_rank",
+            .select("doc_id", "row_key", "size", "source_size", "target", "source_rank",
                     F.floor(ratio).alias("whole"), (ratio - F.floor(ratio)).alias("part"),
-                    F.expr(f"pmod(xxhash64(doc_id, {seed}), ceil(n_docs / {group_rows}))").alias("group")))
+                    F.expr(f"pmod(xxhash64(row_key, {seed}), ceil(n_docs / {group_rows}))").alias("group")))
     level_groups = targets.agg(F.max(groups)).first()[0] or 1
-    schema = ("doc_id long, size long, source_size long, target double, source_rank long, whole long, "
+    schema = ("doc_id long, row_key long, size long, source_size long, target double, source_rank long, whole long, "
               "part double, `group` long")
 
     def rounded(level: int, last: bool):
         def apply(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
             # Large documents first: what stays fractional at the end is small.
-            rows = rows.sort_values(["size", "doc_id"], ascending=[False, True], ignore_index=True)
+            rows = rows.sort_values(["size", "row_key"], ascending=[False, True], ignore_index=True)
             words = rows["size"] > 0
             part = np.where(words, rows["part"], 0.0)
             random = np.random.default_rng([seed, level, int(key[0]), int(key[1])])
@@ -159,12 +166,12 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, shar
         decided = decided.union(more)
     copies = (F.col("whole") + F.col("part")).cast("long")
     return decided.select("doc_id", "size", "source_size", "target", copies.alias("copies"),
-                          (copies * F.col("size")).alias("taken"))
+                          (copies * F.col("size")).alias("taken"), "row_key")
 
 
 def repeat_documents(documents: DataFrame, mix: DataFrame) -> DataFrame:
-    """``documents`` with every row as often as ``mix`` takes its ``doc_id``."""
-    copies = mix.groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies")).where("copies > 0")
+    """``documents`` with every row as often as ``mix`` takes it; repeated rows are taken equally often."""
+    copies = mix.groupBy("row_key").agg(F.max("copies").cast("int").alias("copies")).where("copies > 0")
     columns = [documents[c] for c in documents.columns]
-    return (documents.join(copies, documents.doc_id.eqNullSafe(copies.doc_id))
+    return (documents.join(copies, row_key(documents) == copies.row_key)
             .select(*columns, F.explode(F.array_repeat(F.lit(0), copies.copies)).alias("__copy")).drop("__copy"))

@@ -1,18 +1,19 @@
 """Text quality rules whose cutoffs are chosen under a guarantee.
 
 Each rule compares one share of a text, such as symbols per character, with a
-cutoff.  Cutoffs are picked on labelled texts, separately for each length band:
-one is allowed only if an exact binomial bound shows that it rejects at most a
-set share of good texts.  The error level is divided by the number of cutoffs
-tried, so the guarantee holds for all of them together.  A band with too few
-good texts to prove a cutoff has none, and the rule rejects nothing there.
+cutoff.  Cutoffs are picked on labelled texts, separately for each length band.
+Those of a band are allowed only if an exact binomial bound shows that together
+they reject at most a set share of its good texts.  The error level is divided by
+the number of combinations that could have been picked, so the guarantee holds
+for whichever was.  A band with too few
+good texts to prove a cutoff has none, and the rules reject nothing there.
 
 Everything here is a column expression.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from shoppulse import session
 from shoppulse.llm.common import WHITE, WORD
@@ -28,7 +29,7 @@ RULES = {
 CUTOFFS = (0.01, 0.02, 0.03, 0.05, 0.08, 0.12, 0.2, 0.3, 0.4, 0.5, 0.65, 0.8)
 #: Length bands by number of words: the smallest of each.
 BANDS = (0, 50, 200, 1000)
-#: Largest share of good texts of a band that one rule may reject, and the chance that any cutoff breaks this.
+#: Largest share of good texts of a band that all rules together may reject, and the chance that any band breaks this.
 MAX_FALSE_REJECTION = 0.01
 ERROR = 0.05
 #: Words in a window that is looked up again in the same text.
@@ -102,14 +103,17 @@ def choose_cutoffs(counts: DataFrame, labels: DataFrame, risk: float = MAX_FALSE
                    error: float = ERROR) -> DataFrame:
     """``band, rule, cutoff``: at most one cutoff per length band and rule.
 
-    ``labels`` has ``doc_id, quality`` (1 good, 0 bad).  Among the cutoffs that
-    the bound allows, the one that separates bad from good texts best is taken,
-    the larger one on ties, and none if it rejects no bad text.
+    ``labels`` has ``doc_id, quality`` (1 good, 0 bad).  Among the cutoffs of a
+    rule that the bound allows by themselves, the one that separates bad from good
+    texts best is taken, the larger one on ties, and none if it rejects no bad
+    text.  Of a band's rules, the best ones stay as far as their joint rejections
+    keep to ``risk``.
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int")).where(
         "quality in (0, 1)").dropDuplicates(["doc_id"])
     passed = f"size(filter(array({', '.join(f'{c}D' for c in CUTOFFS)}), c -> share > c))"
-    rows = (counts.join(known, "doc_id").select(
+    labelled = counts.join(known, "doc_id")
+    rows = (labelled.select(
         _band().alias("band"), "quality",
         F.explode(F.create_map(*[x for r in RULES for x in (F.lit(r), _share(r))])).alias("rule", "share"))
         .groupBy("band", "rule", F.expr(passed).alias("passed"))
@@ -122,9 +126,22 @@ def choose_cutoffs(counts: DataFrame, labels: DataFrame, risk: float = MAX_FALSE
                  F.sum(F.expr("if(passed >= place, bad, 0)")).alias("caught")))
     level = error / (len(BANDS) * len(RULES) * len(CUTOFFS))
     gain = F.col("caught") / F.col("n_bad") - F.col("lost") / F.col("n_good")
-    return (tried.where("caught > 0").where(within_risk("lost", "n_good", risk, f"{level}D"))
-            .groupBy("band", "rule").agg(F.max_by("place", F.struct(gain, F.col("place"))).alias("place"))
-            .select("band", "rule", F.element_at(F.array(*[F.lit(c) for c in CUTOFFS]), F.col("place")).alias("cutoff")))
+    best = (tried.where("caught > 0").where(within_risk("lost", "n_good", risk, f"{level}D"))
+            .groupBy("band", "rule").agg(F.max(F.struct(gain.alias("gain"), "place", "n_good")).alias("b"))
+            .select("band", "rule", "b.n_good", F.element_at(F.array(*[F.lit(c) for c in CUTOFFS]), F.col("b.place")).alias("cutoff"),
+                    F.row_number().over(Window.partitionBy("band").orderBy(F.desc("b.gain"), "rule")).alias("rank")))
+    best = session.cut_lineage(best, "best-cutoffs")
+    picked = best.groupBy("band").agg(F.map_from_entries(F.collect_list(F.struct("rule", F.struct("cutoff", "rank")))).alias("picked"))
+    first_failed = F.array_min(F.array_compact(F.array(*[
+        F.when(_share(r) > F.col("picked")[r]["cutoff"], F.col("picked")[r]["rank"]) for r in RULES])))
+    lost = (labelled.where("quality = 1").withColumn("band", _band()).join(F.broadcast(picked), "band")  # a row per band
+            .groupBy("band", first_failed.alias("first_failed")).count())
+    joint = (best.select("band", "rank", "n_good").join(lost, "band", "left")
+             .groupBy("band", "rank", "n_good").agg(F.sum(F.expr("if(first_failed <= rank, count, 0)")).alias("lost")))
+    combinations = len(BANDS) * (len(CUTOFFS) + 1) ** len(RULES)
+    allowed = (joint.where(within_risk("lost", "n_good", risk, f"{error / combinations}D"))
+               .groupBy("band").agg(F.max("rank").alias("last")))
+    return best.join(allowed, "band").where("rank <= last").select("band", "rule", "cutoff")
 
 
 def apply_rules(documents: DataFrame, labels: DataFrame) -> DataFrame:

@@ -55,7 +55,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts of every document and whether the rules keep it."""
-    return quality_rules.apply_rules(documents(spark, data_dir), read_table(spark, data_dir, "labels"))
+    found = quality_rules.apply_rules(documents(spark, data_dir), read_table(spark, data_dir, "labels"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                        "kept", "n_capitals", "n_lines", "failed_rules")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +75,8 @@ def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix of sources takes."""
-    return mixing.mix_sources(documents(spark, data_dir))
+    return mixing.mix_sources(documents(spark, data_dir)).select(
+        "doc_id", "size", "source_size", "target", "taken", "copies")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 import hashlib
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sized
 from functools import cache
 from typing import NamedTuple
 
@@ -35,7 +35,9 @@ from shoppulse.llm.common import as_bytes
 from shoppulse.llm.word_pieces import joined, text_slices, word_pieces
 
 #: Words that a task remembers before it starts anew.
-MEMORY = 500_000
+MEMORY = 400_000
+#: Bytes of ids that are aligned at once; the work takes about a hundred times as much memory.
+SLICE_BYTES = 1 << 20
 #: Bits per key in each level of the perfect hash.
 ROOM = 2
 _SPACE = "▁"
@@ -103,10 +105,11 @@ class WordTokens(dict):
         self.merge = self.a.model.tokenize
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         self.letters = _byte_letters()
-        self.a_bytes, self.b_bytes = token_bytes(byte_level, pieces)
+        both = self.a_bytes, self.b_bytes = token_bytes(byte_level, pieces)
+        self.types = [id_type(x) for x in both]
 
     def encode(self, words: list[bytes]) -> list[tuple[bytes, bytes] | None]:
-        """Ids as 32-bit numbers; None where the second tokenizer changes the word."""
+    """Ids as ``id_type`` numbers; None where the second tokenizer changes the word."""
         if len(self) > MEMORY:
             self.clear()
         new = [w for w in words if w not in self]
@@ -120,10 +123,15 @@ class WordTokens(dict):
                 a = [t.id for t in self.merge(word.decode("latin-1").translate(self.letters))]
             else:
                 a = self.a.encode(text, add_special_tokens=False).ids
-            self[word] = array("I", a).tobytes(), array("I", b[2:]).tobytes()
+            self[word] = array(self.types[0], a).tobytes(), array(self.types[1], b[2:]).tobytes()
         return [self[w] for w in words]
 
 
+def id_type(vocabulary: Sized) -> str:
+    """Ids take two bytes if the vocabulary allows it, else four."""
+    return "H" if len(vocabulary) <= 1 << 16 else "I"
+
+
 @cache
 def token_bytes(byte_level: str, pieces: bytes) -> tuple[list[bytes], list[bytes]]:
     """The bytes that each id of the two tokenizers stands for."""
@@ -148,10 +156,10 @@ def _words(byte_level: str, pieces: bytes) -> WordTokens:
 
 
 def encode_both(documents: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
-    """``doc_id, a, b``: the ids of every text behind a space, as 32-bit numbers; empty for texts without tokens."""
+    """``doc_id, a, b``: the ids of every text behind a space (see ``id_type``); empty for texts without tokens."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = _words(byte_level, pieces)
-        for batch in text_slices(batches, 1):
+        for batch in text_slices(batches, 1, 4 << 20):
             words, rows = word_pieces(pa.array([b" " + t if t else None for t in as_bytes(batch.column(1))], pa.binary()))
             coded = words.dictionary_encode()
             found = memory.encode(coded.dictionary.to_pylist())
@@ -172,7 +180,7 @@ class Alignment:
     """The tokens of several texts, cut into groups where tokens of both sides end together."""
 
     def __init__(self, a: pa.Array, b: pa.Array, sizes: tuple[np.ndarray, np.ndarray]):
-        (self.a, self.a_rows), (self.b, self.b_rows) = _flat(a), _flat(b)
+        (self.a, self.a_rows), (self.b, self.b_rows) = (_flat(x, id_type(y)) for x, y in zip((a, b), sizes))
         # Both sides of a text have the same bytes, so positions agree over all texts in a row.
         a_ends, b_ends = np.cumsum(sizes[0][self.a]), np.cumsum(sizes[1][self.b])
         at = np.zeros((2, int(a_ends[-1]) + 1 if len(a_ends) else 1), bool)
@@ -202,10 +210,10 @@ class Alignment:
         return codes, self.a_rows + self.b_rows
 
 
-def _flat(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _flat(ids: pa.Array, code: str) -> tuple[np.ndarray, np.ndarray]:
     """All ids in a row, and how many stand before each text (and in all)."""
-    rows = np.append(0, np.cumsum(pc.binary_length(ids).to_numpy(zero_copy_only=False), dtype=np.int64)) // 4
-    return np.frombuffer(b"".join(ids.to_pylist()), np.uint32), rows
+    rows = np.append(0, np.cumsum(pc.binary_length(ids).to_numpy(zero_copy_only=False), dtype=np.int64)) // np.dtype(code).itemsize
+    return np.frombuffer(b"".join(ids.to_pylist()), code), rows
 
 
 def _summed(pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -225,7 +233,7 @@ def count_pairs(tokens: DataFrame, sizes: tuple[np.ndarray, np.ndarray]) -> Pair
     """Count the linked id pairs of all texts (see ``encode_both``)."""
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in text_slices(batches, 0):
+        for batch in text_slices(batches, 0, SLICE_BYTES):
             more = Alignment(batch.column(0), batch.column(1), sizes).pairs
             pairs, counts = _summed(np.concatenate([pairs, more]), np.concatenate([counts, np.ones(len(more), np.int64)]))
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], names=["pair", "links"])
@@ -281,7 +289,7 @@ def align_tokens(documents: DataFrame, byte_level: str, pieces: bytes) -> DataFr
         known = shared.value
         names = pa.array([f"{i}{end}".encode() for ids, last in ((first_ids, "|"), (second_ids, ";")) for i in ids
                           for end in (",", last)], pa.large_binary())
-        for batch in text_slices(batches, 1):
+        for batch in text_slices(batches, 1, SLICE_BYTES):
             part = Alignment(batch.column(1), batch.column(2), sizes)
             slots = known.pairs.slots(part.pairs)
             links = np.diff(part.groups)

@@ -50,3 +50,9 @@ def test_odd_rows(spark):
 
 def test_no_documents(spark):
     assert line_dedup.drop_repeated_lines(documents(spark, [])).collect() == []
+
+
+def test_rows_with_one_id_lose_only_their_own_repeated_lines(spark):
+    rows = [(1, "shared by some rows"), (5, "shared by some rows\nfirst text of five"), (5, "other text of five\nshared by some rows")]
+    got = {(r.doc_id, r.text, r.n_dropped) for r in line_dedup.drop_repeated_lines(documents(spark, rows)).collect()}
+    assert got == {(1, "shared by some rows", 0), (5, "first text of five", 1), (5, "other text of five", 1)}

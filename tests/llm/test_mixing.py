@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shoppulse.llm import mixing
 from tests.llm.tables import documents, odd_rows
@@ -65,3 +66,12 @@ def test_odd_rows_and_repetition(spark):
     assert mixed.columns == docs.columns
     assert mixing.mix_sources(documents(spark, [])).collect() == []
     assert mixing.mix_sources(documents(spark, [(1, None), (2, "")])).select("taken").distinct().collect()[0][0] == 0
+
+
+def test_rows_without_ids_meet_their_target(spark):
+    rows = [(None, f"{i} " * (i % 40 + 1), "en", "ab"[i % 2]) for i in range(2000)]
+    docs = documents(spark, rows)
+    mix = mixing.mix_sources(docs)
+    mixed = mixing.repeat_documents(docs, mix)
+    got = [r.n for r in mixed.groupBy("source").agg(F.sum(mixing.word_count(F.col("text"))).alias("n")).collect()]
+    assert sorted(got) == pytest.approx(sorted({r.target for r in mix.collect()}), abs=25)

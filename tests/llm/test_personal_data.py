@@ -81,3 +81,8 @@ def test_odd_rows(spark):
     got = personal_data.find_personal_data(documents(spark, odd_rows())).collect()
     assert len(got) == len(odd_rows()) and not any(r.spans for r in got)
     assert personal_data.find_personal_data(documents(spark, [])).collect() == []
+
+
+def test_a_million_digits_take_seconds():
+    assert personal_data.find_spans("7" * 1_000_000 + " 10.0.0.1")[-1].kind == "ip"
+    assert [s.kind for s in personal_data.find_spans("1." * 300_000)].count("ip") == 75_000

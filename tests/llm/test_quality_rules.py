@@ -50,6 +50,20 @@ def test_cutoffs_reject_bad_texts_and_few_good_ones(spark):
     assert few.where("not kept").count() == 0  # too few good texts to prove any cutoff
 
 
+def test_all_rules_together_keep_to_the_allowed_share(spark):
+    """Two rules that may reject 0.6 % of the good texts each, but not the same ones, must not both reject."""
+    def text(i):
+        good = i < 20_000
+        words = PROSE.replace(" ", " ## ") if not good and i % 2 or good and i < 120 else PROSE
+        return words.upper() if not good and not i % 2 or good and 120 <= i < 240 else words
+
+    rows = [(i, f"{text(i)} {i}", "en", "a") for i in range(22_000)]
+    labels = spark.createDataFrame([(i, int(i < 20_000)) for i, *_ in rows], "doc_id long, quality int")
+    got = quality_rules.apply_rules(documents(spark, rows), labels)
+    assert got.where("not kept and doc_id < 20000").count() == 120
+    assert got.where("not kept and doc_id >= 20000").count() == 1000
+
+
 def test_no_python_in_the_plan(spark, data_root):
     path = os.path.join(data_root, "sf0.001")
     docs, labels = (spark.read.parquet(os.path.join(path, f"{t}.parquet")) for t in ("documents", "labels"))

@@ -1,5 +1,6 @@
 import glob
 import gzip
+import zlib
 
 import pytest
 
@@ -83,3 +84,39 @@ def test_unclosed_elements_keep_the_links_after_them():
 def test_many_unclosed_elements_take_linear_time():
     for tag in ("svg", "noscript", "template", "title", "head", "head><p"):
         assert warc.plain_text(f"<{tag}>" * 100_000 + "x") == "x"
+    for start in ("<a ", "<html ", "<title>", "<a href=", "<!-"):
+        page = start * 100_000 + "x"
+        assert warc.plain_text(page).endswith("x")
+        warc.page_fields("http://x.example/", "", [], b"", page)
+
+
+def _chunked(data, size=40):
+    parts = [data[i:i + size] for i in range(0, len(data), size)]
+    return b"".join(b"%x;note=1\r\n%s\r\n" % (len(p), p) for p in parts) + b"0\r\n\r\n"
+
+
+def test_encoded_and_other_bodies(spark):
+    """Made-up responses as crawlers store them: compressed, chunked, plain, broken off, and not text at all."""
+    page = PAGE.encode()
+    raw = zlib.compressobj(wbits=-15)
+    cases = {
+        "gzip": ("Content-Type: text/html\r\nContent-Encoding: gzip", gzip.compress(page)),
+        "chunked": ("Content-Type: text/html\r\nTransfer-Encoding: chunked", _chunked(page)),
+        "both": ("Content-Encoding: GZIP\r\nTransfer-Encoding: chunked", _chunked(gzip.compress(page))),
+        "deflate": ("Content-Type: text/html\r\nContent-Encoding: deflate", zlib.compress(page)),
+        "raw deflate": ("Content-Type: text/html\r\nContent-Encoding: deflate", raw.compress(page) + raw.flush()),
+        "decoded by the crawler": ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", page),
+        "plain": ("Content-Type: text/plain", b"a <b> c\n d"),
+        "empty": ("Transfer-Encoding: chunked", b"0\r\n\r\n"),
+        "image": ("Content-Type: image/png\r\nSet-Cookie: a=1\r\nSet-Cookie: b=2", b"\x89PNG\r\n"),
+        "unknown": ("Content-Type: text/html\r\nContent-Encoding: br", b"\x0b\x02"),
+    }
+    rows = [(name, "http://x.example/", "d", f"HTTP/1.1 200 OK\r\n{head}\r\n\r\n".encode() + body, None)
+            for name, (head, body) in cases.items()]
+    got = warc.derive_records(table(spark, rows)).collect()
+    texts = {r.refers_to: r.block for r in got if r.record_type == "conversion"}
+    assert texts == {name: warc.plain_text(PAGE) for name in list(cases)[:6]} | {"plain": "a <b> c\n d", "empty": ""}
+    meta = {r.refers_to: r for r in got if r.record_type == "metadata"}
+    assert set(meta) == set(cases)
+    assert [x for x in meta["image"].block.splitlines() if "cookie" in x] == ["http-set-cookie: a=1", "http-set-cookie: b=2"]
+    assert meta["gzip"].source_digest == warc.digest(cases["gzip"][1])
