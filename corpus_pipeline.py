@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoppulse import session
 from shoppulse.llm import bpe, line_dedup, mixing, quality_classifier, simhash
-from shoppulse.llm.common import documents, held_out
+from shoppulse.llm.common import WORD, documents, held_out
 from shoppulse.sources.tables import read_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -26,7 +26,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that an earlier document holds, and documents that have no other lines."""
     return (line_dedup.drop_repeated_lines(docs.select(*COLUMNS))
-            .where("trim(text) <> ''").withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS))
+            .where(F.col("text").rlike(WORD)).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
