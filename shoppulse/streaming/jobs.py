@@ -21,6 +21,7 @@ from shoppulse.operators import alerts, changes, logs, orders, sales
 from shoppulse.operators.keyed import first_per_key
 from shoppulse.operators.lateness import running_lateness
 from shoppulse.sources import sinks, streams
+from shoppulse.streaming import order_state
 
 EVERY = "5 seconds"
 
@@ -28,6 +29,13 @@ EVERY = "5 seconds"
 KEY_RANGE = 1_000_000
 
 
+def _upsert(batch: DataFrame, path: str, batch_name: str, schema: str, key: list[str], order: list[str],
+            keep: str = "max", partition_by: list[str] | None = None) -> None:
+    """Add a micro-batch to a keyed table and keep the number of folders that its readers open small."""
+    sinks.write_batch(batch, path, batch_name, partition_by)
+    sinks.merge_batches(batch.sparkSession, path, schema, key, order, keep, partition_by)
+
+
 def _writer(df: DataFrame, name: str, checkpoint_dir: str, every: str | None,
             mode: str = "append"):
     w = (df.writeStream.queryName(name).outputMode(mode)
@@ -64,13 +72,18 @@ def _unpublished(batch: DataFrame, keys_dir: str, position: str, key: list[str])
     if not sinks.table_exists(spark, keys_dir):
         return fresh
     touched = [r[0] for r in fresh.select("key_range").distinct().collect()]
-    stored = fresh.select(*key, "key_range").schema
-    seen = spark.read.schema(stored).parquet(keys_dir).where(F.col("key_range").isin(touched)).select(*key)
+    seen = sinks.read_rows(spark, keys_dir, _keys_schema(fresh, key)).where(F.col("key_range").isin(touched)).select(*key)
     return fresh.join(seen, key, "left_anti")
 
 
+def _keys_schema(fresh: DataFrame, key: list[str]) -> str:
+    types = dict(fresh.dtypes)
+    return ", ".join(f"{c} {types[c]}" for c in key) + ", batch string, attempt string, key_range bigint"
+
+
 def _publish_keys(fresh: DataFrame, keys_dir: str, key: list[str], batch_name: str) -> None:
-    sinks.write_batch(fresh.select(*key, "key_range"), keys_dir, batch_name, ["key_range"])
+    _upsert(fresh.select(*key, "key_range"), keys_dir, batch_name, _keys_schema(fresh, key), ["key_range", *key], [],
+            partition_by=["key_range"])
 
 
 # -- app logs -------------------------------------------------------------
@@ -154,10 +167,27 @@ def start_daily_active_devices(spark: SparkSession, source: str, table_dir: str,
         F.col("r.ts").alias("ts"), F.col("r.log_id").alias("log_id"))
 
     def write(batch: DataFrame, batch_name: str) -> None:
-        sinks.write_batch(batch, table_dir, batch_name, ["log_date"])
+        _upsert(batch, table_dir, batch_name, DAU_TABLE, ["log_date", "mid"], ["ts", "log_id"], "min", ["log_date"])
+
+    writer = (_writer(rows, "daily_active_devices", checkpoint_dir, every, mode="update")
+              .foreachBatch(_named(write, "daily_active_devices", checkpoint_dir)))
+    return _with_state_on_disk(spark, writer)
+
 
-    return (_writer(rows, "daily_active_devices", checkpoint_dir, every, mode="update")
-            .foreachBatch(_named(write, "daily_active_devices", checkpoint_dir)).start())
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+def _with_state_on_disk(spark: SparkSession, writer) -> StreamingQuery:
+    """Start a query that keeps its state in RocksDB, so that it may outgrow the executors' memory.
+
+    A query takes the setting when it starts, and keeps that of its checkpoint.
+    """
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 DAU_TABLE = ("mid string, uid string, appid string, area string, os string, ch string, "
@@ -240,7 +270,7 @@ def start_coupon_alerts(spark: SparkSession, source: str, table_dir: str, checkp
             found = alerts.attach_events(alerts.throttle(final), events, window_ms, slide_ms).select(
                 *schemas.ALERT_COLUMNS).persist()
             if not found.isEmpty():
-                sinks.write_batch(found, table_dir, batch_name)
+                _upsert(found, table_dir, batch_name, ALERT_TABLE, ["alert_id"], ["ts"])
             found.unpersist()
             sinks.write_batch(spark.createDataFrame([(latest,)], "latest bigint"), clock_dir, batch_name)
             # A replay repeats the last batch and needs the one before it, nothing older.
@@ -307,10 +337,12 @@ ORDER_TABLE_ORDER = ["seq", "pos"]
 
 def start_order_ingest(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
                        every: str | None = EVERY, max_files: int | None = None) -> StreamingQuery:
-    """Maintain the order table (``orders``, by create date) and its rejects.
+    """Maintain the order table (``orders``, by create date), its rejects and a feed of changes.
 
     Each batch keeps the latest accepted message per order id; across batches
     the reader does the same, so redelivered entries and replays change nothing.
+    The feed tells later jobs which days and buyers a batch touched (see
+    ``order_state``).
     """
     rows = _change_rows(spark, source, max_files)
 
@@ -319,7 +351,11 @@ def start_order_ingest(spark: SparkSession, source: str, out_dir: str, checkpoin
         fields = orders.accepted_order_fields(batch)
         table = orders.shape_orders(fields).join(
             fields.select("id", "seq", "pos"), "id")
-        sinks.write_batch(table, os.path.join(out_dir, "orders"), batch_name, ["create_date"])
+        table = table.persist()
+        _upsert(table, os.path.join(out_dir, "orders"), batch_name, ORDER_TABLE, ["id"], ORDER_TABLE_ORDER,
+                partition_by=["create_date"])
+        order_state.publish_changes(table, out_dir, batch_name)
+        table.unpersist()
         sinks.write_batch(orders.order_rejects(batch), os.path.join(out_dir, "rejects"), batch_name)
         batch.unpersist()
 
@@ -350,8 +386,7 @@ def start_user_upserts(spark: SparkSession, source: str, table_dir: str, checkpo
     rows = _change_rows(spark, source, max_files)
 
     def write(batch: DataFrame, batch_name: str) -> None:
-        users = sales.latest_users_with_position(batch)
-        sinks.write_batch(users, table_dir, batch_name)
+        _upsert(sales.latest_users_with_position(batch), table_dir, batch_name, USER_TABLE, ["id"], ["seq", "pos"])
 
     return (_writer(rows, "user_upserts", checkpoint_dir, every)
             .foreachBatch(_named(write, "user_upserts", checkpoint_dir)).start())
@@ -371,18 +406,17 @@ def start_first_orders(spark: SparkSession, orders_dir: str, table_dir: str,
                        checkpoint_dir: str, every: str | None = EVERY) -> StreamingQuery:
     """Remember every buyer's first order, with no expiry.
 
-    The source is the order table written by ``start_order_ingest``.  Each
-    batch recomputes the buyers it touches from the whole order table (an
-    order id can be re-delivered or superseded), and writes them as a batch;
-    the reader keeps the one written last per buyer.
+    The source is the feed of changes that ``start_order_ingest`` publishes.
+    Each batch recomputes the buyers that it names from their own orders, kept in
+    buckets of buyers, and writes them as a batch; the reader keeps the one
+    written last per buyer.
     """
-    source = streams.read_files(spark, os.path.join(orders_dir, "orders"), ORDER_TABLE)
+    source = streams.read_files(spark, os.path.join(orders_dir, "changes"), order_state.CHANGES)
 
     def write(batch: DataFrame, batch_name: str) -> None:
-        touched = batch.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-        current = read_orders(spark, orders_dir).join(touched, "user_id", "left_semi")
-        buyers = orders.buyer_first_orders(current).withColumn("written_at", F.lit(time.time_ns() // 1000))
-        sinks.write_batch(buyers, table_dir, batch_name)
+        buyers = order_state.changed_buyers(batch, table_dir, batch_name)
+        _upsert(buyers.withColumn("written_at", F.lit(time.time_ns() // 1000)), table_dir, batch_name, BUYER_TABLE,
+                ["user_id"], ["written_at"])
 
     return (_writer(source, "first_orders", checkpoint_dir, every)
             .foreachBatch(_named(write, "first_orders", checkpoint_dir)).start())
@@ -394,7 +428,7 @@ BUYER_TABLE = ("user_id string, first_order_id string, first_create_time string,
 
 def read_buyers(spark: SparkSession, table_dir: str) -> DataFrame:
     return (sinks.read_keyed(spark, table_dir, ["user_id"], ["written_at"], schema=BUYER_TABLE)
-            .select("user_id", "first_order_id", "first_create_time", "orders"))
+            .where("orders > 0").select("user_id", "first_order_id", "first_create_time", "orders"))
 
 
 def _order_side(rows: DataFrame) -> DataFrame:
@@ -455,7 +489,7 @@ def start_order_lines(spark: SparkSession, source: str, table_dir: str, checkpoi
     rows = _line_rows(joined, F.lit(True))
 
     def write(batch: DataFrame, batch_name: str) -> None:
-        sinks.write_batch(batch, table_dir, batch_name)
+        _upsert(batch, table_dir, batch_name, LINE_TABLE, ["order_detail_id"], LINE_POSITION)
 
     return (_writer(rows, "order_lines", checkpoint_dir, every)
             .foreachBatch(_named(write, "order_lines", checkpoint_dir)).start())
@@ -498,6 +532,10 @@ def read_order_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     return _stored_lines(spark, table_dir).where("linked").select(*schemas.ORDER_LINE_COLUMNS)
 
 
+#: So many buyers of a micro-batch are looked up by name in the user table's files; for more it is read whole.
+FEW_BUYERS = 1000
+
+
 def start_sale_details(spark: SparkSession, lines_dir: str, users_dir: str, table_dir: str,
                        checkpoint_dir: str, every: str | None = EVERY) -> StreamingQuery:
     """Build sale rows as order lines arrive, enriched from the current-user table.
@@ -511,10 +549,15 @@ def start_sale_details(spark: SparkSession, lines_dir: str, users_dir: str, tabl
     def write(batch: DataFrame, batch_name: str) -> None:
         # One version of a line per batch: rows are joined back to their positions by line.
         batch = first_per_key(batch, ["order_detail_id"], LINE_POSITION, "max")
+        # Only the buyers of the batch are merged and joined.
+        buyers = [r[0] for r in batch.select("user_id").distinct().limit(FEW_BUYERS + 1).collect()]
         users = read_users(spark, users_dir)
+        if len(buyers) <= FEW_BUYERS:
+            users = users.where(F.col("id").isin([b for b in buyers if b is not None]))
         rows = sales.sale_details(batch.select(*schemas.ORDER_LINE_COLUMNS), users)
         keys = batch.select("order_detail_id", *LINE_POSITION, "linked")
-        sinks.write_batch(rows.join(keys, "order_detail_id"), table_dir, batch_name, ["dt"])
+        _upsert(rows.join(keys, "order_detail_id"), table_dir, batch_name, SALE_TABLE, ["order_detail_id"], LINE_POSITION,
+                partition_by=["dt"])
 
     return (_writer(source, "sale_details", checkpoint_dir, every)
             .foreachBatch(_named(write, "sale_details", checkpoint_dir)).start())
@@ -536,20 +579,21 @@ def start_realtime_reports(spark: SparkSession, dau_dir: str, orders_dir: str, t
                            checkpoint_dir: str, every: str | None = EVERY) -> StreamingQuery:
     """Keep hourly DAU and order amount up to date for every day new rows touch.
 
-    The sources are the DAU and order tables' new files.  Each batch finds
-    the days it touches and recomputes their 24 hours from the tables (not
-    from counters), so a late, earlier launch moves a device's hour.
+    The sources are the DAU table's new files and the order job's feed of
+    changes, which names an order's old day too.  Each batch recomputes the 24
+    hours of the days it touches from the tables (not from counters), so a late,
+    earlier launch moves a device's hour.  No other day is read.
     """
     dau_days = streams.read_files(spark, dau_dir, DAU_TABLE).select(
         F.col("log_date").alias("day"))
-    order_days = streams.read_files(spark, os.path.join(orders_dir, "orders"), ORDER_TABLE).select(
-        F.col("create_date").alias("day"))
+    order_days = streams.read_files(spark, os.path.join(orders_dir, "changes"), order_state.CHANGES).select(
+        F.explode(F.array("create_date", "old_create_date")).alias("day")).where("day is not null")
     days = dau_days.unionByName(order_days)
 
     def write(batch: DataFrame, batch_name: str) -> None:
         touched = batch.distinct()
-        sinks.write_batch(hourly_report(spark, dau_dir, orders_dir, touched)
-                          .withColumn("written_at", F.lit(time.time_ns() // 1000)), table_dir, batch_name, ["day"])
+        _upsert(hourly_report(spark, dau_dir, orders_dir, touched).withColumn("written_at", F.lit(time.time_ns() // 1000)),
+                table_dir, batch_name, REPORT_TABLE, ["day", "hour"], ["written_at"], partition_by=["day"])
 
     return (_writer(days, "realtime_reports", checkpoint_dir, every)
             .foreachBatch(_named(write, "realtime_reports", checkpoint_dir)).start())
@@ -558,13 +602,12 @@ def start_realtime_reports(spark: SparkSession, dau_dir: str, orders_dir: str, t
 def hourly_report(spark: SparkSession, dau_dir: str, orders_dir: str,
                   days: DataFrame) -> DataFrame:
     """``day, hour, dau, order_amount`` for the given days, all 24 hours each."""
-    # A short list of days, so that only their folders of the device table are read.  An order may
-    # have moved to another day since, so its latest row is looked up first.
+    # A short list of days, so that only their folders are read.
     listed = [r["day"] for r in days.select("day").distinct().collect()]
     dau = (read_dau(spark, dau_dir).where(F.col("log_date").isin(listed))
            .groupBy(F.col("log_date").alias("day"), F.col("log_hour").alias("hour"))
            .agg(F.count("*").alias("dau")))
-    amt = (read_orders(spark, orders_dir).where(F.col("create_date").isin(listed))
+    amt = (order_state.orders_of_days(spark, orders_dir, listed)
            .groupBy(F.col("create_date").alias("day"), F.col("create_hour").alias("hour"))
            .agg(F.sum("total_amount").alias("order_amount")))
     grid = days.select("day", F.explode(F.array(*[F.lit(f"{h:02d}") for h in range(24)]))

@@ -4,7 +4,7 @@ import datetime as dt
 import os
 import time
 
-from shoppulse.streaming import jobs
+from shoppulse.streaming import jobs, order_state
 from tests.builders import at, body, entries, entry, logs, order
 
 D = dt.datetime(2025, 6, 10, tzinfo=dt.timezone.utc)
@@ -177,3 +177,38 @@ def test_newest_line_of_a_batch_wins(spark, tmp_path):
     land(versions.drop("batch", "attempt"), os.path.join(lines, "batch=a", "attempt=b"))
     run(jobs.start_sale_details(spark, lines, users, out, ck, every=None))
     assert [r.sku_name for r in jobs.read_sale_details(spark, out).collect()] == ["new"]
+
+
+def test_reports_and_buyers_follow_an_order_that_moves(spark, tmp_path):
+    """An order moves to another day, then to another buyer; each batch reads the touched days and buyers only."""
+    src, placed, buyers, dau, report, ck = (str(tmp_path / p) for p in ("src", "placed", "buyers", "dau", "report", "ck"))
+    buy = lambda seq, oid, user, day, amount: entry(
+        seq, "order_info", "INSERT", [order(oid, user, f"2025-06-{day} 07:00:00", amount)])
+    steps = [[buy(1, "o1", "7", 10, "5.00"), buy(2, "o2", "7", 11, "2.00"), buy(3, "o3", "8", 12, "1.00")],
+             [buy(4, "o1", "7", 12, "6.00")], [buy(5, "o1", "9", 12, "6.00"), buy(3, "o3", "8", 12, "1.00")],
+             [buy(2, "o2", "8", 10, "9.00")]]  # an old message, delivered again with other content, changes nothing
+    seen = []
+    os.makedirs(dau)
+    for step in steps:
+        land(entries(spark, step), src)
+        run(jobs.start_order_ingest(spark, src, placed, ck, every=None))
+        run(jobs.start_first_orders(spark, placed, buyers, ck, every=None))
+        run(jobs.start_realtime_reports(spark, dau, placed, report, ck, every=None))
+        seen.append(({r.user_id: (r.first_order_id, r.orders) for r in jobs.read_buyers(spark, buyers).collect()},
+                     {r.day[-2:]: float(r.order_amount) for r in jobs.read_reports(spark, report).where("hour = '07'").collect()}))
+    assert seen == [({"7": ("o1", 2), "8": ("o3", 1)}, {"10": 5.0, "11": 2.0, "12": 1.0}),
+                    ({"7": ("o2", 2), "8": ("o3", 1)}, {"10": 0.0, "11": 2.0, "12": 7.0}),
+                    ({"7": ("o2", 1), "8": ("o3", 1), "9": ("o1", 1)}, {"10": 0.0, "11": 2.0, "12": 7.0})] + seen[2:3]
+    changed = spark.read.parquet(os.path.join(placed, "changes")).count()
+    assert changed == 5
+    plan = order_state.orders_of_days(spark, placed, ["2025-06-12"])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [create_date" in plan or "PartitionFilters: [isnotnull(create_date" in plan
+
+
+def test_device_state_is_kept_on_disk(spark, tmp_path):
+    src, out, ck = (str(tmp_path / p) for p in ("src", "out", "ck"))
+    land(logs(spark, [start(1, D.replace(hour=9), "m1")]), src)
+    query = jobs.start_daily_active_devices(spark, src, out, ck, every=None)
+    run(query)
+    assert "rocksdbPutCount" in str(query.lastProgress.stateOperators[0].customMetrics)
+    assert "RocksDB" not in spark.conf.get(jobs.STATE_STORE)
