@@ -5,9 +5,8 @@ its coupon claims name at least three distinct accounts and none of its
 events is an item click.  One alert is kept per device and minute.
 
 Batch plan ("panes"): events are first aggregated per device and 5-second
-pane, then each pane row is spread to the 60 windows that contain it and
-merged.  Dense devices are thus reduced before the 60-fold expansion, and no
-key ever holds more than one device-window.  The event-name list, which only
+pane.  Running totals over a device's panes then give the windows; no pane is
+copied to the 60 windows that hold it.  The event-name list, which only
 alerts carry, is attached afterwards to the few windows that need it.
 """
 
@@ -16,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from shoppulse.functions import alert_id
+from shoppulse.functions.scalars import DAY_MS
 
 COUPON = "coupon"
 CLICK = "clickItem"
@@ -46,39 +46,42 @@ def pane_profiles(events: DataFrame, slide_ms: int = SLIDE_MS) -> DataFrame:
             .withColumn("n", F.size("log_ids")).drop("log_ids"))
 
 
-def _spread(panes: DataFrame, window_ms: int, slide_ms: int) -> DataFrame:
-    """Each pane row once per window that holds it (``window_start`` in ms)."""
-    n = _panes_per_window(window_ms, slide_ms)
-    return (panes.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-            .withColumn("window_start", (F.col("pane") - F.col("k")) * F.lit(slide_ms))
-            .drop("k", "pane"))
-
-
 def windows_from_panes(panes: DataFrame, window_ms: int = WINDOW_MS,
                        slide_ms: int = SLIDE_MS) -> DataFrame:
-    """Spread pane rows to the windows holding them and merge per device window.
+    """Running totals of a device's panes for every window that holds one.
 
-    Counts and the click flag travel as fixed-width numbers (a plain hash
-    aggregate); only panes with coupon members carry the account and item
-    arrays to the windows.  The two results are joined on the window key.
+    What a window holds changes only where a pane enters or leaves.  Totals are
+    taken at these two points of each pane, over the panes ahead, and hold for all
+    windows up to the next point.  A device's days are summed apart, so a busy
+    device is shared among tasks.
     """
-    counts = (_spread(panes.select("mid", "pane", "n",
-                                   F.col("clicked").cast("int").alias("c")), window_ms, slide_ms)
-              .groupBy("window_start", "mid")
-              .agg(F.sum("n").alias("event_count"), F.max("c").alias("c")))
-    members = panes.where((F.size("uids") > 0) | (F.size("item_ids") > 0)).select(
-        "mid", "pane", "uids", "item_ids")
-    sets = (_spread(members, window_ms, slide_ms).groupBy("window_start", "mid")
-            .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("uids")))).alias("uids"),
-                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids"))))
-                 .alias("item_ids")))
-    empty = F.array().cast("array<string>")
-    return (counts.join(sets, ["window_start", "mid"], "left")
-            .select(F.col("window_start").cast("bigint").alias("window_start"), "mid",
-                    F.coalesce("uids", empty).alias("uids"),
-                    F.coalesce("item_ids", empty).alias("item_ids"),
-                    F.col("event_count").cast("bigint").alias("event_count"),
-                    (F.col("c") == 1).alias("clicked")))
+    n = _panes_per_window(window_ms, slide_ms)
+    day = max(DAY_MS // slide_ms, n)
+    # A pane near midnight also belongs to windows that begin on the day before.
+    by_day = panes.select(
+        "mid", "pane", "uids", "item_ids", "n", F.col("clicked").cast("int").alias("c"),
+        F.explode(F.expr(f"array_distinct(array(floor((pane - {n - 1}) / {day}), floor(pane / {day})))")).alias("day"))
+    here = "struct(pane as at, false as is_point, n, c, uids, item_ids)"
+    point = "struct({at} as at, true as is_point, null as n, null as c, null as uids, null as item_ids)"
+    enters, leaves = (point.format(at=x) for x in (f"greatest(pane - {n - 1}, day * {day})", "pane + 1"))
+    rows = by_day.select("mid", "day", F.expr(f"inline(array({here}, {enters}, {leaves}))"))
+    days = Window.partitionBy("mid", "day").orderBy("at")
+    ahead = days.rangeBetween(0, n - 1)
+    totals = (rows.withColumn("event_count", F.sum("n").over(ahead)).withColumn("clicks", F.max("c").over(ahead))
+              .withColumn("all_uids", F.collect_list("uids").over(ahead))
+              .withColumn("all_items", F.collect_list("item_ids").over(ahead))
+              .where("is_point")
+              .withColumn("until", F.least(F.coalesce(F.lead("at").over(days), (F.col("day") + 1) * day), (F.col("day") + 1) * day))
+              .where("until > at and event_count > 0"))
+
+    def members(column: str):
+        return F.array_sort(F.array_distinct(F.flatten(column)))
+
+    return (totals.select("mid", "at", "until", members("all_uids").alias("uids"), members("all_items").alias("item_ids"),
+                          F.col("event_count").cast("bigint").alias("event_count"), (F.col("clicks") == 1).alias("clicked"))
+            .withColumn("start", F.explode(F.expr("sequence(at, until - 1)")))
+            .select((F.col("start") * slide_ms).cast("bigint").alias("window_start"), "mid", "uids", "item_ids",
+                    "event_count", "clicked"))
 
 
 def device_window_profiles(events: DataFrame, window_ms: int = WINDOW_MS,
