@@ -35,7 +35,7 @@ from shoppulse.llm.common import as_bytes
 from shoppulse.llm.word_pieces import joined, text_slices, word_pieces
 
 #: Words that a task remembers before it starts anew.
-MEMORY = 400_000
+MEMORY = 200_000
 #: Bytes of ids that are aligned at once; the work takes about a hundred times as much memory.
 SLICE_BYTES = 1 << 20
 #: Bits per key in each level of the perfect hash.
@@ -159,7 +159,7 @@ def encode_both(documents: DataFrame, byte_level: str, pieces: bytes) -> DataFra
     """``doc_id, a, b``: the ids of every text behind a space (see ``id_type``); empty for texts without tokens."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = _words(byte_level, pieces)
-        for batch in text_slices(batches, 1, 4 << 20):
+        for batch in text_slices(batches, 1, 2 << 20):
             words, rows = word_pieces(pa.array([b" " + t if t else None for t in as_bytes(batch.column(1))], pa.binary()))
             coded = words.dictionary_encode()
             found = memory.encode(coded.dictionary.to_pylist())
