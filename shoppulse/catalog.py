@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from shoppulse.plans import (
-    activity, alerting, backfill, collection, commerce, device_tables, reports, sale_index)
+    activity, alerting, backfill, buyers, collection, commerce, device_tables, reports, sale_index, visits)
 
 BATCH_QUERIES = {
     "collect_app_logs": collection.collect_app_logs,
@@ -69,4 +69,9 @@ BATCH_QUERIES = {
     "load_active_devices": device_tables.load_active_devices,
     "refresh_sale_index": sale_index.refresh_sale_index,
     "sale_word_index": sale_index.sale_word_index,
+    "user_profile_history": buyers.user_profile_history,
+    "buyer_segments": buyers.buyer_segments,
+    "order_amount_check": buyers.order_amount_check,
+    "app_sessions": visits.app_sessions,
+    "order_revenue_by_channel": visits.order_revenue_by_channel,
 }

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from shoppulse import schemas, session
+from shoppulse import schemas
 from shoppulse.functions import age_band, keyword_words, text_words
 from shoppulse.operators.orders import _latest_by_key
+from shoppulse.operators.positions import SortedRows
 
 ORDER_REJECTED = "order_rejected"
 ORDER_MISSING = "order_missing"
@@ -138,17 +139,7 @@ def page_of(matches: DataFrame, page: int, size: int) -> DataFrame:
         raise ValueError(f"page numbers start at 1, got {page}")
     if page == 1:
         return matches.orderBy("order_detail_id").limit(size)
-    ranges = session.cut_lineage(
-        matches.orderBy("order_detail_id").withColumn("_slot", F.monotonically_increasing_id()), "sorted-matches")
-    counts = ranges.groupBy(F.shiftright("_slot", 33).alias("range")).count().orderBy("range").collect()
-    first, wanted = (page - 1) * size, F.lit(False)
-    for r in counts:
-        low, high = max(first, 0), min(first + size, r["count"])
-        if low < high:
-            start = r["range"] << 33
-            wanted = wanted | F.col("_slot").between(start + low, start + high - 1)
-        first -= r["count"]
-    return ranges.where(wanted).drop("_slot").orderBy("order_detail_id")
+    return SortedRows(matches, "order_detail_id").between((page - 1) * size, page * size).orderBy("order_detail_id")
 
 
 def province_volume(sales: DataFrame, provinces: DataFrame, date: str) -> DataFrame:

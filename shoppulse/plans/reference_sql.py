@@ -810,3 +810,69 @@ SELECT dt, word, count(*) AS lines, list_sort(list(order_detail_id)) AS order_de
 FROM words GROUP BY dt, word
 """
 BY_QUERY["sale_word_index"] = SALE_WORD_INDEX
+
+USER_PROFILE_HISTORY = _with(_CHANGES, """
+versions AS (
+    SELECT DISTINCT u.seq, u.pos, u.id, login_name, user_gender, TRY_CAST(user_age AS INTEGER) AS user_age,
+           TRY_CAST(user_level AS INTEGER) AS user_level, k.exec_time
+    FROM umsg u JOIN (SELECT DISTINCT seq, exec_time FROM kept) k ON u.seq = k.seq WHERE u.id IS NOT NULL),
+compared AS (
+    SELECT *, (login_name, user_gender, user_age, user_level) IS DISTINCT FROM
+              lag((login_name, user_gender, user_age, user_level)) OVER w OR row_number() OVER w = 1 AS is_new
+    FROM versions WINDOW w AS (PARTITION BY id ORDER BY seq, pos))
+""") + """
+SELECT id, row_number() OVER w AS version, login_name, user_gender, user_age, user_level,
+       exec_time AS valid_from, lead(exec_time) OVER w AS valid_to
+FROM compared WHERE is_new WINDOW w AS (PARTITION BY id ORDER BY seq, pos)
+"""
+
+BUYER_SEGMENTS = _with(_CHANGES, """
+buyers AS (
+    SELECT user_id, max(t) AS last_order, count(*) AS orders, coalesce(sum(total_amount), 0) AS amount
+    FROM otimes WHERE user_id IS NOT NULL GROUP BY user_id)
+""") + """
+SELECT user_id, last_order, orders, amount,
+       1 + 5 * (rank() OVER (ORDER BY last_order NULLS FIRST) - 1) // count(*) OVER (),
+       1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER (),
+       1 + 5 * (rank() OVER (ORDER BY amount) - 1) // count(*) OVER ()
+FROM buyers
+"""
+
+ORDER_AMOUNT_CHECK = _with(_CHANGES, """
+sums AS (
+    SELECT o.id AS order_id, any_value(o.total_amount) AS total_amount, count(l.order_detail_id) AS lines,
+           CASE WHEN count(l.order_detail_id) = count(l.sku_price * l.sku_num) THEN sum(l.sku_price * l.sku_num) END AS lines_amount
+    FROM orders o LEFT JOIN lines l ON l.order_id = o.id GROUP BY o.id)
+""") + """
+SELECT *, CASE WHEN lines = 0 THEN 'no_lines' WHEN total_amount IS NULL OR lines_amount IS NULL THEN 'unknown'
+               WHEN total_amount = lines_amount THEN 'equal' ELSE 'different' END AS result
+FROM sums
+"""
+
+APP_SESSIONS = _with(_LOGS, """
+visible AS (SELECT DISTINCT log_id, mid, uid, ms, topic, evid FROM parsed WHERE topic <> 'rejected' AND mid IS NOT NULL),
+gaps AS (
+    SELECT *, coalesce(ms - lag(ms) OVER w > 1800000, true)::INTEGER AS starts
+    FROM visible WINDOW w AS (PARTITION BY mid, uid ORDER BY ms, log_id)),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY mid, uid ORDER BY ms, log_id) AS visit FROM gaps)
+""") + """
+SELECT mid, uid, epoch_ms(min(ms)) AS started_at, epoch_ms(max(ms)) AS ended_at,
+       count(*) FILTER (topic = 'startup') AS launches, count(*) FILTER (topic = 'event') AS events,
+       count(*) FILTER (topic = 'event' AND evid = 'coupon') AS claims,
+       count(*) FILTER (topic = 'event' AND evid = 'clickItem') AS clicks
+FROM numbered GROUP BY mid, uid, visit
+"""
+
+ORDER_REVENUE_BY_CHANNEL = _with(_LOGS, _CHANGES, """
+launches AS (SELECT DISTINCT log_id, ms, uid, ch FROM startups WHERE uid IS NOT NULL),
+credits AS (
+    SELECT o.id, arg_max_null(l.ch, l.ms * 1000000000::HUGEINT + l.log_id) AS ch
+    FROM otimes o JOIN launches l ON l.uid = o.user_id AND l.ms <= epoch_ms(o.t) GROUP BY o.id)
+""") + """
+SELECT o.create_date, c.id IS NOT NULL AS credited, c.ch, count(*) AS orders, count(DISTINCT o.user_id) AS buyers,
+       coalesce(sum(o.total_amount), 0) AS amount
+FROM otimes o LEFT JOIN credits c ON o.id = c.id GROUP BY o.create_date, c.id IS NOT NULL, c.ch
+"""
+BY_QUERY |= {"user_profile_history": USER_PROFILE_HISTORY, "buyer_segments": BUYER_SEGMENTS,
+             "order_amount_check": ORDER_AMOUNT_CHECK, "app_sessions": APP_SESSIONS,
+             "order_revenue_by_channel": ORDER_REVENUE_BY_CHANNEL}
