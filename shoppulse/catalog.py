@@ -71,6 +71,7 @@ BATCH_QUERIES = {
     "sale_word_index": sale_index.sale_word_index,
     "user_profile_history": buyers.user_profile_history,
     "buyer_segments": buyers.buyer_segments,
+    "recommend_products": buyers.recommend_products,
     "order_amount_check": buyers.order_amount_check,
     "app_sessions": visits.app_sessions,
     "order_revenue_by_channel": visits.order_revenue_by_channel,

@@ -185,6 +185,30 @@ def products_bought_together(baskets: DataFrame) -> DataFrame:
                      / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift")))
 
 
+def recommendations(bought: DataFrame, n: int = 10) -> DataFrame:
+    """``user_id, rank, sku_id, score, because_of``: the ``n`` products most like something a buyer bought.
+
+    ``bought`` has distinct ``user_id, sku_id``.  Two products are as similar as
+    the share of buyers of either that bought both.  Equal scores go to the
+    smaller id, also among the purchases that explain a product.
+    """
+    one = bought.select("user_id", F.col("sku_id").alias("sku_a"))
+    pairs = (one.join(bought.select("user_id", F.col("sku_id").alias("sku_b")), "user_id").where("sku_a < sku_b")
+             .groupBy("sku_a", "sku_b").agg(F.count("*").alias("both")))
+    buyers = bought.groupBy("sku_id").agg(F.count("*").alias("n"))
+    score = F.col("both").cast("double") / (F.col("n_a") + F.col("n_b") - F.col("both"))
+    similar = (pairs.join(buyers.select(F.col("sku_id").alias("sku_a"), F.col("n").alias("n_a")), "sku_a")
+               .join(buyers.select(F.col("sku_id").alias("sku_b"), F.col("n").alias("n_b")), "sku_b")
+               .select(score.alias("score"), F.explode(F.expr("array(struct(sku_a as have, sku_b as sku_id), struct(sku_b as have, sku_a as sku_id))")).alias("p"))
+               .select("score", "p.have", "p.sku_id"))
+    best = (bought.select("user_id", F.col("sku_id").alias("have")).join(similar, "have")
+            .groupBy("user_id", "sku_id").agg(F.min(F.struct((-F.col("score")).alias("less"), "have")).alias("b"))
+            .join(bought, ["user_id", "sku_id"], "left_anti"))
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy("b.less", "sku_id"))
+    return (best.withColumn("rank", rank).where(F.col("rank") <= n)
+            .select("user_id", "rank", "sku_id", (-F.col("b.less")).alias("score"), F.col("b.have").alias("because_of")))
+
+
 def sale_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Sale rows that differ between two states: ``added``, ``changed`` or ``removed``.
 

@@ -75,3 +75,11 @@ def order_amount_check(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("result", F.expr("""case when lines = 0 then 'no_lines'
                 when total_amount is null or lines_amount is null then 'unknown'
                 when total_amount = lines_amount then 'equal' else 'different' end""")))
+
+
+def recommend_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For every buyer the products not yet bought that are most like a purchase, with that purchase."""
+    rows = common.change_rows(spark, data_dir)
+    lines = sales.order_lines(sales.order_details(rows), orders.ingest_orders(rows))
+    bought = lines.select("user_id", "sku_id").dropna().distinct()
+    return sales.recommendations(session.cut_lineage(bought, "purchases"), n)

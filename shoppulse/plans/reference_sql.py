@@ -876,3 +876,22 @@ FROM otimes o LEFT JOIN credits c ON o.id = c.id GROUP BY o.create_date, c.id IS
 BY_QUERY |= {"user_profile_history": USER_PROFILE_HISTORY, "buyer_segments": BUYER_SEGMENTS,
              "order_amount_check": ORDER_AMOUNT_CHECK, "app_sessions": APP_SESSIONS,
              "order_revenue_by_channel": ORDER_REVENUE_BY_CHANNEL}
+
+RECOMMEND_PRODUCTS = _with(_CHANGES, """
+bought AS (SELECT DISTINCT user_id, sku_id FROM lines WHERE user_id IS NOT NULL AND sku_id IS NOT NULL),
+buyers AS (SELECT sku_id, count(*) AS n FROM bought GROUP BY sku_id),
+pairs AS (
+    SELECT a.sku_id AS have, b.sku_id AS other, count(*) AS both_n
+    FROM bought a JOIN bought b ON a.user_id = b.user_id AND a.sku_id <> b.sku_id GROUP BY a.sku_id, b.sku_id),
+candidates AS (
+    SELECT u.user_id, p.other AS sku_id, p.have, p.both_n::DOUBLE / (x.n + y.n - p.both_n) AS score
+    FROM bought u JOIN pairs p ON u.sku_id = p.have JOIN buyers x ON x.sku_id = p.have JOIN buyers y ON y.sku_id = p.other
+    WHERE (u.user_id, p.other) NOT IN (SELECT (user_id, sku_id) FROM bought)),
+best AS (
+    SELECT * FROM candidates
+    QUALIFY row_number() OVER (PARTITION BY user_id, sku_id ORDER BY score DESC, have) = 1)
+""") + """
+SELECT user_id, row_number() OVER w AS rank, sku_id, score, have AS because_of
+FROM best WINDOW w AS (PARTITION BY user_id ORDER BY score DESC, sku_id) QUALIFY row_number() OVER w <= 10
+"""
+BY_QUERY["recommend_products"] = RECOMMEND_PRODUCTS

@@ -4,6 +4,9 @@ import datetime as dt
 import os
 import time
 
+import pytest
+
+from shoppulse.sources import streams
 from shoppulse.streaming import jobs, order_state
 from tests.builders import at, body, entries, entry, logs, order
 
@@ -212,3 +215,17 @@ def test_device_state_is_kept_on_disk(spark, tmp_path):
     run(query)
     assert "rocksdbPutCount" in str(query.lastProgress.stateOperators[0].customMetrics)
     assert "RocksDB" not in spark.conf.get(jobs.STATE_STORE)
+
+
+def test_kafka_messages_give_the_rows_of_the_files(spark):
+    """The rows only: there is no broker to test against.  All messages are made up."""
+    columns = "value binary, partition int, offset bigint, timestamp timestamp"
+    log = spark.createDataFrame([(bytearray(body(type="startup", mid="m").encode()), 3, 7, at(0))], columns)
+    got = streams.logs_of_messages(log)
+    assert got.dtypes == logs(spark, []).dtypes
+    assert tuple(got.first())[::2] == (7 * 4096 + 3, body(type="startup", mid="m"))
+    rows = entries(spark, [entry(3, "order_info", "INSERT", [order("o1", "7", "2025-06-10 07:00:00")])])
+    sent = rows.selectExpr("cast(to_json(struct(*)) as binary) as value").union(spark.sql("select cast('{' as binary)"))
+    assert streams.entries_of_messages(sent).collect() == rows.collect()
+    with pytest.raises(ValueError):
+        streams.app_logs(spark, "kafka://no-topic")
