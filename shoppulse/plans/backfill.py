@@ -19,7 +19,7 @@ ARCHIVE_SCHEMA = T.StructType(schemas.ROUTED_LOG.fields + [T.StructField("log_da
 
 def read_archive(spark: SparkSession, archive_dir: str, start_date: str,
                  end_date: str) -> DataFrame:
-    """Archived logs of ``start_date..end_date``; only those date folders are listed."""
+    """Archived logs of ``start_date..end_date``; files of other dates are not read."""
     session.parse_date(start_date)
     session.parse_date(end_date)
     return (spark.read.schema(ARCHIVE_SCHEMA)
