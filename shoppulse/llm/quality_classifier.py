@@ -39,8 +39,9 @@ _RUN = re.compile(rb"(.)\1+", re.DOTALL)
 
 @lru_cache(100_000)
 def _shorter(shape: bytes) -> bytes:
-    """A shape with each run of equal characters cut to one: AAA!! gives A!."""
-    return _RUN.sub(rb"\1", shape)[:12]
+    """A shape with each run of equal characters cut to one: AAA!! gives A!.  A checksum stands for long ones."""
+    shorter = _RUN.sub(rb"\1", shape)
+    return shorter if len(shorter) <= 12 else b"%08x" % zlib.crc32(shorter)
 
 
 def indicators(text: bytes) -> np.ndarray:
