@@ -37,7 +37,7 @@ from shoppulse.llm.word_pieces import joined, text_slices, word_pieces
 #: Words that a task remembers before it starts anew.
 MEMORY = 200_000
 #: Bytes of ids that are aligned at once; the work takes about a hundred times as much memory.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 #: Bits per key in each level of the perfect hash.
 ROOM = 2
 _SPACE = "▁"
@@ -155,6 +155,12 @@ def _words(byte_level: str, pieces: bytes) -> WordTokens:
     return WordTokens(byte_level, pieces)
 
 
+def _forget_words() -> None:
+    """Give the memory of the encoding stage back: Spark's Python workers live on for the next stages."""
+    _words.cache_clear()
+    pa.default_memory_pool().release_unused()
+
+
 def encode_both(documents: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
     """``doc_id, a, b``: the ids of every text behind a space (see ``id_type``); empty for texts without tokens."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,6 +238,7 @@ class PairCounts(NamedTuple):
 def count_pairs(tokens: DataFrame, sizes: tuple[np.ndarray, np.ndarray]) -> PairCounts:
     """Count the linked id pairs of all texts (see ``encode_both``)."""
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _forget_words()
         pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in text_slices(batches, 0, SLICE_BYTES):
             more = Alignment(batch.column(0), batch.column(1), sizes).pairs
@@ -286,6 +293,7 @@ def align_tokens(documents: DataFrame, byte_level: str, pieces: bytes) -> DataFr
     shared = documents.sparkSession.sparkContext.broadcast(count_pairs(tokens, sizes))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _forget_words()
         known = shared.value
         names = pa.array([f"{i}{end}".encode() for ids, last in ((first_ids, "|"), (second_ids, ";")) for i in ids
                           for end in (",", last)], pa.large_binary())
