@@ -156,7 +156,7 @@ def _words(byte_level: str, pieces: bytes) -> WordTokens:
 
 
 def _forget_words() -> None:
-    """Give the memory of the encoding stage back: Spark's Python workers live on for the next stages."""
+    """Give the memory of a task back: Spark's Python workers live on, also idle ones."""
     _words.cache_clear()
     pa.default_memory_pool().release_unused()
 
@@ -177,6 +177,8 @@ def encode_both(documents: DataFrame, byte_level: str, pieces: bytes) -> DataFra
                 ends = starts[rows].tolist()
                 columns.append(pa.array([ids[i:j] if w else b"" for i, j, w in zip(ends, ends[1:], whole)], pa.binary()))
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "a", "b"])
+        del memory
+        _forget_words()
 
     return (documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
             .mapInArrow(encode, "doc_id long, a binary, b binary"))
@@ -238,7 +240,6 @@ class PairCounts(NamedTuple):
 def count_pairs(tokens: DataFrame, sizes: tuple[np.ndarray, np.ndarray]) -> PairCounts:
     """Count the linked id pairs of all texts (see ``encode_both``)."""
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _forget_words()
         pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in text_slices(batches, 0, SLICE_BYTES):
             more = Alignment(batch.column(0), batch.column(1), sizes).pairs
@@ -293,7 +294,6 @@ def align_tokens(documents: DataFrame, byte_level: str, pieces: bytes) -> DataFr
     shared = documents.sparkSession.sparkContext.broadcast(count_pairs(tokens, sizes))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _forget_words()
         known = shared.value
         names = pa.array([f"{i}{end}".encode() for ids, last in ((first_ids, "|"), (second_ids, ";")) for i in ids
                           for end in (",", last)], pa.large_binary())
