@@ -156,10 +156,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
                                                      names=["query_id", "vec_id", "score"])
 
     # Vector blocks are dealt over slots and each query block goes to all of them.
-    slots = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = max(1, min(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.count()))
     rows = rows.withColumn("slot", F.expr(f"pmod(xxhash64(ids), {slots})"))
     asked = asked.withColumn("query_slot", F.explode(F.expr(f"sequence(0L, {slots - 1}L)")))
-    found = (rows.join(asked, (rows.slot == asked.query_slot) & (rows.dim == asked.query_dim))
+    # Merged, because the planner takes the query blocks for as small as before they were repeated for every
+    # slot, and would gather all of them on the driver.  The right side, which a task holds, is one slot's vectors.
+    found = (asked.join(rows.hint("merge"), (rows.slot == asked.query_slot) & (rows.dim == asked.query_dim))
              .select("dim", "ids", "vectors", "query_ids", "queries")
              .mapInArrow(search, "query_id long, vec_id long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

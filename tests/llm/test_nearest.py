@@ -42,3 +42,9 @@ def test_odd_vectors_and_ties(spark):
         found.setdefault(r.query_id, []).append(r.vec_id)
     assert found == {0: [3, 5, 9], 9: [3, 5, 0], 3: [5, 9, 0], 5: [3, 9, 0], 4: [3, 5, 9]}
     assert nearest.nearest_vectors(df.limit(0), df, k=3).collect() == []
+
+
+def test_repeated_query_blocks_are_not_gathered_on_the_driver(spark):
+    df = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(4)], "vec_id long, embedding array<double>")
+    plan = nearest.nearest_vectors(df, df, k=2)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
