@@ -15,6 +15,9 @@ ORDER_MISSING = "order_missing"
 # Page sizes the dashboard offers.
 PAGE_SIZES = (10, 20, 50, 100)
 
+# Similar products that a recommendation reads at once.
+LIST_BLOCK = 16
+
 
 def latest_users_with_position(rows: DataFrame) -> DataFrame:
     """``latest_users`` plus the ``seq, pos`` of each winning message."""
@@ -185,12 +188,12 @@ def products_bought_together(baskets: DataFrame) -> DataFrame:
                      / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift")))
 
 
-def recommendations(bought: DataFrame, n: int = 10) -> DataFrame:
-    """``user_id, rank, sku_id, score, because_of``: the ``n`` products most like something a buyer bought.
+def recommendation_candidates(bought: DataFrame, n: int) -> DataFrame:
+    """``user_id, sku_id, score, have``: products like something a buyer bought, among them the ``n`` best new ones.
 
-    ``bought`` has distinct ``user_id, sku_id``.  Two products are as similar as
-    the share of buyers of either that bought both.  Equal scores go to the
-    smaller id, also among the purchases that explain a product.
+    Every product lists the products like it, best first, in blocks of
+    ``LIST_BLOCK``.  A buyer of ``m`` products reads the first ``n + m`` of each
+    list: before any later one stand ``n`` better ones that are not yet bought.
     """
     one = bought.select("user_id", F.col("sku_id").alias("sku_a"))
     pairs = (one.join(bought.select("user_id", F.col("sku_id").alias("sku_b")), "user_id").where("sku_a < sku_b")
@@ -201,7 +204,24 @@ def recommendations(bought: DataFrame, n: int = 10) -> DataFrame:
                .join(buyers.select(F.col("sku_id").alias("sku_b"), F.col("n").alias("n_b")), "sku_b")
                .select(score.alias("score"), F.explode(F.expr("array(struct(sku_a as have, sku_b as sku_id), struct(sku_b as have, sku_a as sku_id))")).alias("p"))
                .select("score", "p.have", "p.sku_id"))
-    best = (bought.select("user_id", F.col("sku_id").alias("have")).join(similar, "have")
+    place = F.row_number().over(Window.partitionBy("have").orderBy(F.desc("score"), "sku_id"))
+    lists = similar.withColumn("place", place).withColumn("block", F.expr(f"(place - 1) div {LIST_BLOCK}"))
+    reach = bought.groupBy("user_id").agg((F.count("*") + n).alias("reach"))
+    reads = (bought.join(reach, "user_id")
+             .select("user_id", F.col("sku_id").alias("have"), "reach",
+                     F.explode(F.expr(f"sequence(0L, (reach - 1) div {LIST_BLOCK})")).alias("block")))
+    return (reads.join(lists, ["have", "block"]).where("place <= reach")
+            .select("user_id", "sku_id", "score", "have"))
+
+
+def recommendations(bought: DataFrame, n: int = 10) -> DataFrame:
+    """``user_id, rank, sku_id, score, because_of``: the ``n`` products most like something a buyer bought.
+
+    ``bought`` has distinct ``user_id, sku_id``.  Two products are as similar as
+    the share of buyers of either that bought both.  Equal scores go to the
+    smaller id, also among the purchases that explain a product.
+    """
+    best = (recommendation_candidates(bought, n)
             .groupBy("user_id", "sku_id").agg(F.min(F.struct((-F.col("score")).alias("less"), "have")).alias("b"))
             .join(bought, ["user_id", "sku_id"], "left_anti"))
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy("b.less", "sku_id"))

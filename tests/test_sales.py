@@ -43,3 +43,21 @@ def test_pages_do_not_overlap(spark):
     flat = [x for p in pages for x in p]
     assert flat == sorted(f"d{i:03d}" for i in range(1, 36))
     assert [len(p) for p in pages] == [10, 10, 10, 5, 0]
+
+
+def test_recommendations_read_the_head_of_each_list(spark):
+    """One buyer has every product, so all are alike; the others have few, and many scores are equal."""
+    products = [f"p{i:02d}" for i in range(60)]
+    bought = {"all": set(products)} | {f"u{i}": {products[i * j % 60] for j in range(1, 2 + i % 4)} for i in range(1, 40)}
+    df = spark.createDataFrame([(u, p) for u, own in bought.items() for p in own], "user_id string, sku_id string")
+    buyers = {p: {u for u, own in bought.items() if p in own} for p in products}
+    want = {}
+    for user, own in bought.items():
+        best = [min((-len(buyers[p] & buyers[h]) / len(buyers[p] | buyers[h]), h) for h in own) + (p,)
+                for p in products if p not in own]
+        want |= {(user, rank): (p, -less, h) for rank, (less, p, h) in
+                 enumerate(sorted((less, p, h) for less, h, p in best)[:3], 1)}
+    got = {(r.user_id, r["rank"]): (r.sku_id, r.score, r.because_of) for r in S.recommendations(df, 3).collect()}
+    assert got == want
+    few = S.recommendation_candidates(df, 3).where("user_id != 'all'").count()
+    assert few <= sum(len(own) * (3 + len(own)) for user, own in bought.items() if user != "all")
