@@ -13,8 +13,8 @@ therefore merges every ten into one larger folder, ten of those into one of the
 next level, and so on, while jobs go on writing.  A list of live folders
 (``_live``) tells readers which merged folders stand for which batches; the
 batches themselves stay, for streams that read them as their source.
-``compact`` rewrites a table as one merged batch into a new folder.  Archives and topics are append-only JSON lines partitioned by a
-column.
+``compact`` rewrites a table as one merged batch into a new folder.  Archives and topics are append-only JSON lines,
+compressed and partitioned by a column.
 """
 
 from __future__ import annotations
@@ -30,6 +30,9 @@ from shoppulse.operators.keyed import first_per_key
 # Folder levels every keyed table carries above its own partitions.
 BOOKKEEPING = ["batch", "attempt"]
 
+# Log bodies repeat their keys, so their lines shrink to a fraction.
+_JSON_CODEC = "gzip"
+
 
 def _batch_path(path: str, batch_id: int | str) -> str:
     return os.path.join(path, f"batch={batch_id}")
@@ -75,7 +78,7 @@ def write_json_batch(df: DataFrame, path: str, batch_id: int | str,
     """Write ``df`` as JSON lines, batch ``batch_id``, once."""
     out = _attempt_path(df, path, batch_id)
     if out is not None:
-        df.write.mode("errorifexists").partitionBy(*partition_by).json(out)
+        df.write.mode("errorifexists").partitionBy(*partition_by).json(out, compression=_JSON_CODEC)
 
 
 def read_batch(spark: SparkSession, path: str, batch_id: int | str, schema) -> DataFrame:
@@ -215,7 +218,7 @@ def scan_day(spark: SparkSession, path: str, date_col: str, date: str, key: list
 
 def append_json(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Append JSON lines partitioned by ``partition_by`` (archives, offline topics)."""
-    df.write.mode("append").partitionBy(*partition_by).json(path)
+    df.write.mode("append").partitionBy(*partition_by).json(path, compression=_JSON_CODEC)
 
 
 def publish(df: DataFrame, target: str, fmt: str = "json", options: dict | None = None) -> None:

@@ -41,3 +41,17 @@ def test_a_broken_merge_changes_nothing(spark, tmp_path):
     assert sinks.read_keyed(spark, path, ["k"], ["v"], schema=SCHEMA).count() == 3
     sinks.merge_batches(spark, path, SCHEMA, ["k"], [], partition_by=["day"], fan=2)
     assert sinks.read_keyed(spark, path, ["k"], ["v"], schema=SCHEMA).count() == 3
+
+
+def test_json_lines_are_stored_compressed(spark, tmp_path):
+    """The log bodies are made up."""
+    rows = spark.range(2000).selectExpr("id", """concat('{"mid":"device-', id, '","type":"startup","os":"android"}') as value""",
+                                        "'startup' as topic").coalesce(1)
+    text = sum(len(r.value) for r in rows.collect())
+    sinks.write_json_batch(rows, str(tmp_path / "batches"), 0, ["topic"])
+    sinks.append_json(rows, str(tmp_path / "archive"), ["topic"])
+    for folder in ("batches", "archive"):
+        files = [f for f in (tmp_path / folder).rglob("part-*")]
+        assert sum(f.stat().st_size for f in files) < text / 4
+        stored = spark.read.schema("id bigint, value string, topic string").json([str(f.parent) for f in files])
+        assert stored.select("id", "value").exceptAll(rows.select("id", "value")).isEmpty() and stored.count() == 2000
