@@ -161,22 +161,29 @@ def _forget_words() -> None:
     pa.default_memory_pool().release_unused()
 
 
+def ids_of_both(texts: pa.Array, memory: WordTokens) -> list[pa.Array]:
+    """The ids of every text behind a space, one column per tokenizer; empty for texts without tokens."""
+    words, rows = word_pieces(pa.array([b" " + t if t else None for t in as_bytes(texts)], pa.binary()))
+    coded = words.dictionary_encode()
+    found = memory.encode(coded.dictionary.to_pylist())
+    lost = np.append(0, np.cumsum(np.array([x is None for x in found], bool)[coded.indices.to_numpy()]))[rows]
+    whole = (lost[1:] == lost[:-1]).tolist()
+    columns = []
+    for side in (0, 1):
+        ids, starts = joined([x[side] if x else b"" for x in found], coded.indices)
+        ends = starts[rows].tolist()
+        # Copies: Arrow never lets go of a memoryview that it made a column of, nor of all the ids behind it.
+        columns.append(pa.array([bytes(ids[i:j]) if w else b"" for i, j, w in zip(ends, ends[1:], whole)], pa.binary()))
+    return columns
+
+
 def encode_both(documents: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
     """``doc_id, a, b``: the ids of every text behind a space (see ``id_type``); empty for texts without tokens."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = _words(byte_level, pieces)
         for batch in text_slices(batches, 1, 2 << 20):
-            words, rows = word_pieces(pa.array([b" " + t if t else None for t in as_bytes(batch.column(1))], pa.binary()))
-            coded = words.dictionary_encode()
-            found = memory.encode(coded.dictionary.to_pylist())
-            lost = np.append(0, np.cumsum(np.array([x is None for x in found], bool)[coded.indices.to_numpy()]))[rows]
-            whole = (lost[1:] == lost[:-1]).tolist()
-            columns = [batch.column(0)]
-            for side in (0, 1):
-                ids, starts = joined([x[side] if x else b"" for x in found], coded.indices)
-                ends = starts[rows].tolist()
-                columns.append(pa.array([ids[i:j] if w else b"" for i, j, w in zip(ends, ends[1:], whole)], pa.binary()))
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "a", "b"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *ids_of_both(batch.column(1), memory)],
+                                             names=["doc_id", "a", "b"])
         del memory
         _forget_words()
 

@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -87,6 +88,15 @@ def test_no_text(spark):
     assert token_alignment.align_tokens(documents(spark, [(1, None)]), *files).first().n_links == 0
 
 
+def test_encoded_texts_leave_no_memory_behind():
+    memory = token_alignment.WordTokens(bpe.tokenizer_file(name=A), token_alignment.model_file())
+    texts = pa.array(["some words of a text " * 2000] * 10)
+    before = pa.total_allocated_bytes()
+    for _ in range(3):
+        assert [len(column) for column in token_alignment.ids_of_both(texts, memory)] == [10, 10]
+    assert pa.total_allocated_bytes() == before
+
+
 def test_perfect_hash():
     keys = np.random.default_rng(1).integers(0, 2**48, 100_000)
     hashed = token_alignment.PairHash(keys)
