@@ -63,7 +63,7 @@ def backfill_dau(spark: SparkSession, data_dir: str, start_date: str | None = No
         end_date = end_date or last
     if archive_dir is None:
         archive_dir = session.fresh_dir(spark, "archive")
-        collection.archive_logs(spark, data_dir, archive_dir, start_date, end_date)
+        collection.archive_logs(spark, data_dir, archive_dir, start_date, end_date, by_topic=True)
     rows = dau_from_archive(spark, archive_dir, start_date, end_date)
     if table_dir is not None:
         merge_dau(rows, table_dir, f"backfill-{start_date}-{end_date}-{uuid.uuid4().hex}")

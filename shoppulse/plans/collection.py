@@ -81,10 +81,13 @@ def log_lateness(spark: SparkSession, data_dir: str,
 
 
 def archive_logs(spark: SparkSession, data_dir: str, archive_dir: str,
-                 first_day: str | None = None, last_day: str | None = None) -> None:
-    """Write every stamped, routed log as a JSON line below ``archive_dir/log_date=...``."""
+                 first_day: str | None = None, last_day: str | None = None, by_topic: bool = False) -> None:
+    """Write every stamped, routed log as a JSON line below ``archive_dir/log_date=...``.
+
+    With ``by_topic`` each day has a folder per topic, so that readers of one topic open no other.
+    """
     from shoppulse.sources import sinks
     routed = (logs.collect_logs(common.raw_logs(spark, data_dir, first_day, last_day))
               .where(F.col("topic") != logs.REJECTED))
     sinks.append_json(routed.select("log_id", "topic", "value", "log_date"), archive_dir,
-                      ["log_date"])
+                      ["log_date", "topic"] if by_topic else ["log_date"])

@@ -1,5 +1,5 @@
 from shoppulse.operators import activity, logs as L
-from shoppulse.plans import activity as plans, reports
+from shoppulse.plans import activity as plans, backfill, collection, reports
 from tests.builders import at, body, logs, write_tables
 import datetime as dt
 
@@ -108,3 +108,15 @@ def test_first_per_key_and_previous_day(spark):
     days = spark.createDataFrame([("2024-03-01",), ("2024-01-01",), ("bad",)], "d string")
     assert [r[0] for r in days.select(previous_day(F.col("d"))).collect()] == [
         "2024-02-29", "2023-12-31", None]
+
+
+def test_rebuild_opens_only_archived_launches(spark, tmp_path):
+    data = write_tables(str(tmp_path), app_logs=logs(spark, [
+        start(1, D.replace(hour=9), "m1"), start(2, D.replace(hour=8), "m1"), (3, D.replace(hour=7), body(type="event", mid="m1"))]))
+    archive = str(tmp_path / "archive")
+    collection.archive_logs(spark, data, archive, by_topic=True)
+    assert backfill.read_archive(spark, archive, "2025-06-10", "2025-06-10").count() == 3
+    rows = backfill.dau_from_archive(spark, archive, "2025-06-10", "2025-06-10")
+    assert [(r.mid, r.log_hour) for r in rows.collect()] == [("m1", "08")]
+    filters = rows._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: ")[1].splitlines()[0]
+    assert "isnotnull(topic#" in filters

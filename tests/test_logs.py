@@ -25,6 +25,26 @@ def test_routing_and_stamping(spark):
     assert got[1].log_date == "2025-06-10"
 
 
+def test_launches_are_found_before_parsing(spark):
+    df = logs(spark, [
+        (1, at(0), body(type="startup", mid="m1")),
+        (2, at(1), '{"type":"\\u0073tartup","mid":"m2"}'),
+        (3, at(2), body(type="event", mid="m3", evid="startup")),
+        (4, at(3), body(type="event", mid="m4")),
+        (5, at(4), None),
+    ])
+    launches = L.startup_logs(df)
+    assert sorted(r.mid for r in launches.collect()) == ["m1", "m2"]
+    assert ", startup) OR Contains(body" in launches._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stamp_behind_white_space(spark):
+    df = logs(spark, [(1, at(0), '{"mid":"m1"} \r\n\t'), (2, at(1), "{ }\n"), (3, at(2), '{"ext":{}}')])
+    ms = [int(at(s).timestamp() * 1000) for s in range(3)]
+    got = {r.log_id: r.value for r in L.collect_logs(df).collect()}
+    assert got == {1: f'{{"mid":"m1","ts":{ms[0]}}}', 2: f'{{ "ts":{ms[1]}}}', 3: f'{{"ext":{{}},"ts":{ms[2]}}}'}
+
+
 def test_rejects(spark):
     df = logs(spark, [
         (1, at(0), "{broken"),

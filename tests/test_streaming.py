@@ -217,6 +217,20 @@ def test_device_state_is_kept_on_disk(spark, tmp_path):
     assert "RocksDB" not in spark.conf.get(jobs.STATE_STORE)
 
 
+def test_a_micro_batch_adds_few_files_to_a_day(spark, tmp_path):
+    src, out, ck = (str(tmp_path / p) for p in ("src", "out", "ck"))
+    land(logs(spark, [start(i, D.replace(hour=9), f"m{i}") for i in range(200)]), src)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 24)
+    try:
+        run(jobs.start_daily_active_devices(spark, src, out, ck, every=None))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    files = [f for _, _, names in os.walk(out) for f in names if f.endswith(".parquet")]
+    assert len(files) <= jobs.WRITERS and jobs.read_dau(spark, out).count() == 200
+    assert len(os.listdir(out)) == 1, "no batch without rows"
+
+
 def test_kafka_messages_give_the_rows_of_the_files(spark):
     """The rows only: there is no broker to test against.  All messages are made up."""
     columns = "value binary, partition int, offset bigint, timestamp timestamp"
