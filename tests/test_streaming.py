@@ -154,6 +154,29 @@ def test_log_routing_copies_in_two_batches(spark, tmp_path):
     assert any(d.startswith("batch=") for d in os.listdir(archive))
 
 
+def test_only_published_keys_near_the_batch_are_read(spark, tmp_path):
+    keys = str(tmp_path / "keys")
+    logs_from = lambda first: spark.range(first, first + 10).toDF("log_id")
+    for number, first in enumerate((0, 100)):
+        jobs._publish_keys(jobs._unpublished(logs_from(first), keys, "log_id", ["log_id"]), keys, ["log_id"], f"run-{number}")
+    fresh = jobs._unpublished(logs_from(105), keys, "log_id", ["log_id"])
+    assert sorted(r.log_id for r in fresh.collect()) == list(range(110, 115))
+    assert "GreaterThanOrEqual(log_id,105)" in fresh._jdf.queryExecution().executedPlan().toString()
+
+
+def test_log_routing_keeps_logs_without_id_and_late_copies_apart(spark, tmp_path):
+    """Logs without an id count as one per micro-batch; a copy is dropped however far back its first delivery lies."""
+    src, out, ck = (str(tmp_path / p) for p in ("src", "out", "ck"))
+    steps = [[start(7, at(0), "m1"), (None, at(0), "{}"), (None, at(0), "{}")], [start(5_000_000, at(1), "m1")],
+             [start(7, at(0), "m1"), start(5_000_001, at(2), "m1"), (None, at(2), "{}")], [(None, at(3), None)], []]
+    for step in steps:
+        land(logs(spark, step), src)
+        run(jobs.start_log_routing(spark, src, out, ck, every=None))
+    got = [(r.log_id, r.topic) for r in jobs.read_routed(spark, out).collect()]
+    assert sorted(got, key=str) == [(5_000_000, "startup"), (5_000_001, "startup"), (7, "startup"),
+                                    (None, "event"), (None, "event"), (None, "rejected")]
+
+
 def test_new_checkpoint_adds_its_rows(spark, tmp_path):
     out = str(tmp_path / "out")
     for run_no, user in enumerate(("5", "6")):
