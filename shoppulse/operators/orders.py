Compute orders and touched days once in stream_realtime_reports

Symptom: Each micro-batch of the report read its new rows twice, to list the days and to lay out their hours. The order job before it computed its orders twice and joined them to themselves, only to add their positions.
Evidence: Over ten times the sf0.1 logs and changes, the query read 18,883,793 rows, shuffled 357 MB and ran 14 sort-merge joins.
Fix: The hours are laid out from the list of days already at hand. Shaped orders carry their positions along.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1703 -> 1696 s, shuffle 3.59 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 15.56 -> 10.34 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5130 -> 4781 s, shuffle 21.59 -> 20.23 GB, spill 1.07 -> 1.07 GB, read 99.61 -> 61.80 GB, longest task 52 -> 54 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1711 -> 1680 s, shuffle 3.63 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 14.55 -> 10.34 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -50,11 +50,12 @@ def accepted_order_fields(rows: DataFrame) -> DataFrame:
     return _latest_by_key(accepted, _field("id"), schemas.ORDER_FIELDS)
 
 
-def shape_orders(fields: DataFrame) -> DataFrame:
+def shape_orders(fields: DataFrame, *more: str) -> DataFrame:
     """Typed order rows: masked phone, decimal amount, creation date and hour.
 
     ``is_first_order`` is ``yes`` on every row, as the order table stores it;
-    ``flag_first_orders`` gives the true flag.
+    ``flag_first_orders`` gives the true flag.  ``more`` names further columns
+    of ``fields`` to carry along.
     """
     amount = F.col("total_amount")
     if dict(fields.dtypes)["total_amount"] == "string":
@@ -65,7 +66,7 @@ def shape_orders(fields: DataFrame) -> DataFrame:
           for f in schemas.ORDER_FIELDS],
         create_date_part(F.col("create_time")).alias("create_date"),
         create_hour_part(F.col("create_time")).alias("create_hour"),
-        F.lit("yes").alias("is_first_order"))
+        F.lit("yes").alias("is_first_order"), *more)
 
 
 def ingest_orders(rows: DataFrame) -> DataFrame:

@@ -371,10 +371,7 @@ def start_order_ingest(spark: SparkSession, source: str, out_dir: str, checkpoin
 
     def write(batch: DataFrame, batch_name: str) -> None:
         batch = batch.persist()
-        fields = orders.accepted_order_fields(batch)
-        table = orders.shape_orders(fields).join(
-            fields.select("id", "seq", "pos"), "id")
-        table = table.persist()
+        table = orders.shape_orders(orders.accepted_order_fields(batch), *ORDER_TABLE_ORDER).persist()
         _upsert(table, os.path.join(out_dir, "orders"), batch_name, ORDER_TABLE, ["id"], ORDER_TABLE_ORDER,
                 partition_by=["create_date"])
         order_state.publish_changes(table, out_dir, batch_name)
@@ -614,8 +611,7 @@ def start_realtime_reports(spark: SparkSession, dau_dir: str, orders_dir: str, t
     days = dau_days.unionByName(order_days)
 
     def write(batch: DataFrame, batch_name: str) -> None:
-        touched = batch.distinct()
-        _upsert(hourly_report(spark, dau_dir, orders_dir, touched).withColumn("written_at", F.lit(time.time_ns() // 1000)),
+        _upsert(hourly_report(spark, dau_dir, orders_dir, batch).withColumn("written_at", F.lit(time.time_ns() // 1000)),
                 table_dir, batch_name, REPORT_TABLE, ["day", "hour"], ["written_at"], partition_by=["day"])
 
     return (_writer(days, "realtime_reports", checkpoint_dir, every)
@@ -624,8 +620,8 @@ def start_realtime_reports(spark: SparkSession, dau_dir: str, orders_dir: str, t
 
 def hourly_report(spark: SparkSession, dau_dir: str, orders_dir: str,
                   days: DataFrame) -> DataFrame:
-    """``day, hour, dau, order_amount`` for the given days, all 24 hours each."""
-    # A short list of days, so that only their folders are read.
+    """``day, hour, dau, order_amount`` for the distinct ``days``, all 24 hours each."""
+    # A short list of days, so that only their folders are read, and the new rows that name them only once.
     listed = [r["day"] for r in days.select("day").distinct().collect()]
     dau = (read_dau(spark, dau_dir).where(F.col("log_date").isin(listed))
            .groupBy(F.col("log_date").alias("day"), F.col("log_hour").alias("hour"))
@@ -633,8 +629,7 @@ def hourly_report(spark: SparkSession, dau_dir: str, orders_dir: str,
     amt = (order_state.orders_of_days(spark, orders_dir, listed)
            .groupBy(F.col("create_date").alias("day"), F.col("create_hour").alias("hour"))
            .agg(F.sum("total_amount").alias("order_amount")))
-    grid = days.select("day", F.explode(F.array(*[F.lit(f"{h:02d}") for h in range(24)]))
-                       .alias("hour"))
+    grid = spark.createDataFrame([(day, f"{h:02d}") for day in listed for h in range(24)], "day string, hour string")
     return (grid.join(dau, ["day", "hour"], "left").join(amt, ["day", "hour"], "left")
             .select("day", "hour", F.coalesce(F.col("dau"), F.lit(0)).cast("bigint").alias("dau"),
                     F.coalesce(F.col("order_amount"), F.lit(0)).cast("decimal(38,2)")

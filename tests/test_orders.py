@@ -56,6 +56,8 @@ def test_latest_message_wins_per_id(spark):
     es = [entry(9, "order_info", "INSERT", [order("1", "7", "2025-06-01 07:00:00", amount="9.00")]),
           entry(3, "order_info", "INSERT", [order("1", "7", "2025-06-01 07:00:00", amount="3.00")])]
     assert O.ingest_orders(rows_of(spark, es)).first().total_amount == 9
+    placed = O.shape_orders(O.accepted_order_fields(rows_of(spark, es)), "seq", "pos")
+    assert [(r.total_amount, r.seq, r.pos) for r in placed.collect()] == [(9, 9, 1)]
 
 
 def test_first_order_flags(spark):

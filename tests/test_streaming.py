@@ -231,6 +231,16 @@ def test_reports_and_buyers_follow_an_order_that_moves(spark, tmp_path):
     assert "PartitionFilters: [create_date" in plan or "PartitionFilters: [isnotnull(create_date" in plan
 
 
+def test_a_report_reads_the_new_rows_only_for_their_days(spark, tmp_path):
+    dau, placed, named = (str(tmp_path / p) for p in ("dau", "placed", "named"))
+    os.makedirs(dau)
+    land(spark.createDataFrame([("2025-06-10",), ("2025-06-11",), ("2025-06-10",), (None,)], "day string"), named)
+    report = jobs.hourly_report(spark, dau, placed, spark.read.parquet(named))
+    assert sorted((r.day or "", r.hour, r.dau, int(r.order_amount)) for r in report.collect()) == [
+        (day, f"{hour:02d}", 0, 0) for day in ("", "2025-06-10", "2025-06-11") for hour in range(24)]
+    assert named not in report._jdf.queryExecution().toString()
+
+
 def test_device_state_is_kept_on_disk(spark, tmp_path):
     src, out, ck = (str(tmp_path / p) for p in ("src", "out", "ck"))
     land(logs(spark, [start(1, D.replace(hour=9), "m1")]), src)
