Read the feed of order changes once in stream_first_orders

Symptom: Each micro-batch of the first-order job read its feed of order changes twice, for the buyers who have an order and for those who lost one.
Evidence: Over ten times the sf0.1 change log, the query read 4,442,232 rows, about 65,000 of them in the second pass over the feed.
Fix: One pass lists each change under the order's buyer and, if the order moved, under the former one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 862 -> 680 s, shuffle 1.47 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 13.23 -> 8.25 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 1971 -> 1611 s, shuffle 8.64 -> 7.27 GB, spill 0.00 -> 0.00 GB, read 79.63 -> 49.21 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 315 -> 315 MB; with hot keys, at 1 GB of input CPU 812 -> 790 s, shuffle 1.49 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 13.19 -> 8.25 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -91,6 +91,15 @@ def orders_of_days(spark: SparkSession, out_dir: str, days: list[str]) -> DataFr
     return first_per_key(rows, ["create_date", "id"], _POSITION, "max").where("not gone")
 
 
+def _by_buyer(feed: DataFrame) -> DataFrame:
+    """Each change under the order's buyer, and under a former buyer who lost the order (``gone``)."""
+    buyers = F.array(F.struct("user_id", F.lit(False).alias("gone")),
+                     F.struct(F.col("old_user_id").alias("user_id"), F.lit(True).alias("gone")))
+    moved = F.expr("old_user_id is distinct from user_id").alias("moved")
+    return (feed.select("id", "create_time", *_POSITION, moved, F.inline(buyers))
+            .where("user_id is not null and (moved or not gone)").drop("moved"))
+
+
 def changed_buyers(feed: DataFrame, table_dir: str, batch: str) -> DataFrame:
     """First order and number of orders of every buyer that gained, lost or changed an order.
 
@@ -98,12 +107,8 @@ def changed_buyers(feed: DataFrame, table_dir: str, batch: str) -> DataFrame:
     last order has no first order and 0 orders.
     """
     path = os.path.join(table_dir, "_by_buyer")  # hidden from readers of the buyer table
-    row = ["id", "user_id", "create_time", *_POSITION]
-    gained = feed.select(*row, F.lit(False).alias("gone"))
-    lost = feed.where("old_user_id is distinct from user_id").select(
-        "id", F.col("old_user_id").alias("user_id"), "create_time", *_POSITION, F.lit(True).alias("gone"))
     # A feed can name an order several times; its latest message counts.
-    new = first_per_key(gained.unionByName(lost).where("user_id is not null"), ["user_id", "id"], _POSITION, "max")
+    new = first_per_key(_by_buyer(feed), ["user_id", "id"], _POSITION, "max")
     _write(new.withColumn("bucket", _bucket("user_id")), path, batch, BY_BUYER, ["user_id", "id"], "bucket")
     new = sinks.read_batch(feed.sparkSession, path, batch, BY_BUYER)
     buyers = new.select("user_id").distinct()

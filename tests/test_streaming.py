@@ -231,6 +231,27 @@ def test_reports_and_buyers_follow_an_order_that_moves(spark, tmp_path):
     assert "PartitionFilters: [create_date" in plan or "PartitionFilters: [isnotnull(create_date" in plan
 
 
+def test_changes_are_read_once_for_new_and_former_buyers(spark, tmp_path):
+    users = [("new", "7", None), ("same", "7", "7"), ("moved", "8", "7"), ("left", None, "7"), ("got", "8", None), ("none", None, None)]
+    land(spark.createDataFrame([{"id": i, "user_id": now, "old_user_id": old, "seq": 1, "pos": 1} for i, now, old in users],
+                               order_state.CHANGES), str(tmp_path))
+    rows = order_state._by_buyer(spark.read.parquet(str(tmp_path)))
+    assert sorted((r.id, r.user_id, r.gone) for r in rows.collect()) == [
+        ("got", "8", False), ("left", "7", True), ("moved", "7", True), ("moved", "8", False), ("new", "7", False), ("same", "7", False)]
+    assert rows._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
+def test_an_order_without_buyer_counts_for_nobody(spark, tmp_path):
+    src, placed, buyers, ck = (str(tmp_path / p) for p in ("src", "placed", "buyers", "ck"))
+    seen = []
+    for seq, user in enumerate(("7", None, "8")):
+        land(entries(spark, [entry(seq, "order_info", "INSERT", [order("o1", user, "2025-06-10 07:00:00")])] * 2), src)
+        run(jobs.start_order_ingest(spark, src, placed, ck, every=None))
+        run(jobs.start_first_orders(spark, placed, buyers, ck, every=None))
+        seen.append([(r.user_id, r.orders) for r in jobs.read_buyers(spark, buyers).collect()])
+    assert seen == [[("7", 1)], [], [("8", 1)]]
+
+
 def test_a_report_reads_the_new_rows_only_for_their_days(spark, tmp_path):
     dau, placed, named = (str(tmp_path / p) for p in ("dau", "placed", "named"))
     os.makedirs(dau)
